@@ -63,62 +63,69 @@ def _reduced_lat(lat: Column) -> Column:
 def geodesic_m(lat1, lon1, lat2, lon2) -> Column:
     """WGS-84 ellipsoidal distance in metres (Vincenty inverse), JVM-side.
 
-    Coincident points give 0.  Nearly antipodal pairs, where the iteration
-    does not converge, are outside what fleet data produces.
+    The iteration runs as an ``aggregate`` over a short integer sequence.
+    Each Vincenty iteration is split into four phases that read and write
+    fields of the accumulator struct, so every step is a small expression and
+    the plan stays compact.  Coincident points give 0.  Nearly antipodal
+    pairs, where the iteration does not converge, are outside what fleet data
+    produces.
     """
     u1 = _reduced_lat(_col(lat1))
     u2 = _reduced_lat(_col(lat2))
     big_l = F.radians(_col(lon2) - _col(lon1))
+    zero = F.lit(0.0)
     init = F.struct(
-        F.sin(u1).alias("su1"),
-        F.cos(u1).alias("cu1"),
-        F.sin(u2).alias("su2"),
-        F.cos(u2).alias("cu2"),
-        big_l.alias("L"),
-        big_l.alias("lam"),
+        F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
+        F.sin(u2).alias("su2"), F.cos(u2).alias("cu2"),
+        big_l.alias("L"), big_l.alias("lam"),
+        zero.alias("ss"), zero.alias("cs"), zero.alias("sg"),
+        zero.alias("sa"), zero.alias("c2a"), zero.alias("c2m"),
     )
-
-    def terms(s, lam):
-        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt(
-            F.pow(s["cu2"] * sin_lam, 2)
-            + F.pow(s["cu1"] * s["su2"] - s["su1"] * s["cu2"] * cos_lam, 2)
-        )
-        cos_sigma = s["su1"] * s["su2"] + s["cu1"] * s["cu2"] * cos_lam
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.coalesce(
-            F.try_divide(s["cu1"] * s["cu2"] * sin_lam, sin_sigma), F.lit(0.0)
-        )
-        cos2_alpha = F.lit(1.0) - sin_alpha * sin_alpha
-        cos_2sm = F.coalesce(
-            cos_sigma - F.try_divide(2 * s["su1"] * s["su2"], cos2_alpha), F.lit(0.0)
-        )
-        return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
-
-    def step(s, _i):
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(s, s["lam"])
-        c = F.lit(WGS84_F / 16) * cos2_alpha * (4 + F.lit(WGS84_F) * (4 - 3 * cos2_alpha))
-        lam = s["L"] + (1 - c) * F.lit(WGS84_F) * sin_alpha * (
-            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm))
-        )
+    f = F.lit(WGS84_F)
+
+    def phase_sigma(s):
+        sin_lam, cos_lam = F.sin(s["lam"]), F.cos(s["lam"])
+        ss = F.sqrt(F.pow(s["cu2"] * sin_lam, 2) + F.pow(s["cu1"] * s["su2"] - s["su1"] * s["cu2"] * cos_lam, 2))
+        cs = s["su1"] * s["su2"] + s["cu1"] * s["cu2"] * cos_lam
+        return s.withField("ss", ss).withField("cs", cs)
+
+    def phase_alpha(s):
+        sa = F.coalesce(F.try_divide(s["cu1"] * s["cu2"] * F.sin(s["lam"]), s["ss"]), zero)
+        return s.withField("sg", F.atan2(s["ss"], s["cs"])).withField("sa", sa)
+
+    def phase_midpoint(s):
+        c2a = F.lit(1.0) - s["sa"] * s["sa"]
+        return s.withField("c2a", c2a).withField(
+            "c2m", F.coalesce(s["cs"] - F.try_divide(2 * s["su1"] * s["su2"], c2a), zero))
+
+    def phase_lambda(s):
+        c = f / 16 * s["c2a"] * (4 + f * (4 - 3 * s["c2a"]))
+        lam = s["L"] + (1 - c) * f * s["sa"] * (
+            s["sg"] + c * s["ss"] * (s["c2m"] + c * s["cs"] * (-1 + 2 * s["c2m"] * s["c2m"])))
         return s.withField("lam", lam)
 
-    fin = F.aggregate(
-        F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), init, step
-    )
-    sin_sigma, cos_sigma, sigma, _sa, cos2_alpha, cos_2sm = terms(fin, fin["lam"])
-    u_sq = cos2_alpha * F.lit((WGS84_A**2 - WGS84_B**2) / WGS84_B**2)
-    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    d_sigma = big_b * sin_sigma * (
-        cos_2sm
-        + big_b / 4 * (
-            cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)
-            - big_b / 6 * cos_2sm * (-3 + 4 * sin_sigma * sin_sigma) * (-3 + 4 * cos_2sm * cos_2sm)
+    def step(s, i):
+        k = F.pmod(i, F.lit(4))
+        return (
+            F.when(k == 0, phase_sigma(s))
+            .when(k == 1, phase_alpha(s))
+            .when(k == 2, phase_midpoint(s))
+            .otherwise(phase_lambda(s))
         )
-    )
-    dist = F.lit(WGS84_B) * big_a * (sigma - d_sigma)
-    return F.when(sin_sigma == 0, F.lit(0.0)).otherwise(dist)
+
+    def finish(s):
+        u_sq = s["c2a"] * F.lit((WGS84_A**2 - WGS84_B**2) / WGS84_B**2)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        ss, cs, c2m = s["ss"], s["cs"], s["c2m"]
+        d_sigma = big_b * ss * (
+            c2m + big_b / 4 * (cs * (-1 + 2 * c2m * c2m) - big_b / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
+        return F.when(ss == 0, zero).otherwise(F.lit(WGS84_B) * big_a * (s["sg"] - d_sigma))
+
+    # Four phases per iteration, then three more to refresh the terms from
+    # the final longitude difference.
+    steps = F.sequence(F.lit(0), F.lit(4 * VINCENTY_ITERATIONS + 2))
+    return F.aggregate(steps, init, step, finish)
 
 
 def geodesic_np(lat1, lon1, lat2, lon2, iterations: int = VINCENTY_ITERATIONS):

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.operators import clean, places, states
+from fleetspark.operators import direction as direction_op
+from fleetspark.operators import reports as reports_op
+from fleetspark.operators import substates as substates_op
 from fleetspark.operators.util import is_empty
 from fleetspark.sources.tables import load_places, read_table, select_days
 from fleetspark.sources.workspace import Workspace
@@ -81,3 +84,182 @@ def label_states(spark: SparkSession, tables_dir: str, workspace: Workspace | No
 def stop_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per slow run of each preprocessed device track."""
     return states.stop_segments(preprocess_fleet(spark, tables_dir))
+
+
+def calendar_features(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Date, hour, day of week (Monday = 0), day type and time period of each cleaned ping."""
+    return reports_op.calendar_features(clean_tracks(spark, tables_dir), zone)
+
+
+def normalize_timestamps(spark: SparkSession, tables_dir: str, unit: str = "ms",
+                         table: str | None = None, column: str = "gpsTime") -> DataFrame:
+    """Raw time values as text beside their timestamp; bad values give null."""
+    from fleetspark.functions.temporal import epoch_ms_to_timestamp, epoch_s_to_timestamp, parse_wall_clock_utc
+
+    table = table or ("site_pings" if unit == "text" else "pings")
+    raw = read_table(spark, tables_dir, table).select(F.col(column).alias("_v"))
+    if unit == "ms":
+        ts = epoch_ms_to_timestamp(F.col("_v").cast("bigint"))
+    elif unit == "s":
+        ts = epoch_s_to_timestamp(F.col("_v").cast("bigint"))
+    elif unit == "text":
+        ts = parse_wall_clock_utc(F.col("_v").cast("string"))
+    else:
+        raise ValueError(f"unknown time unit {unit!r}; use 'ms', 's' or 'text'")
+    return raw.select(F.col("_v").cast("string").alias("raw"), ts.alias("ts"))
+
+
+def label_substates(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Labelled pings refined into logistics substates by the nearest point of
+    interest, with substate run durations; written as the substates table."""
+    ws = workspace or Workspace(spark, tables_dir)
+    st = label_states(spark, tables_dir, workspace=ws)
+    pois, _ = load_places(spark, tables_dir)
+    out = substates_op.label_substates(st, pois).select(*substates_op.SUBSTATE_COLUMNS)
+    return ws.save("substates", out)
+
+
+def state_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports_op.state_speed_stats(label_states(spark, tables_dir))
+
+
+def state_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports_op.state_duration_stats(label_states(spark, tables_dir))
+
+
+def state_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports_op.value_counts(label_states(spark, tables_dir), "state")
+
+
+def substate_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports_op.substate_distribution(label_substates(spark, tables_dir))
+
+
+def state_substate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports_op.value_counts(label_substates(spark, tables_dir), "state", "substate")
+
+
+def top_substates(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    return reports_op.top_substates(label_substates(spark, tables_dir), n)
+
+
+def hourly_substates(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    return reports_op.hourly_substates(label_substates(spark, tables_dir), n)
+
+
+def substate_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    eps = substates_op.substate_episodes(label_substates(spark, tables_dir))
+    return eps.select("deviceId", "episode_no", "gpsTime", "substate", "state", "duration_secs",
+                      "substate_duration_sec")
+
+
+def episode_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports_op.episode_duration_stats(substate_episodes(spark, tables_dir))
+
+
+def episode_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = Workspace(spark, tables_dir)
+    subs = label_substates(spark, tables_dir, workspace=ws)
+    return reports_op.episode_filter_audit(subs, substates_op.substate_episodes(subs))
+
+
+def transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = Workspace(spark, tables_dir)
+    matrix = reports_op.transition_matrix(label_substates(spark, tables_dir, workspace=ws))
+    return ws.save("transition_matrix", matrix)
+
+
+def vehicle_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports_op.vehicle_class_distribution(ingest_daily_pings(spark, tables_dir))
+
+
+def weekday_weekend_counts(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
+    return reports_op.weekday_weekend_counts(label_substates(spark, tables_dir), n)
+
+
+def weekday_weekend_shares(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
+    return reports_op.weekday_weekend_shares(weekday_weekend_counts(spark, tables_dir, n))
+
+
+def curfew_violations(spark: SparkSession, tables_dir: str, window=("06:00:00", "22:00:00"),
+                      min_points: int = 2, threshold: float = 0.5) -> DataFrame:
+    """Share of trucks whose normal-driving pings fall mostly in the banned
+    window; the per-device table is written beside it."""
+    ws = Workspace(spark, tables_dir)
+    summary, per_device = reports_op.curfew_violations(
+        label_substates(spark, tables_dir, workspace=ws), window, min_points=min_points, threshold=threshold)
+    ws.save("curfew_devices", per_device)
+    return summary
+
+
+def peak_window_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = Workspace(spark, tables_dir)
+    summary, per_device = reports_op.peak_window_violations(label_substates(spark, tables_dir, workspace=ws))
+    ws.save("peak_window_devices", per_device)
+    return summary
+
+
+def analysis_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, targets = load_places(spark, tables_dir)
+    return reports_op.analysis_readiness(label_substates(spark, tables_dir), targets)
+
+
+def duration_heat_points(spark: SparkSession, tables_dir: str, substate: str = "resting") -> DataFrame:
+    return reports_op.duration_heat_points(label_substates(spark, tables_dir), substate)
+
+
+def trajectory_direction(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    ws = workspace or Workspace(spark, tables_dir)
+    _, targets = load_places(spark, tables_dir)
+    return direction_op.trajectory_direction(label_states(spark, tables_dir, workspace=ws), targets)
+
+
+def attach_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled pings with their device's direction; written as a table."""
+    ws = Workspace(spark, tables_dir)
+    dirs = ws.save("directions", trajectory_direction(spark, tables_dir, workspace=ws))
+    return ws.save("with_direction", direction_op.attach_direction(ws.load("states"), dirs))
+
+
+def direction_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return direction_op.direction_distribution(attach_direction(spark, tables_dir))
+
+
+def direction_by_daypart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return direction_op.direction_by_daypart(attach_direction(spark, tables_dir))
+
+
+def direction_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return direction_op.direction_by_hour(attach_direction(spark, tables_dir))
+
+
+def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return direction_op.peak_hours(direction_by_hour(spark, tables_dir))
+
+
+def direction_samples(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    return direction_op.direction_samples(attach_direction(spark, tables_dir), n, seed)
+
+
+def substate_map_layers(spark: SparkSession, tables_dir: str, top: int = 3, min_count: int = 100,
+                        n: int = 1000, seed: int = 42) -> DataFrame:
+    """Map layers of the most common substates: up to ``n`` seeded points each."""
+    subs = label_substates(spark, tables_dir)
+    layers = reports_op.top_substates(subs, top).where(F.col("count") > min_count)
+    pts = subs.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).join(
+        F.broadcast(layers), "substate", "inner")
+    cols = ["deviceId", "gpsTime", "latitude", "longitude"]
+    drawn = direction_op.seeded_sample(pts.select("substate", "rank", "count", *cols), "substate", n, seed, cols)
+    return drawn.select("substate", "rank", "count", *cols)
+
+
+def track_polylines(spark: SparkSession, tables_dir: str, max_vehicles: int = 300) -> DataFrame:
+    from fleetspark.operators import layers as layers_op
+
+    return layers_op.track_polylines(preprocess_fleet(spark, tables_dir), max_vehicles)
+
+
+def device_by_index(spark: SparkSession, tables_dir: str, index: int = 0) -> DataFrame:
+    from fleetspark.operators import layers as layers_op
+
+    return layers_op.device_by_index(label_states(spark, tables_dir), index)
