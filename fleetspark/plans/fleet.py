@@ -27,68 +27,80 @@ STATE_COLUMNS = [
 
 
 def ingest_daily_pings(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
-                       workspace: Workspace | None = None) -> DataFrame:
+                       workspace: Workspace | None = None, fresh: bool = True) -> DataFrame:
     """Merged ping table of the daily files in an inclusive day range (all days
     by default), read with the declared schema; rows pass through unchanged."""
     ws = workspace or Workspace(spark, tables_dir)
-    merged = select_days(read_table(spark, tables_dir, "pings"), first_day, last_day)
-    return ws.save("merged", merged)
+    return ws.stage(
+        "merged",
+        lambda: select_days(read_table(spark, tables_dir, "pings"), first_day, last_day),
+        params={"days": [first_day, last_day]}, reuse=not fresh)
 
 
 def match_targets(spark: SparkSession, tables_dir: str, radius_m: float = 5_000.0,
-                  pings: DataFrame | None = None, workspace: Workspace | None = None) -> DataFrame:
+                  pings: DataFrame | None = None, workspace: Workspace | None = None,
+                  fresh: bool = True, params=None) -> DataFrame:
     """Raw pings of devices that came within ``radius_m`` of a target, with the
     device's first target in target order."""
     ws = workspace or Workspace(spark, tables_dir)
     raw = pings if pings is not None else read_table(spark, tables_dir, "pings")
     _, targets = load_places(spark, tables_dir)
-    return ws.save("matched", places.match_targets(raw, targets, radius_m))
+    if pings is None:
+        params = {"input": "pings", "radius_m": radius_m}
+    return ws.stage("matched", lambda: places.match_targets(raw, targets, radius_m),
+                    params=params, reuse=not fresh)
 
 
 def clean_tracks(spark: SparkSession, tables_dir: str, pings: DataFrame | None = None,
-                 workspace: Workspace | None = None, stage: str = "cleaned") -> DataFrame:
+                 workspace: Workspace | None = None, stage: str = "cleaned",
+                 fresh: bool = True, params=None) -> DataFrame:
     """Validated, jump-filtered heavy-truck pings."""
     ws = workspace or Workspace(spark, tables_dir)
     raw = pings if pings is not None else read_table(spark, tables_dir, "pings")
-    return ws.save(stage, clean.clean_tracks(raw))
+    return ws.stage(stage, lambda: clean.clean_tracks(raw), params=params, reuse=not fresh)
 
 
 def preprocess_fleet(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
-                     radius_m: float = 5_000.0, workspace: Workspace | None = None) -> DataFrame:
+                     radius_m: float = 5_000.0, workspace: Workspace | None = None,
+                     fresh: bool = True) -> DataFrame:
     """Merge daily files, match devices to targets on the raw pings, then clean.
 
     Matching sees uncleaned pings, so a device can be matched through a ping
     that cleaning later drops.  Without targets the match is skipped and
-    ``Target`` is null.
+    ``Target`` is null.  Each stage is written; with ``fresh`` all three are
+    rebuilt and replaced.
     """
     ws = workspace or Workspace(spark, tables_dir)
-    merged = ingest_daily_pings(spark, tables_dir, first_day, last_day, workspace=ws)
+    params = {"days": [first_day, last_day], "radius_m": radius_m}
+    merged = ingest_daily_pings(spark, tables_dir, first_day, last_day, workspace=ws, fresh=fresh)
     _, targets = load_places(spark, tables_dir)
     if is_empty(targets):
-        matched = merged.withColumn("Target", F.lit(None).cast("string"))
-        matched = ws.save("matched", matched)
+        matched = ws.stage("matched", lambda: merged.withColumn("Target", F.lit(None).cast("string")),
+                           params=params, reuse=not fresh)
     else:
-        matched = match_targets(spark, tables_dir, radius_m, pings=merged, workspace=ws)
-    return clean_tracks(spark, tables_dir, pings=matched, workspace=ws, stage="preprocessed")
+        matched = match_targets(spark, tables_dir, radius_m, pings=merged, workspace=ws,
+                                fresh=fresh, params=params)
+    return clean_tracks(spark, tables_dir, pings=matched, workspace=ws, stage="preprocessed",
+                        fresh=fresh, params=params)
 
 
-def label_states(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def label_states(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
+                 fresh: bool = True) -> DataFrame:
     """Preprocessed pings labelled on-the-move, idling or stopping, with run
     duration and four-hour time period; written as the states table."""
     ws = workspace or Workspace(spark, tables_dir)
-    pre = preprocess_fleet(spark, tables_dir, workspace=ws)
-    labelled = states.label_states(pre).select(*STATE_COLUMNS)
-    return ws.save("states", labelled)
+    pre = preprocess_fleet(spark, tables_dir, workspace=ws, fresh=False)
+    return ws.stage("states", lambda: states.label_states(pre).select(*STATE_COLUMNS), reuse=not fresh)
 
 
 def stop_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per slow run of each preprocessed device track."""
-    return states.stop_segments(preprocess_fleet(spark, tables_dir))
+    return states.stop_segments(preprocess_fleet(spark, tables_dir, fresh=False))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
     """Date, hour, day of week (Monday = 0), day type and time period of each cleaned ping."""
-    return reports_op.calendar_features(clean_tracks(spark, tables_dir), zone)
+    return reports_op.calendar_features(clean_tracks(spark, tables_dir, fresh=False), zone)
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str, unit: str = "ms",
@@ -109,46 +121,49 @@ def normalize_timestamps(spark: SparkSession, tables_dir: str, unit: str = "ms",
     return raw.select(F.col("_v").cast("string").alias("raw"), ts.alias("ts"))
 
 
-def label_substates(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def label_substates(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
+                    fresh: bool = True) -> DataFrame:
     """Labelled pings refined into logistics substates by the nearest point of
     interest, with substate run durations; written as the substates table."""
     ws = workspace or Workspace(spark, tables_dir)
-    st = label_states(spark, tables_dir, workspace=ws)
+    st = label_states(spark, tables_dir, workspace=ws, fresh=False)
     pois, _ = load_places(spark, tables_dir)
-    out = substates_op.label_substates(st, pois).select(*substates_op.SUBSTATE_COLUMNS)
-    return ws.save("substates", out)
+    return ws.stage(
+        "substates",
+        lambda: substates_op.label_substates(st, pois).select(*substates_op.SUBSTATE_COLUMNS),
+        reuse=not fresh)
 
 
 def state_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports_op.state_speed_stats(label_states(spark, tables_dir))
+    return reports_op.state_speed_stats(label_states(spark, tables_dir, fresh=False))
 
 
 def state_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports_op.state_duration_stats(label_states(spark, tables_dir))
+    return reports_op.state_duration_stats(label_states(spark, tables_dir, fresh=False))
 
 
 def state_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports_op.value_counts(label_states(spark, tables_dir), "state")
+    return reports_op.value_counts(label_states(spark, tables_dir, fresh=False), "state")
 
 
 def substate_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports_op.substate_distribution(label_substates(spark, tables_dir))
+    return reports_op.substate_distribution(label_substates(spark, tables_dir, fresh=False))
 
 
 def state_substate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports_op.value_counts(label_substates(spark, tables_dir), "state", "substate")
+    return reports_op.value_counts(label_substates(spark, tables_dir, fresh=False), "state", "substate")
 
 
 def top_substates(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return reports_op.top_substates(label_substates(spark, tables_dir), n)
+    return reports_op.top_substates(label_substates(spark, tables_dir, fresh=False), n)
 
 
 def hourly_substates(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return reports_op.hourly_substates(label_substates(spark, tables_dir), n)
+    return reports_op.hourly_substates(label_substates(spark, tables_dir, fresh=False), n)
 
 
 def substate_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    eps = substates_op.substate_episodes(label_substates(spark, tables_dir))
+    eps = substates_op.substate_episodes(label_substates(spark, tables_dir, fresh=False))
     return eps.select("deviceId", "episode_no", "gpsTime", "substate", "state", "duration_secs",
                       "substate_duration_sec")
 
@@ -159,22 +174,22 @@ def episode_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def episode_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
-    subs = label_substates(spark, tables_dir, workspace=ws)
+    subs = label_substates(spark, tables_dir, workspace=ws, fresh=False)
     return reports_op.episode_filter_audit(subs, substates_op.substate_episodes(subs))
 
 
 def transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
-    matrix = reports_op.transition_matrix(label_substates(spark, tables_dir, workspace=ws))
+    matrix = reports_op.transition_matrix(label_substates(spark, tables_dir, workspace=ws, fresh=False))
     return ws.save("transition_matrix", matrix)
 
 
 def vehicle_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports_op.vehicle_class_distribution(ingest_daily_pings(spark, tables_dir))
+    return reports_op.vehicle_class_distribution(ingest_daily_pings(spark, tables_dir, fresh=False))
 
 
 def weekday_weekend_counts(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
-    return reports_op.weekday_weekend_counts(label_substates(spark, tables_dir), n)
+    return reports_op.weekday_weekend_counts(label_substates(spark, tables_dir, fresh=False), n)
 
 
 def weekday_weekend_shares(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
@@ -187,50 +202,53 @@ def curfew_violations(spark: SparkSession, tables_dir: str, window=("06:00:00",
     window; the per-device table is written beside it."""
     ws = Workspace(spark, tables_dir)
     summary, per_device = reports_op.curfew_violations(
-        label_substates(spark, tables_dir, workspace=ws), window, min_points=min_points, threshold=threshold)
+        label_substates(spark, tables_dir, workspace=ws, fresh=False), window, min_points=min_points, threshold=threshold)
     ws.save("curfew_devices", per_device)
     return summary
 
 
 def peak_window_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
-    summary, per_device = reports_op.peak_window_violations(label_substates(spark, tables_dir, workspace=ws))
+    summary, per_device = reports_op.peak_window_violations(label_substates(spark, tables_dir, workspace=ws, fresh=False))
     ws.save("peak_window_devices", per_device)
     return summary
 
 
 def analysis_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, targets = load_places(spark, tables_dir)
-    return reports_op.analysis_readiness(label_substates(spark, tables_dir), targets)
+    return reports_op.analysis_readiness(label_substates(spark, tables_dir, fresh=False), targets)
 
 
 def duration_heat_points(spark: SparkSession, tables_dir: str, substate: str = "resting") -> DataFrame:
-    return reports_op.duration_heat_points(label_substates(spark, tables_dir), substate)
+    return reports_op.duration_heat_points(label_substates(spark, tables_dir, fresh=False), substate)
 
 
 def trajectory_direction(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     ws = workspace or Workspace(spark, tables_dir)
     _, targets = load_places(spark, tables_dir)
-    return direction_op.trajectory_direction(label_states(spark, tables_dir, workspace=ws), targets)
+    return direction_op.trajectory_direction(label_states(spark, tables_dir, workspace=ws, fresh=False), targets)
 
 
-def attach_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled pings with their device's direction; written as a table."""
+def attach_direction(spark: SparkSession, tables_dir: str, fresh: bool = True) -> DataFrame:
+    """Labelled pings with their device's direction; the direction table and
+    the joined table are written."""
     ws = Workspace(spark, tables_dir)
-    dirs = ws.save("directions", trajectory_direction(spark, tables_dir, workspace=ws))
-    return ws.save("with_direction", direction_op.attach_direction(ws.load("states"), dirs))
+    st = label_states(spark, tables_dir, workspace=ws, fresh=False)
+    _, targets = load_places(spark, tables_dir)
+    dirs = ws.stage("directions", lambda: direction_op.trajectory_direction(st, targets), reuse=not fresh)
+    return ws.stage("with_direction", lambda: direction_op.attach_direction(st, dirs), reuse=not fresh)
 
 
 def direction_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return direction_op.direction_distribution(attach_direction(spark, tables_dir))
+    return direction_op.direction_distribution(attach_direction(spark, tables_dir, fresh=False))
 
 
 def direction_by_daypart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return direction_op.direction_by_daypart(attach_direction(spark, tables_dir))
+    return direction_op.direction_by_daypart(attach_direction(spark, tables_dir, fresh=False))
 
 
 def direction_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return direction_op.direction_by_hour(attach_direction(spark, tables_dir))
+    return direction_op.direction_by_hour(attach_direction(spark, tables_dir, fresh=False))
 
 
 def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,13 +256,13 @@ def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def direction_samples(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
-    return direction_op.direction_samples(attach_direction(spark, tables_dir), n, seed)
+    return direction_op.direction_samples(attach_direction(spark, tables_dir, fresh=False), n, seed)
 
 
 def substate_map_layers(spark: SparkSession, tables_dir: str, top: int = 3, min_count: int = 100,
                         n: int = 1000, seed: int = 42) -> DataFrame:
     """Map layers of the most common substates: up to ``n`` seeded points each."""
-    subs = label_substates(spark, tables_dir)
+    subs = label_substates(spark, tables_dir, fresh=False)
     layers = reports_op.top_substates(subs, top).where(F.col("count") > min_count)
     pts = subs.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).join(
         F.broadcast(layers), "substate", "inner")
@@ -256,10 +274,10 @@ def substate_map_layers(spark: SparkSession, tables_dir: str, top: int = 3, min_
 def track_polylines(spark: SparkSession, tables_dir: str, max_vehicles: int = 300) -> DataFrame:
     from fleetspark.operators import layers as layers_op
 
-    return layers_op.track_polylines(preprocess_fleet(spark, tables_dir), max_vehicles)
+    return layers_op.track_polylines(preprocess_fleet(spark, tables_dir, fresh=False), max_vehicles)
 
 
 def device_by_index(spark: SparkSession, tables_dir: str, index: int = 0) -> DataFrame:
     from fleetspark.operators import layers as layers_op
 
-    return layers_op.device_by_index(label_states(spark, tables_dir), index)
+    return layers_op.device_by_index(label_states(spark, tables_dir, fresh=False), index)

@@ -19,61 +19,66 @@ def _site_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "site_pings")
 
 
-def area_visitors(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def area_visitors(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
+                  fresh: bool = True) -> DataFrame:
     """Whole tracks of the devices that entered the site box; written as the
     visitor subset table."""
     ws = workspace or Workspace(spark, tables_dir)
-    return ws.save("site_visitors", site.area_visitors(_site_pings(spark, tables_dir)))
+    return ws.stage("site_visitors", lambda: site.area_visitors(_site_pings(spark, tables_dir)), reuse=not fresh)
 
 
 def geofence_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site.geofence_zones(area_visitors(spark, tables_dir))
+    return site.geofence_zones(area_visitors(spark, tables_dir, fresh=False))
 
 
-def geofence_crossings(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def geofence_crossings(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
+                       fresh: bool = True) -> DataFrame:
     """Entries and exits of the study rectangle; written as the crossings table."""
     ws = workspace or Workspace(spark, tables_dir)
-    zones = site.geofence_zones(area_visitors(spark, tables_dir, workspace=ws))
-    return ws.save("site_crossings", site.geofence_crossings(zones))
+    visitors = area_visitors(spark, tables_dir, workspace=ws, fresh=False)
+    return ws.stage("site_crossings", lambda: site.geofence_crossings(site.geofence_zones(visitors)),
+                    reuse=not fresh)
 
 
 def dwell_clusters(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
     ws = workspace or Workspace(spark, tables_dir)
-    return site.dwell_clusters(area_visitors(spark, tables_dir, workspace=ws))
+    return site.dwell_clusters(area_visitors(spark, tables_dir, workspace=ws, fresh=False))
 
 
-def dwell_summary(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def dwell_summary(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
+                  fresh: bool = True) -> DataFrame:
     """One dwell per device, day and cluster; written as the dwell table."""
     ws = workspace or Workspace(spark, tables_dir)
-    return ws.save("site_dwells", site.dwell_summary(dwell_clusters(spark, tables_dir, workspace=ws)))
+    return ws.stage("site_dwells", lambda: site.dwell_summary(dwell_clusters(spark, tables_dir, workspace=ws)),
+                    reuse=not fresh)
 
 
 def dwell_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site.dwell_by_hour(dwell_summary(spark, tables_dir))
+    return site.dwell_by_hour(dwell_summary(spark, tables_dir, fresh=False))
 
 
 def dwell_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site.dwell_bands(dwell_summary(spark, tables_dir))
+    return site.dwell_bands(dwell_summary(spark, tables_dir, fresh=False))
 
 
 def crossing_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site.crossing_histogram(geofence_crossings(spark, tables_dir))
+    return site.crossing_histogram(geofence_crossings(spark, tables_dir, fresh=False))
 
 
 def crossing_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site.crossing_density(geofence_crossings(spark, tables_dir))
+    return site.crossing_density(geofence_crossings(spark, tables_dir, fresh=False))
 
 
 def crossing_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site.crossing_box_stats(geofence_crossings(spark, tables_dir))
+    return site.crossing_box_stats(geofence_crossings(spark, tables_dir, fresh=False))
 
 
 def crossing_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site.crossing_hourly_stats(geofence_crossings(spark, tables_dir))
+    return site.crossing_hourly_stats(geofence_crossings(spark, tables_dir, fresh=False))
 
 
 def crossing_daytype_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site.crossing_daytype_stats(geofence_crossings(spark, tables_dir))
+    return site.crossing_daytype_stats(geofence_crossings(spark, tables_dir, fresh=False))
 
 
 def site_study(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,9 +86,10 @@ def site_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     dwell-by-hour pivot and the crossings table, and returns their counts."""
     ws = Workspace(spark, tables_dir)
     visitors = area_visitors(spark, tables_dir, workspace=ws)
-    dwells = ws.save("site_dwells", site.dwell_summary(site.dwell_clusters(visitors)))
-    ws.save("site_dwell_by_hour", site.dwell_by_hour_pivot(dwells))
-    crossings = ws.save("site_crossings", site.geofence_crossings(site.geofence_zones(visitors)))
+    dwells = ws.stage("site_dwells", lambda: site.dwell_summary(site.dwell_clusters(visitors)), reuse=False)
+    ws.stage("site_dwell_by_hour", lambda: site.dwell_by_hour_pivot(dwells), reuse=False)
+    crossings = ws.stage("site_crossings", lambda: site.geofence_crossings(site.geofence_zones(visitors)),
+                         reuse=False)
     tagged = (
         visitors.select(F.lit("record").alias("_k"), "deviceId")
         .unionByName(dwells.select(F.lit("dwell").alias("_k"), "deviceId"))

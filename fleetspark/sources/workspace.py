@@ -3,7 +3,13 @@
 Jobs write each stage (merged, matched, cleaned, labelled, ...) as a Parquet
 table and read it back.  That cuts the lineage, so a lost executor costs a
 re-read of the last stage rather than a recomputation from raw files, and it
-lets several reports share one labelled table.
+lets many reports share one labelled table.
+
+A written stage carries a marker file named after a signature of the library
+version, the stage's parameters and the size and modification time of every
+source file.  A report that needs an upstream stage reads the written table
+when the marker matches and rebuilds it otherwise; a job that produces a
+stage always rebuilds and replaces it.
 
 The root is the shared folder the cluster names in ``spark.checkpoint.dir``.
 Only a local-mode session without that setting gets a fresh private folder.
@@ -12,11 +18,17 @@ Only a local-mode session without that setting gets a fresh private folder.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+import fleetspark
+
+_MARKER_PREFIX = "_fleetspark_sig_"
+
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = None
@@ -59,22 +71,70 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, source: str, root: str | None = None):
         self.spark = spark
-        self.source = source
-        key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if "://" not in source \
-            else hashlib.sha1(source.encode()).hexdigest()[:12]
+        self.source = source.rstrip("/")
+        where = self.source if "://" in self.source else os.path.abspath(self.source)
+        key = hashlib.sha1(where.encode()).hexdigest()[:12]
         self.base = f"{(root or shared_root(spark))}/fleetspark/{key}"
-
+        self._fingerprint: str | None = None
+
+    # -- Hadoop file system helpers --------------------------------------
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        p, fs = self._fs_path(path)
+        return bool(fs.exists(p))
+
+    def _touch(self, path: str) -> None:
+        p, fs = self._fs_path(path)
+        fs.create(p, True).close()
+
+    def source_fingerprint(self) -> str:
+        """Digest of path, size and modification time of every source file."""
+        if self._fingerprint is None:
+            p, fs = self._fs_path(self.source)
+            entries = []
+            if fs.exists(p):
+                it = fs.listFiles(p, True)
+                while it.hasNext():
+                    st = it.next()
+                    entries.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+            self._fingerprint = hashlib.sha1(json.dumps(sorted(entries)).encode()).hexdigest()
+        return self._fingerprint
+
+    def signature(self, name: str, params=None) -> str:
+        blob = json.dumps([fleetspark.__version__, name, params, self.source_fingerprint()],
+                          sort_keys=True, default=str)
+        return hashlib.sha1(blob.encode()).hexdigest()[:20]
+
+    # -- stage tables ------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def save(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def save(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+             signature: str | None = None) -> DataFrame:
         """Write ``df`` as stage ``name`` (replacing an earlier run) and read it back."""
         path = self.path(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if signature:
+            self._touch(f"{path}/{_MARKER_PREFIX}{signature}")
         return self.spark.read.parquet(path)
 
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def is_current(self, name: str, params=None) -> bool:
+        path = self.path(name)
+        sig = self.signature(name, params)
+        return self._exists(f"{path}/_SUCCESS") and self._exists(f"{path}/{_MARKER_PREFIX}{sig}")
+
+    def stage(self, name: str, build: Callable[[], DataFrame], params=None, reuse: bool = True) -> DataFrame:
+        """The stage table ``name``: read when ``reuse`` and current, else built and written."""
+        if reuse and self.is_current(name, params):
+            return self.load(name)
+        return self.save(name, build(), signature=self.signature(name, params))
