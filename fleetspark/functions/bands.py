@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -36,7 +37,7 @@ def stay_color(minutes) -> Column:
     )
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _one_decimal_minutes(v: pd.Series) -> pd.Series:
     # Correctly rounded decimal text of the binary value, as printf does it.
     return v.map(lambda x: None if pd.isna(x) else f"{x:.1f} min")
