@@ -128,16 +128,22 @@ def _jump_filter_batches(max_distance_m: float, max_gap_ms: int):
 
 
 def remove_jumps(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0,
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, devices: DataFrame | None = None) -> DataFrame:
     """Keep each device's first ping, then every ping within ``max_distance_m``
     (WGS-84) and ``max_gap_s`` of the last kept ping, both inclusive.
 
     ``gpsTime`` must still be epoch milliseconds; order within a device is
-    time, then latitude, longitude and speed.
+    time, then latitude, longitude and speed.  ``devices`` (one row per
+    ``deviceId``, e.g. the device-to-target table) keeps only the devices it
+    lists and adds its columns; it joins after the shuffle by device, so the
+    pings are exchanged once for both steps.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(n, "deviceId").sortWithinPartitions("deviceId", *TRACK_ORDER)
+    clustered = df.repartition(n, "deviceId")
+    if devices is not None:
+        clustered = clustered.join(devices, "deviceId", "inner")
+    ordered = clustered.sortWithinPartitions("deviceId", *TRACK_ORDER)
     return ordered.mapInArrow(
         _jump_filter_batches(float(max_distance_m), int(round(max_gap_s * 1000))), ordered.schema
     )
@@ -151,10 +157,15 @@ def keep_vehicle_class(df: DataFrame, vehicle_class: int = HEAVY_TRUCK_CLASS) ->
 
 
 def clean_tracks(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0,
-                 vehicle_class: int | None = HEAVY_TRUCK_CLASS) -> DataFrame:
-    """Validate, drop jump points per device, then keep one vehicle class."""
+                 vehicle_class: int | None = HEAVY_TRUCK_CLASS, devices: DataFrame | None = None) -> DataFrame:
+    """Validate, drop jump points per device, then keep one vehicle class.
+
+    With ``devices`` only the listed devices are cleaned (see ``remove_jumps``);
+    every step works per row or per device, so this equals cleaning the pings
+    of those devices.
+    """
     valid = validate_pings(df, convert_time=False)
-    kept = remove_jumps(valid, max_distance_m, max_gap_s)
+    kept = remove_jumps(valid, max_distance_m, max_gap_s, devices=devices)
     out = kept.withColumn("gpsTime", epoch_ms_to_timestamp("gpsTime"))
     if vehicle_class is not None:
         out = keep_vehicle_class(out, vehicle_class)

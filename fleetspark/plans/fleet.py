@@ -60,6 +60,10 @@ def clean_tracks(spark: SparkSession, tables_dir: str, pings: DataFrame | None =
     return ws.stage(stage, lambda: clean.clean_tracks(raw), params=params, reuse=not fresh)
 
 
+# Device tables up to this many rows are broadcast to the cleaning step.
+BROADCAST_DEVICE_ROWS = 1_000_000
+
+
 def preprocess_fleet(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
                      radius_m: float = 5_000.0, workspace: Workspace | None = None,
                      fresh: bool = True) -> DataFrame:
@@ -67,21 +71,30 @@ def preprocess_fleet(spark: SparkSession, tables_dir: str, first_day=None, last_
 
     Matching sees uncleaned pings, so a device can be matched through a ping
     that cleaning later drops.  Without targets the match is skipped and
-    ``Target`` is null.  Each stage is written; with ``fresh`` all three are
-    rebuilt and replaced.
+    ``Target`` is null.
+
+    The merged and matched pings are not written: the device-to-target table
+    (one row per matched device) is written as a small stage, and the pings
+    are validated, shuffled once by device, joined to it and jump-filtered in
+    one pass.  The device table is broadcast when its row count is under
+    ``BROADCAST_DEVICE_ROWS``; otherwise it is shuffled to the pings'
+    partitioning.  The result is written as the preprocessed stage; with
+    ``fresh`` it is rebuilt and replaced.
     """
     ws = workspace or Workspace(spark, tables_dir)
     params = {"days": [first_day, last_day], "radius_m": radius_m}
-    merged = ingest_daily_pings(spark, tables_dir, first_day, last_day, workspace=ws, fresh=fresh)
+    if not fresh and ws.is_current("preprocessed", params):
+        return ws.load("preprocessed")
+    raw = select_days(read_table(spark, tables_dir, "pings"), first_day, last_day)
     _, targets = load_places(spark, tables_dir)
     if is_empty(targets):
-        matched = ws.stage("matched", lambda: merged.withColumn("Target", F.lit(None).cast("string")),
-                           params=params, reuse=not fresh)
+        cleaned = clean.clean_tracks(raw.withColumn("Target", F.lit(None).cast("string")))
     else:
-        matched = match_targets(spark, tables_dir, radius_m, pings=merged, workspace=ws,
-                                fresh=fresh, params=params)
-    return clean_tracks(spark, tables_dir, pings=matched, workspace=ws, stage="preprocessed",
-                        fresh=fresh, params=params)
+        devices = ws.save("device_targets", places.device_targets(raw, targets, radius_m))
+        if devices.count() <= BROADCAST_DEVICE_ROWS:
+            devices = F.broadcast(devices)
+        cleaned = clean.clean_tracks(raw, devices=devices)
+    return ws.save("preprocessed", cleaned, signature=ws.signature("preprocessed", params))
 
 
 def label_states(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
