@@ -9,6 +9,14 @@ carrying the last kept ping from one batch to the next, so a device with a
 very long track is processed in bounded memory.  Once a ping is more than the
 allowed gap after the last kept one, no later ping of that device can be kept,
 and the rest of the track is skipped without looking at it row by row.
+
+One device is one task, so a device holding a large share of all pings would
+be shuffled and sorted by a single task.  Before the shuffle each track is
+therefore cut at its first gap between consecutive pings that is longer than
+the allowed gap: the filter provably stops there.  The cut points come from
+per-device, per-gap-length time buckets (a partial aggregation that splits
+any device across tasks) and a window over the buckets of each device, whose
+size is bounded by the time span, not by the number of pings.
 """
 
 from __future__ import annotations
@@ -20,9 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import Window
+
 from fleetspark.functions.bands import round_half_even
 from fleetspark.functions.geo import geodesic_scalar
 from fleetspark.functions.temporal import MAX_EPOCH_MS, MIN_EPOCH_MS, epoch_ms_to_timestamp
+from fleetspark.operators.util import fits_broadcast
 from fleetspark.schema import TRACK_ORDER, require_columns
 
 # Inclusive bounds of a plausible fix in the fleet's service area.
@@ -127,22 +138,62 @@ def _jump_filter_batches(max_distance_m: float, max_gap_ms: int):
     return run
 
 
+def track_cutoffs(df: DataFrame, max_gap_s: float = 1_800.0) -> DataFrame:
+    """``deviceId, track_cutoff``: epoch ms of the first ping that follows a
+    gap longer than ``max_gap_s`` between consecutive pings of the device.
+
+    Devices without such a gap have no row.  Pings at or after the cutoff are
+    never kept by ``remove_jumps``.  ``gpsTime`` must be epoch milliseconds.
+    """
+    gap_ms = int(round(max_gap_s * 1000))
+    t = F.col("gpsTime")
+    buckets = (
+        df.where(t.isNotNull())
+        .groupBy("deviceId", F.floor(t / F.lit(gap_ms)).alias("_bucket"))
+        .agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
+    )
+    prev_last = F.lag("_last").over(Window.partitionBy("deviceId").orderBy("_bucket"))
+    gaps = buckets.withColumn("_prev_last", prev_last).where((F.col("_first") - F.col("_prev_last")) > gap_ms)
+    return gaps.groupBy("deviceId").agg(F.min("_first").alias("track_cutoff"))
+
+
+def _join_by_device(df: DataFrame, side: DataFrame, how: str, broadcast: bool) -> DataFrame:
+    out = df.join(F.broadcast(side) if broadcast else side, "deviceId", how)
+    if "track_cutoff" in side.columns:
+        cut = F.col("track_cutoff")
+        out = out.where(cut.isNull() | (F.col("gpsTime") < cut)).drop("track_cutoff")
+    return out
+
+
 def remove_jumps(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0,
-                 num_partitions: int | None = None, devices: DataFrame | None = None) -> DataFrame:
+                 num_partitions: int | None = None, devices: DataFrame | None = None,
+                 cutoffs: DataFrame | None = None) -> DataFrame:
     """Keep each device's first ping, then every ping within ``max_distance_m``
     (WGS-84) and ``max_gap_s`` of the last kept ping, both inclusive.
 
     ``gpsTime`` must still be epoch milliseconds; order within a device is
     time, then latitude, longitude and speed.  ``devices`` (one row per
     ``deviceId``, e.g. the device-to-target table) keeps only the devices it
-    lists and adds its columns; it joins after the shuffle by device, so the
-    pings are exchanged once for both steps.
+    lists and adds its columns.  ``cutoffs`` is ``track_cutoffs`` of ``df``
+    (computed here when not given; pass a written copy to avoid computing it
+    twice).  Each of the two tables joins before the shuffle by device when
+    its row count allows a broadcast, and after it otherwise, so the pings are
+    exchanged once in either case.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartition(n, "deviceId")
-    if devices is not None:
-        clustered = clustered.join(devices, "deviceId", "inner")
+    if cutoffs is None:
+        cutoffs = track_cutoffs(df, max_gap_s)
+    sides = [(side, how) for side, how in ((devices, "inner"), (cutoffs, "left")) if side is not None]
+    small = [fits_broadcast(side) for side, _ in sides]
+    before = df
+    for (side, how), is_small in zip(sides, small):
+        if is_small:
+            before = _join_by_device(before, side, how, broadcast=True)
+    clustered = before.repartition(n, "deviceId")
+    for (side, how), is_small in zip(sides, small):
+        if not is_small:
+            clustered = _join_by_device(clustered, side, how, broadcast=False)
     ordered = clustered.sortWithinPartitions("deviceId", *TRACK_ORDER)
     return ordered.mapInArrow(
         _jump_filter_batches(float(max_distance_m), int(round(max_gap_s * 1000))), ordered.schema
@@ -157,7 +208,8 @@ def keep_vehicle_class(df: DataFrame, vehicle_class: int = HEAVY_TRUCK_CLASS) ->
 
 
 def clean_tracks(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0,
-                 vehicle_class: int | None = HEAVY_TRUCK_CLASS, devices: DataFrame | None = None) -> DataFrame:
+                 vehicle_class: int | None = HEAVY_TRUCK_CLASS, devices: DataFrame | None = None,
+                 cutoffs: DataFrame | None = None) -> DataFrame:
     """Validate, drop jump points per device, then keep one vehicle class.
 
     With ``devices`` only the listed devices are cleaned (see ``remove_jumps``);
@@ -165,7 +217,7 @@ def clean_tracks(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: flo
     of those devices.
     """
     valid = validate_pings(df, convert_time=False)
-    kept = remove_jumps(valid, max_distance_m, max_gap_s, devices=devices)
+    kept = remove_jumps(valid, max_distance_m, max_gap_s, devices=devices, cutoffs=cutoffs)
     out = kept.withColumn("gpsTime", epoch_ms_to_timestamp("gpsTime"))
     if vehicle_class is not None:
         out = keep_vehicle_class(out, vehicle_class)

@@ -51,17 +51,19 @@ def match_targets(spark: SparkSession, tables_dir: str, radius_m: float = 5_000.
                     params=params, reuse=not fresh)
 
 
+def _track_cutoffs(ws: Workspace, raw: DataFrame) -> DataFrame:
+    """Written per-device track cutoffs of the validated pings (a small table)."""
+    return ws.save("track_cutoffs", clean.track_cutoffs(clean.validate_pings(raw, convert_time=False)))
+
+
 def clean_tracks(spark: SparkSession, tables_dir: str, pings: DataFrame | None = None,
                  workspace: Workspace | None = None, stage: str = "cleaned",
                  fresh: bool = True, params=None) -> DataFrame:
     """Validated, jump-filtered heavy-truck pings."""
     ws = workspace or Workspace(spark, tables_dir)
     raw = pings if pings is not None else read_table(spark, tables_dir, "pings")
-    return ws.stage(stage, lambda: clean.clean_tracks(raw), params=params, reuse=not fresh)
-
-
-# Device tables up to this many rows are broadcast to the cleaning step.
-BROADCAST_DEVICE_ROWS = 1_000_000
+    return ws.stage(stage, lambda: clean.clean_tracks(raw, cutoffs=_track_cutoffs(ws, raw)),
+                    params=params, reuse=not fresh)
 
 
 def preprocess_fleet(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
@@ -76,10 +78,10 @@ def preprocess_fleet(spark: SparkSession, tables_dir: str, first_day=None, last_
     The merged and matched pings are not written: the device-to-target table
     (one row per matched device) is written as a small stage, and the pings
     are validated, shuffled once by device, joined to it and jump-filtered in
-    one pass.  The device table is broadcast when its row count is under
-    ``BROADCAST_DEVICE_ROWS``; otherwise it is shuffled to the pings'
-    partitioning.  The result is written as the preprocessed stage; with
-    ``fresh`` it is rebuilt and replaced.
+    one pass.  The per-device track cutoffs are written the same way.  Each
+    small table is broadcast when its row count allows; otherwise it is
+    shuffled to the pings' partitioning.  The result is written as the
+    preprocessed stage; with ``fresh`` it is rebuilt and replaced.
     """
     ws = workspace or Workspace(spark, tables_dir)
     params = {"days": [first_day, last_day], "radius_m": radius_m}
@@ -88,12 +90,11 @@ def preprocess_fleet(spark: SparkSession, tables_dir: str, first_day=None, last_
     raw = select_days(read_table(spark, tables_dir, "pings"), first_day, last_day)
     _, targets = load_places(spark, tables_dir)
     if is_empty(targets):
-        cleaned = clean.clean_tracks(raw.withColumn("Target", F.lit(None).cast("string")))
+        raw = raw.withColumn("Target", F.lit(None).cast("string"))
+        cleaned = clean.clean_tracks(raw, cutoffs=_track_cutoffs(ws, raw))
     else:
         devices = ws.save("device_targets", places.device_targets(raw, targets, radius_m))
-        if devices.count() <= BROADCAST_DEVICE_ROWS:
-            devices = F.broadcast(devices)
-        cleaned = clean.clean_tracks(raw, devices=devices)
+        cleaned = clean.clean_tracks(raw, devices=devices, cutoffs=_track_cutoffs(ws, raw))
     return ws.save("preprocessed", cleaned, signature=ws.signature("preprocessed", params))
 
 

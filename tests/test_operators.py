@@ -75,6 +75,51 @@ def _brute_jumps(rows, max_d=10_000.0, max_gap=1800.0):
     return sorted(out)
 
 
+def _brute_cutoffs(rows, max_gap=1800.0):
+    by_dev = {}
+    for r in rows:
+        by_dev.setdefault(r[0], []).append(T0 + int(r[1] * 1000))
+    out = {}
+    for dev, times in by_dev.items():
+        times.sort()
+        for a, b in zip(times, times[1:]):
+            if b - a > max_gap * 1000:
+                out[dev] = b
+                break
+    return out
+
+
+def test_track_cutoffs_find_the_first_long_gap(spark):
+    rnd = random.Random(11)
+    rows = []
+    for d in range(8):
+        t = rnd.randint(0, 4000)
+        for _ in range(60):
+            rows.append((f"dev{d}", t, 22.5, 88.3, 5.0))
+            t += rnd.choice([0, 1, 60, 1799, 1800, 1801, 3599, 3600, 7200]) if rnd.random() < 0.3 else 20
+    rows += [("edge", 0, 22.5, 88.3, 5.0), ("edge", 1800, 22.5, 88.3, 5.0), ("edge", 3600.001, 22.5, 88.3, 5.0)]
+    rows += [("lone", 5, 22.5, 88.3, 5.0)]
+    df = clean.validate_pings(pings(spark, rows), convert_time=False)
+    got = {r.deviceId: r.track_cutoff for r in clean.track_cutoffs(df).collect()}
+    assert got == _brute_cutoffs(rows)
+    assert got["edge"] == T0 + 3_600_001
+
+
+def test_jump_filter_joins_after_the_shuffle_when_tables_are_large(spark, monkeypatch):
+    rows = [("a", s, 22.5, 88.3, 5.0) for s in (0, 60, 1900, 1960, 5000)]
+    rows += [("b", s, 22.5, 88.3, 5.0) for s in (0, 60, 120)]
+    rows += [("c", 0, 22.5, 88.3, 5.0)]
+    df = clean.validate_pings(pings(spark, rows), convert_time=False)
+    devices = spark.createDataFrame([("a", "T1"), ("b", "T2")], "deviceId string, Target string")
+    monkeypatch.setattr(clean, "fits_broadcast", lambda side, max_rows=0: False)
+    late = sorted((r.deviceId, (r.gpsTime - T0) // 1000, r.Target)
+                  for r in clean.remove_jumps(df, devices=devices, num_partitions=2).collect())
+    monkeypatch.undo()
+    early = sorted((r.deviceId, (r.gpsTime - T0) // 1000, r.Target)
+                   for r in clean.remove_jumps(df, devices=devices, num_partitions=2).collect())
+    assert late == early == [("a", 0, "T1"), ("a", 60, "T1"), ("b", 0, "T2"), ("b", 60, "T2"), ("b", 120, "T2")]
+
+
 def test_jump_filter_matches_a_plain_loop_across_batches(spark):
     rnd = random.Random(7)
     rows = []
