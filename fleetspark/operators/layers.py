@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from fleetspark.functions.bands import minutes_label, stay_color
 from fleetspark.functions.geo import in_box
 from fleetspark.functions.temporal import hour_of, parse_wall_clock, seconds_between
-from fleetspark.operators.runs import run_number, track_window
+from fleetspark.operators.runs import (
+    SEGMENT_ROWS,
+    lag_along_track,
+    row_number_along_track,
+    running_sum_along_track,
+    segment_tracks,
+)
+from fleetspark.schema import TRACK_ORDER
 
 # Dashboard area: latitude 22.50-22.54, longitude 88.29-88.32, inclusive.
 DASHBOARD_BOX = (22.50, 22.54, 88.29, 88.32)
@@ -62,45 +69,65 @@ def device_hour_filter(df: DataFrame, devices=None, hours=None) -> DataFrame:
     return out
 
 
-def endpoint_flags(df: DataFrame) -> DataFrame:
+def endpoint_flags(df: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """``io_flag``: a device's last ping ``OUTBOUND``, else its first ``INBOUND``,
-    else ``OUT``; a single ping is ``OUTBOUND``."""
-    w = track_window()
-    n = F.count(F.lit(1)).over(Window.partitionBy("deviceId"))
-    rn = F.row_number().over(w)
-    flag = F.when(rn == n, F.lit(OUTBOUND)).when(rn == 1, F.lit(INBOUND)).otherwise(F.lit(OUT))
-    return df.select("deviceId", "gpsTime", "latitude", "longitude", "deviceSpeed", flag.alias("io_flag"))
+    else ``OUT``; a single ping is ``OUTBOUND``.
+
+    First and last rows are found per track segment (see ``segment_tracks``);
+    the last segment of each long track comes from a table bounded by
+    ``rows / segment_rows``.
+    """
+    seg = segment_tracks(df, max_rows=segment_rows)
+    w = Window.partitionBy("deviceId", "_seg").orderBy(*TRACK_ORDER)
+    last_seg = seg.where(F.col("_long")).groupBy("deviceId").agg(F.max("_seg").alias("_last_seg"))
+    marked = (
+        seg.withColumn("_start", F.lag(F.lit(1)).over(w).isNull())
+        .withColumn("_end", F.lead(F.lit(1)).over(w).isNull())
+        .join(F.broadcast(last_seg), "deviceId", "left")
+    )
+    first = F.col("_start") & (F.col("_seg") == 0)
+    last = F.col("_end") & (F.col("_last_seg").isNull() | (F.col("_seg") == F.col("_last_seg")))
+    flag = F.when(last, F.lit(OUTBOUND)).when(first, F.lit(INBOUND)).otherwise(F.lit(OUT))
+    return marked.select("deviceId", "gpsTime", "latitude", "longitude", "deviceSpeed", flag.alias("io_flag"))
 
 
-def stationary_flags(df: DataFrame, atol: float = 1e-5, rtol: float = 1e-5) -> DataFrame:
+def stationary_flags(df: DataFrame, atol: float = 1e-5, rtol: float = 1e-5,
+                     segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """``is_stationary``: zero speed at the previous ping's position within
     ``atol + rtol * |previous|`` on each coordinate; false on a first ping."""
-    w = track_window()
-    plat, plon = F.lag("latitude").over(w), F.lag("longitude").over(w)
+    seg = segment_tracks(df, max_rows=segment_rows)
+    prev = lag_along_track(seg, ["latitude", "longitude"])
+    plat, plon = F.col("prev_latitude"), F.col("prev_longitude")
     close = (
         (F.abs(F.col("latitude") - plat) <= atol + rtol * F.abs(plat))
         & (F.abs(F.col("longitude") - plon) <= atol + rtol * F.abs(plon))
     )
     flag = F.coalesce((F.col("deviceSpeed") == 0) & close, F.lit(False))
-    return df.select("deviceId", "gpsTime", "latitude", "longitude", "deviceSpeed", flag.alias("is_stationary"))
+    return prev.select("deviceId", "gpsTime", "latitude", "longitude", "deviceSpeed", flag.alias("is_stationary"))
 
 
-def stay_points(flags: DataFrame) -> DataFrame:
-    """One stay per run of consecutive stationary pings of a device."""
-    w = track_window()
-    runs = flags.withColumn("_run", run_number(F.col("is_stationary"), w)).where(F.col("is_stationary"))
+def stay_points(flags: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """One stay per run of consecutive stationary pings of a device.
+
+    A stay starts at a stationary ping whose previous ping is not stationary;
+    the running count of starts along the track numbers the stays from 1, and
+    each stay is one group of a partial aggregation.
+    """
+    seg = segment_tracks(flags, max_rows=segment_rows)
+    prev = lag_along_track(seg, ["is_stationary"])
+    stat = F.coalesce(F.col("is_stationary"), F.lit(False))
+    starts = stat & ~F.coalesce(F.col("prev_is_stationary"), F.lit(False))
+    numbered = running_sum_along_track(prev, starts, "stay_no").where(stat)
     order = F.struct("gpsTime", "latitude", "longitude", "deviceSpeed")
     pos = F.struct("latitude", "longitude")
-    stays = runs.groupBy("deviceId", "_run").agg(
+    stays = numbered.groupBy("deviceId", "stay_no").agg(
         F.min("gpsTime").alias("start_time"),
         F.max("gpsTime").alias("end_time"),
         F.min_by(pos, order).alias("_first"),
     )
     minutes = seconds_between("start_time", "end_time") / 60.0
-    numbered = stays.withColumn(
-        "stay_no", F.row_number().over(Window.partitionBy("deviceId").orderBy("_run")).cast("bigint"))
-    return numbered.select(
-        "deviceId", "stay_no", "start_time", "end_time",
+    return stays.select(
+        "deviceId", F.col("stay_no").cast("bigint").alias("stay_no"), "start_time", "end_time",
         F.col("_first.latitude").alias("latitude"), F.col("_first.longitude").alias("longitude"),
         minutes.alias("duration_min"),
         stay_color(minutes).alias("color"),
@@ -116,20 +143,17 @@ def speed_heat_points(df: DataFrame, cap: float = 20.0, floor_speed: float = 0.1
         F.least(F.lit(cap) / F.greatest(s, F.lit(floor_speed)), F.lit(cap)).alias("weight"))
 
 
-def track_segments(df: DataFrame, size: int = 3) -> DataFrame:
+def track_segments(df: DataFrame, size: int = 3, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Disjoint pieces of ``size`` consecutive points per device; the short
-    last piece is dropped.  Built with ``lead`` on the ordered track, so no
-    second shuffle and no per-device collection."""
-    w = track_window()
-    pt = F.struct("latitude", "longitude")
-    rn = F.row_number().over(w)
-    ahead = [F.lead(pt, k).over(w) for k in range(1, size)]
-    pieces = df.select("deviceId", rn.alias("_rn"), pt.alias("_p0"),
-                       *[a.alias(f"_p{k}") for k, a in enumerate(ahead, start=1)])
-    starts = pieces.where((F.col("_rn") - 1) % size == 0).where(F.col(f"_p{size - 1}").isNotNull())
-    return starts.select(
-        "deviceId", ((F.col("_rn") - 1) / size).cast("bigint").alias("segment"),
-        F.array(*[F.col(f"_p{k}") for k in range(size)]).alias("points"))
+    last piece is dropped.  Rows are numbered along the track, and each piece
+    is one group of ``size`` rows."""
+    seg = segment_tracks(df, max_rows=segment_rows)
+    numbered = row_number_along_track(seg, "_rn")
+    pieces = numbered.groupBy("deviceId", ((F.col("_rn") - 1) / size).cast("bigint").alias("segment")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_rn"), F.struct("latitude", "longitude").alias("p"))))
+        .alias("_pts"))
+    return pieces.where(F.size("_pts") == size).select(
+        "deviceId", "segment", F.transform("_pts", lambda x: x["p"]).alias("points"))
 
 
 def fleet_kpis(df: DataFrame, stays: DataFrame) -> DataFrame:

@@ -418,3 +418,52 @@ def test_geodesic_spark_matches_numpy(spark):
     arr = np.array(rows)
     assert np.allclose(got, geodesic_np(arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3]), rtol=1e-12, atol=1e-9)
     assert got[1] == 0.0
+
+
+def _site_tracks(spark):
+    """Made-up dashboard tracks: one long device, short ones, repeats, null speeds."""
+    rnd = random.Random(5)
+    base = dt.datetime(2025, 3, 3, 6, 0, 0)
+    rows = []
+    for d, n in (("long", 400), ("mid", 37), ("one", 1), ("two", 2)):
+        t, lat, lon = 0, 22.52, 88.30
+        for _ in range(n):
+            t += rnd.choice([0, 1, 10, 30, 600])
+            if rnd.random() < 0.5:
+                lat += rnd.choice([0.0, 0.000001, 0.00005, 0.001])
+            speed = 0.0 if rnd.random() < 0.6 else rnd.choice([None, 3.0, 20.0])
+            rows.append((d, base + dt.timedelta(seconds=t), round(lat, 6), lon, speed))
+    rows += rows[100:110] + rows[:1]  # exact repeats, including the first row
+    rnd.shuffle(rows)
+    schema = "deviceId string, gpsTime timestamp_ntz, latitude double, longitude double, deviceSpeed double"
+    return spark.createDataFrame(rows, schema)
+
+
+def _multiset(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("segment_rows", [1, 7, 50])
+def test_dashboard_tracks_are_the_same_when_split_into_segments(spark, segment_rows):
+    df = _site_tracks(spark)
+    for op in (layers.endpoint_flags, layers.stationary_flags, layers.track_segments):
+        assert _multiset(op(df, segment_rows=segment_rows)) == _multiset(op(df)), op.__name__
+    flags = layers.stationary_flags(df)
+    assert _multiset(layers.stay_points(flags, segment_rows=segment_rows)) == _multiset(layers.stay_points(flags))
+
+
+def test_endpoint_flags_mark_one_first_and_one_last_ping(spark):
+    got = layers.endpoint_flags(_site_tracks(spark), segment_rows=5)
+    counts = {(r.deviceId, r.io_flag): r["count"] for r in got.groupBy("deviceId", "io_flag").count().collect()}
+    assert counts[("one", "OUTBOUND")] == 1 and ("one", "INBOUND") not in counts
+    for dev in ("long", "mid", "two"):
+        assert counts[(dev, "INBOUND")] == 1 and counts[(dev, "OUTBOUND")] == 1
+
+
+def test_stays_are_numbered_from_one_per_device(spark):
+    stays = layers.stay_points(layers.stationary_flags(_site_tracks(spark)), segment_rows=3).collect()
+    by_dev = {}
+    for r in stays:
+        by_dev.setdefault(r.deviceId, []).append(r.stay_no)
+    for nums in by_dev.values():
+        assert sorted(nums) == list(range(1, len(nums) + 1))
