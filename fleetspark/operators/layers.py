@@ -20,8 +20,8 @@ from fleetspark.operators.runs import (
     row_number_along_track,
     running_sum_along_track,
     segment_tracks,
+    segment_window,
 )
-from fleetspark.schema import TRACK_ORDER
 
 # Dashboard area: latitude 22.50-22.54, longitude 88.29-88.32, inclusive.
 DASHBOARD_BOX = (22.50, 22.54, 88.29, 88.32)
@@ -78,7 +78,7 @@ def endpoint_flags(df: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame
     ``rows / segment_rows``.
     """
     seg = segment_tracks(df, max_rows=segment_rows)
-    w = Window.partitionBy("deviceId", "_seg").orderBy(*TRACK_ORDER)
+    w = segment_window()
     last_seg = seg.where(F.col("_long")).groupBy("deviceId").agg(F.max("_seg").alias("_last_seg"))
     marked = (
         seg.withColumn("_start", F.lag(F.lit(1)).over(w).isNull())

@@ -81,8 +81,11 @@ def segment_tracks(df: DataFrame, keys=("deviceId",), time_col: str = "gpsTime",
     )
 
 
-def _segment_window(keys, order):
-    return Window.partitionBy(*keys, "_seg").orderBy(*order)
+def segment_window(keys=("deviceId",), order=TRACK_ORDER):
+    """Window over one segment of a track.  ``_long`` is constant per track, so
+    keying on it changes no group, but it lets a filter on long tracks move
+    below the window: the stitching tables then recompute long tracks only."""
+    return Window.partitionBy(*keys, "_seg", "_long").orderBy(*order)
 
 
 def lag_along_track(df: DataFrame, cols, keys=("deviceId",), order=TRACK_ORDER) -> DataFrame:
@@ -91,7 +94,7 @@ def lag_along_track(df: DataFrame, cols, keys=("deviceId",), order=TRACK_ORDER)
     columns; the last row of each long-track segment is carried to the first
     row of the next through a small broadcast table."""
     keys, cols = list(keys), list(cols)
-    w = _segment_window(keys, order)
+    w = segment_window(keys, order)
     out = df.withColumn("_seg_start", F.lag(F.lit(1)).over(w).isNull())
     for c in cols:
         out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
@@ -114,7 +117,7 @@ def running_sum_along_track(df: DataFrame, value: Column, out: str, keys=("devic
     """Add ``out``: the running sum of ``value`` along the track, current row
     included.  Segment totals of long tracks give each segment its offset."""
     keys = list(keys)
-    w = _segment_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = segment_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = df.withColumn("_v", value.cast("long"))
     totals = d.where(F.col("_long")).groupBy(*keys, "_seg").agg(F.sum("_v").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)

@@ -119,12 +119,17 @@ def endpoint_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.endpoint_flags(device_hour_filter(spark, tables_dir))
 
 
-def stationary_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.stationary_flags(device_hour_filter(spark, tables_dir))
+def stationary_flags(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
+                     fresh: bool = True) -> DataFrame:
+    """Stationary flags of the dashboard pings; written as a stage that the
+    stay points and headline figures read."""
+    ws = workspace or Workspace(spark, tables_dir)
+    return ws.stage("stationary_flags", lambda: layers.stationary_flags(device_hour_filter(spark, tables_dir)),
+                    reuse=not fresh)
 
 
 def stay_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.stay_points(stationary_flags(spark, tables_dir))
+    return layers.stay_points(stationary_flags(spark, tables_dir, fresh=False))
 
 
 def speed_heat_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +142,7 @@ def track_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     pings = device_hour_filter(spark, tables_dir)
-    return layers.fleet_kpis(pings, layers.stay_points(layers.stationary_flags(pings)))
+    return layers.fleet_kpis(pings, stay_points(spark, tables_dir))
 
 
 def filter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
