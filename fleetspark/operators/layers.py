@@ -169,15 +169,45 @@ def fleet_kpis(df: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
+def sorted_positions(df: DataFrame, order, out: str = "pos", num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in ascending ``order``.
+
+    No task sees all rows: the rows are range-partitioned and sorted, take an
+    increasing id (partition index in the high bits, position within the
+    partition in the low bits) and are checkpointed, so ids and partition
+    sizes come from one physical layout.  Each row then adds the row count of
+    the partitions before its own, from a table with one row per partition.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ids = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_id"), 33)
+    sizes = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        ids.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(out, (F.col("_offset") + local).cast("bigint"))
+        .drop("_id", "_part", "_offset")
+    )
+
+
 def filter_domains(df: DataFrame) -> DataFrame:
-    """Sorted distinct devices and hours for the dashboard filters."""
-    devices = df.select(F.lit("device").alias("kind"), F.col("deviceId").alias("value"),
-                        F.col("deviceId").alias("_sort"), F.lit(0).alias("_num")).distinct()
-    hours = df.select(F.lit("hour").alias("kind"), F.col("hour").cast("string").alias("value"),
-                      F.lit("").alias("_sort"), F.col("hour").alias("_num")).distinct()
-    both = devices.unionByName(hours)
-    w = Window.partitionBy("kind").orderBy("_num", "_sort")
-    return both.select("kind", (F.row_number().over(w) - 1).cast("bigint").alias("pos"), "value")
+    """Sorted distinct devices and hours for the dashboard filters.
+
+    Devices (as many as there are trackers) are numbered by
+    ``sorted_positions``; hours (at most 24 values) by a window."""
+    devices = df.select(F.col("deviceId").alias("value")).distinct()
+    device_pos = sorted_positions(devices, ["value"]).select(F.lit("device").alias("kind"), "pos", "value")
+    hours = df.select(F.col("hour")).distinct()
+    hour_pos = hours.select(
+        F.lit("hour").alias("kind"),
+        (F.row_number().over(Window.orderBy("hour")) - 1).cast("bigint").alias("pos"),
+        F.col("hour").cast("string").alias("value"))
+    return device_pos.unionByName(hour_pos)
 
 
 def spatial_centre(df: DataFrame) -> DataFrame:

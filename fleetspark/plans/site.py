@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import layers, site
 from fleetspark.sources.tables import read_table
-from fleetspark.sources.workspace import Workspace
+from fleetspark.sources.workspace import Workspace, shared_root
 
 
 def _site_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +146,9 @@ def fleet_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted device and hour lists; the device numbering checkpoints into
+    the session's shared checkpoint folder."""
+    shared_root(spark)
     return layers.filter_domains(site_area_scan(spark, tables_dir))
 
 

@@ -467,3 +467,13 @@ def test_stays_are_numbered_from_one_per_device(spark):
         by_dev.setdefault(r.deviceId, []).append(r.stay_no)
     for nums in by_dev.values():
         assert sorted(nums) == list(range(1, len(nums) + 1))
+
+
+def test_sorted_positions_number_rows_in_order_across_partitions(spark):
+    rnd = random.Random(3)
+    values = sorted({f"{rnd.randint(0, 10**6):07d}" for _ in range(500)})
+    shuffled = values[:]
+    rnd.shuffle(shuffled)
+    df = spark.createDataFrame([(v,) for v in shuffled], "value string")
+    got = sorted((r.pos, r.value) for r in layers.sorted_positions(df, ["value"], num_partitions=7).collect())
+    assert got == list(enumerate(values))
