@@ -25,6 +25,7 @@ from fleetspark.functions.geo import geodesic_m, in_box
 from fleetspark.functions.temporal import date_of, day_of_week, day_type, hour_of, seconds_between
 from fleetspark.operators.dbscan import dbscan_labels
 from fleetspark.operators.layers import parse_site_pings
+from fleetspark.operators.runs import SEGMENT_ROWS, lag_along_track, segment_tracks
 
 # Small site box that defines a visit and keeps a dwell.
 SITE_BOX = (22.534, 22.546, 88.294, 88.308)
@@ -53,15 +54,17 @@ def geofence_zones(df: DataFrame, rect=STUDY_RECT, centre=SITE_CENTRE, radius_m:
         F.when(inside, "in").when(near, "near").otherwise("far").alias("zone"))
 
 
-def geofence_crossings(zones: DataFrame) -> DataFrame:
+def geofence_crossings(zones: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """``far`` then ``in`` is an entry, ``in`` then ``far`` an exit, between
-    adjacent pings of one device on one calendar day."""
+    adjacent pings of one device on one calendar day.  Device-days longer
+    than ``segment_rows`` are split into time segments (see ``segment_tracks``)."""
+    keys = ("deviceId", "date")
     d = zones.withColumn("date", date_of("gpsTime", ntz=True))
-    w = Window.partitionBy("deviceId", "date").orderBy(*SITE_ORDER)
-    prev_zone, prev_time = F.lag("zone").over(w), F.lag("gpsTime").over(w)
-    typed = d.select(
+    seg = segment_tracks(d, keys=keys, max_rows=segment_rows)
+    prev = lag_along_track(seg, ["zone", "gpsTime"], keys=keys, order=SITE_ORDER)
+    typed = prev.select(
         "deviceId", "date", "gpsTime", "zone",
-        prev_zone.alias("_pz"), prev_time.alias("from_time"),
+        F.col("prev_zone").alias("_pz"), F.col("prev_gpsTime").alias("from_time"),
     ).withColumn(
         "type",
         F.when((F.col("_pz") == "far") & (F.col("zone") == "in"), "entry")

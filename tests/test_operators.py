@@ -477,3 +477,23 @@ def test_sorted_positions_number_rows_in_order_across_partitions(spark):
     df = spark.createDataFrame([(v,) for v in shuffled], "value string")
     got = sorted((r.pos, r.value) for r in layers.sorted_positions(df, ["value"], num_partitions=7).collect())
     assert got == list(enumerate(values))
+
+
+@pytest.mark.parametrize("segment_rows", [1, 9])
+def test_geofence_crossings_are_the_same_when_days_are_split(spark, segment_rows):
+    rnd = random.Random(9)
+    base = dt.datetime(2025, 3, 3, 22, 0, 0)
+    rows = []
+    for d in ("u1", "u2"):
+        t = 0
+        for _ in range(150):
+            t += rnd.choice([0, 20, 300, 1200])
+            lat = rnd.choice([22.54, 22.60, 22.53])  # inside the study rectangle or far from it
+            rows.append((d, base + dt.timedelta(seconds=t), lat, 88.30, 0.0))
+    rows += rows[5:9]  # exact repeats
+    df = spark.createDataFrame(rows, "deviceId string, gpsTime timestamp_ntz, latitude double, "
+                                     "longitude double, deviceSpeed double")
+    zones = site.geofence_zones(df)
+    got = _multiset(site.geofence_crossings(zones, segment_rows=segment_rows))
+    assert got == _multiset(site.geofence_crossings(zones))
+    assert len(got) > 10
