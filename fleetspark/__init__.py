@@ -8,7 +8,7 @@ write stage tables.
 
 import sys as _sys
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # The few steps that run in Python on executors (jump filter, dwell
 # clustering, label formatting) are shipped by value, so executors do not

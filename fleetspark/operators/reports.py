@@ -16,7 +16,7 @@ from fleetspark.functions.geo import in_box
 from fleetspark.functions.temporal import (
     clock_seconds, date_of, day_of_week, day_type, hour_of, in_daily_window, seconds_of_day, time_period,
 )
-from fleetspark.operators.runs import track_window
+from fleetspark.operators.runs import SEGMENT_ROWS, lag_along_track, segment_tracks
 
 # Description of each vehicle class code.
 VEHICLE_CLASSES = {
@@ -129,15 +129,16 @@ def episode_filter_audit(substates: DataFrame, episodes: DataFrame, duration_col
     )
 
 
-def transition_matrix(df: DataFrame) -> DataFrame:
+def transition_matrix(df: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Counts of (substate, next substate) within devices over every ordered
-    pair of observed labels, zero-filled."""
-    w = track_window()
+    pair of observed labels, zero-filled.  Each ping after a device's first
+    forms one pair with the ping before it."""
+    seg = segment_tracks(df.select("deviceId", "gpsTime", "latitude", "longitude", "deviceSpeed", "substate"),
+                         max_rows=segment_rows)
+    prev = lag_along_track(seg.withColumn("_one", F.lit(1)), ["substate", "_one"])
     pairs = (
-        df.withColumn("to_substate", F.lead("substate").over(w))
-        .withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull())
-        .where(F.col("_has_next"))
-        .groupBy(F.col("substate").alias("from_substate"), "to_substate")
+        prev.where(F.col("prev__one").isNotNull())
+        .groupBy(F.col("prev_substate").alias("from_substate"), F.col("substate").alias("to_substate"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
     # The label vocabulary is small and fixed, so the full grid is built by

@@ -4,7 +4,8 @@ A ping is *slow* when its speed is under a threshold.  Runs of equal slowness
 are numbered per device; a slow run that lasts long enough is ``idling`` when
 its speed varies or the ignition is mostly on, else ``stopping``.  Everything
 else is ``on-the-move``.  Run statistics are window aggregates over
-``(deviceId, run)``, so labels reach every ping without a join back.
+``(deviceId, run)``, so labels reach every ping without a join back; a
+window group is one run, never a whole track.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.temporal import hour_of, seconds_between, time_period
-from fleetspark.operators.runs import run_number, track_window
+from fleetspark.operators.runs import SEGMENT_ROWS, run_number_along_track, segment_tracks
 from fleetspark.schema import HELPER_COLUMNS, require_columns
 
 ON_THE_MOVE = "on-the-move"
@@ -22,14 +23,13 @@ STOPPING = "stopping"
 STATES = [IDLING, ON_THE_MOVE, STOPPING]
 
 
-def motion_runs(df: DataFrame, speed_threshold: float = 10.0) -> DataFrame:
+def motion_runs(df: DataFrame, speed_threshold: float = 10.0, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Add ``non_move`` (speed under the threshold; false for null speed) and
-    ``state_group`` (1-based run number of ``non_move`` per device)."""
-    w = track_window()
-    return (
-        df.withColumn("non_move", F.coalesce(F.col("deviceSpeed") < speed_threshold, F.lit(False)))
-        .withColumn("state_group", run_number(F.col("non_move"), w))
-    )
+    ``state_group`` (1-based run number of ``non_move`` per device).  Tracks
+    longer than ``segment_rows`` are numbered in time segments and stitched."""
+    flagged = df.withColumn("non_move", F.coalesce(F.col("deviceSpeed") < speed_threshold, F.lit(False)))
+    seg = segment_tracks(flagged, max_rows=segment_rows)
+    return run_number_along_track(seg, "non_move", "state_group").drop("_seg", "_long")
 
 
 def _slow_label(duration, speed_var, ignition_ratio, var_threshold, ratio_threshold, min_duration_sec):
@@ -45,7 +45,7 @@ def _slow_label(duration, speed_var, ignition_ratio, var_threshold, ratio_thresh
 
 def label_states(df: DataFrame, var_threshold: float = 0.3, min_duration_sec: float = 300.0,
                  speed_threshold: float = 10.0, ignition_threshold: float = 0.7,
-                 publish: bool = True, zone: str = "UTC") -> DataFrame:
+                 publish: bool = True, zone: str = "UTC", segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Label every ping with ``state``, ``duration_secs`` and ``time_period``.
 
     ``duration_secs`` is the length of the ping's slow run (null on fast runs,
@@ -54,7 +54,7 @@ def label_states(df: DataFrame, var_threshold: float = 0.3, min_duration_sec: fl
     columns are dropped.
     """
     require_columns(df, ["deviceId", "gpsTime", "latitude", "longitude", "deviceSpeed"], "pings")
-    runs = motion_runs(df, speed_threshold)
+    runs = motion_runs(df, speed_threshold, segment_rows)
     seg = Window.partitionBy("deviceId", "state_group")
     ign = F.col("ignition").cast("int") if "ignition" in df.columns else F.lit(None).cast("int")
     duration = seconds_between(F.min("gpsTime").over(seg), F.max("gpsTime").over(seg))

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.temporal import seconds_between
 from fleetspark.operators.places import nearest_poi_type
-from fleetspark.operators.runs import run_number, track_window
+from fleetspark.operators.runs import (
+    SEGMENT_ROWS,
+    lag_along_track,
+    run_number_along_track,
+    running_sum_along_track,
+    segment_tracks,
+)
 from fleetspark.operators.states import IDLING, ON_THE_MOVE, STOPPING
 
 # Place types where freight changes hands between transport modes.
@@ -56,11 +62,11 @@ def substate_rule(state, low_speed, poi_type, duration_secs, long_stop_sec: floa
     )
 
 
-def substate_durations(df: DataFrame) -> DataFrame:
+def substate_durations(df: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """``substate_duration_sec``: last minus first time of the ping's run of
     equal consecutive substates (0 for a one-ping run)."""
-    w = track_window()
-    runs = df.withColumn("_sub_run", run_number(F.col("substate"), w))
+    runs = run_number_along_track(segment_tracks(df, max_rows=segment_rows), "substate", "_sub_run")
+    runs = runs.drop("_seg", "_long")
     seg = Window.partitionBy("deviceId", "_sub_run")
     return runs.withColumn(
         "substate_duration_sec", seconds_between(F.min("gpsTime").over(seg), F.max("gpsTime").over(seg))
@@ -79,9 +85,14 @@ def label_substates(states_df: DataFrame, pois: DataFrame, poi_radius_m: float =
     return substate_durations(labelled)
 
 
-def substate_episodes(df: DataFrame) -> DataFrame:
-    """First ping of each run of equal consecutive substates, numbered per device."""
-    w = track_window()
-    first = ~F.col("substate").eqNullSafe(F.lag("substate").over(w))
-    starts = df.withColumn("_start", first).where(F.col("_start")).drop("_start")
-    return starts.withColumn("episode_no", F.row_number().over(track_window()).cast("bigint"))
+def substate_episodes(df: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """First ping of each run of equal consecutive substates, numbered per
+    device by a running count of run starts along the track."""
+    prev = lag_along_track(segment_tracks(df, max_rows=segment_rows), ["substate"])
+    start = ~F.col("substate").eqNullSafe(F.col("prev_substate"))
+    numbered = running_sum_along_track(prev.withColumn("_start", start), F.col("_start").cast("int"), "episode_no")
+    return (
+        numbered.where(F.col("_start"))
+        .withColumn("episode_no", F.col("episode_no").cast("bigint"))
+        .drop("_start", "prev_substate", "_seg", "_long")
+    )

@@ -497,3 +497,39 @@ def test_geofence_crossings_are_the_same_when_days_are_split(spark, segment_rows
     got = _multiset(site.geofence_crossings(zones, segment_rows=segment_rows))
     assert got == _multiset(site.geofence_crossings(zones))
     assert len(got) > 10
+
+
+def _fleet_tracks(spark):
+    """Made-up cleaned pings with a random substate, repeats and null speeds."""
+    rnd = random.Random(21)
+    rows = []
+    for d, n in (("t1", 300), ("t2", 45), ("t3", 1)):
+        t = 0
+        for _ in range(n):
+            t += rnd.choice([0, 5, 60, 400])
+            speed = rnd.choice([0.0, 0.0, 4.0, 9.9, 10.0, 35.0, None])
+            rows.append((d, t, 22.5 + rnd.random() / 100, 88.3, speed, rnd.random() < 0.8))
+    rows += rows[50:54]
+    df = timed(spark, rows)
+    return df.withColumn("substate", F.element_at(
+        F.array(*[F.lit(x) for x in substates.SUBSTATES]), (F.abs(F.hash("gpsTime", "deviceSpeed")) % 6 + 1).cast("int")))
+
+
+@pytest.mark.parametrize("segment_rows", [1, 11])
+def test_fleet_runs_are_the_same_when_tracks_are_split(spark, segment_rows):
+    df = _fleet_tracks(spark)
+    split = states.label_states(df, publish=False, segment_rows=segment_rows)
+    whole = states.label_states(df, publish=False)
+    assert _multiset(split) == _multiset(whole)
+    assert _multiset(substates.substate_durations(df, segment_rows=segment_rows)) == \
+        _multiset(substates.substate_durations(df))
+    assert _multiset(substates.substate_episodes(df, segment_rows=segment_rows)) == \
+        _multiset(substates.substate_episodes(df))
+    assert _multiset(reports.transition_matrix(df, segment_rows=segment_rows)) == \
+        _multiset(reports.transition_matrix(df))
+
+
+def test_transition_pairs_count_each_ping_after_the_first(spark):
+    df = _fleet_tracks(spark)
+    total = sum(r["count"] for r in reports.transition_matrix(df, segment_rows=7).collect())
+    assert total == df.count() - df.select("deviceId").distinct().count()
