@@ -118,3 +118,15 @@ def match_targets(pings: DataFrame, targets: DataFrame, radius_m: float = 5_000.
     back to a shuffle join, with skew splitting, otherwise.
     """
     return pings.join(device_targets(pings, targets, radius_m), "deviceId", "inner")
+
+
+def places_within(df: DataFrame, places: DataFrame, radius_m: float, fields: list[str],
+                  lat_col: str = "latitude", lon_col: str = "longitude", out: str = "_near",
+                  cell_deg: float | None = None) -> DataFrame:
+    """Add ``out``: an array of structs (d, fields...) for every place within
+    ``radius_m`` (haversine) of the ping, empty when none.  ``df`` needs
+    ``latitude`` and ``longitude``; the places table uses ``lat_col`` and
+    ``lon_col``."""
+    joined = _candidates(df, places, lat_col, lon_col, radius_m, list(fields), cell_deg)
+    near = _within(radius_m, list(fields))(F.coalesce(F.col("_cands"), F.array()))
+    return joined.withColumn(out, near).drop("_cands")

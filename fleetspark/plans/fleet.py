@@ -295,3 +295,28 @@ def device_by_index(spark: SparkSession, tables_dir: str, index: int = 0) -> Dat
     from fleetspark.operators import layers as layers_op
 
     return layers_op.device_by_index(label_states(spark, tables_dir, fresh=False), index)
+
+
+def jump_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, the raw pings and how many cleaning drops as invalid, after
+    a track-ending gap or as jumps, and how many it keeps."""
+    from fleetspark.operators import summaries
+
+    return summaries.jump_filter_audit(read_table(spark, tables_dir, "pings"))
+
+
+def device_day_summary(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Per device and day: pings, distance along the cleaned track and time
+    in each motion state, from the labelled table."""
+    from fleetspark.operators import summaries
+
+    return summaries.device_day_summary(label_states(spark, tables_dir, fresh=False), zone)
+
+
+def target_dwell_report(spark: SparkSession, tables_dir: str, radius_m: float = 5_000.0) -> DataFrame:
+    """Per target site: devices seen within the radius, their pings and the
+    time spent near it, from the labelled table."""
+    from fleetspark.operators import summaries
+
+    _, targets = load_places(spark, tables_dir)
+    return summaries.target_dwell_report(label_states(spark, tables_dir, fresh=False), targets, radius_m)
