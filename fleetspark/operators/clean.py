@@ -54,6 +54,19 @@ def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:
     return df.na.drop(how="any", subset=subset)
 
 
+def valid_ping(lat_range=LAT_RANGE, lon_range=LON_RANGE, speed_range=SPEED_RANGE) -> F.Column:
+    """True for a raw ping (epoch-millisecond ``gpsTime``) that passes the
+    field and range checks of ``validate_pings``; false, never null, otherwise."""
+    return F.coalesce(
+        F.col("deviceId").isNotNull()
+        & F.col("gpsTime").between(MIN_EPOCH_MS, MAX_EPOCH_MS)
+        & F.col("latitude").between(*lat_range)
+        & F.col("longitude").between(*lon_range)
+        & F.col("deviceSpeed").between(*speed_range),
+        F.lit(False),
+    )
+
+
 def validate_pings(df: DataFrame, lat_range=LAT_RANGE, lon_range=LON_RANGE,
                    speed_range=SPEED_RANGE, convert_time: bool = True) -> DataFrame:
     """Keep well-formed pings and normalise them.
@@ -64,15 +77,8 @@ def validate_pings(df: DataFrame, lat_range=LAT_RANGE, lon_range=LON_RANGE,
     milliseconds become a ``TIMESTAMP``.
     """
     require_columns(df, ["deviceId", "gpsTime", "latitude", "longitude", "deviceSpeed"], "pings")
-    cond = (
-        F.col("deviceId").isNotNull()
-        & F.col("gpsTime").between(MIN_EPOCH_MS, MAX_EPOCH_MS)
-        & F.col("latitude").between(*lat_range)
-        & F.col("longitude").between(*lon_range)
-        & F.col("deviceSpeed").between(*speed_range)
-    )
     out = (
-        df.where(cond)
+        df.where(valid_ping(lat_range, lon_range, speed_range))
         .withColumn("latitude", round_half_even("latitude", 6))
         .withColumn("longitude", round_half_even("longitude", 6))
     )

@@ -27,7 +27,8 @@ from fleetspark.operators.util import broadcast_if_small
 
 
 def jump_filter_audit(raw: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0,
-                      vehicle_class: int | None = clean.HEAVY_TRUCK_CLASS) -> DataFrame:
+                      vehicle_class: int | None = clean.HEAVY_TRUCK_CLASS,
+                      cutoffs: DataFrame | None = None) -> DataFrame:
     """Per device: ``pings_in`` raw rows, ``invalid`` rows failing the field and
     range checks, ``valid`` rows, ``after_gap`` valid rows at or after the
     first gap longer than ``max_gap_s`` (the filter never keeps those),
@@ -35,28 +36,34 @@ def jump_filter_audit(raw: DataFrame, max_distance_m: float = 10_000.0, max_gap_
     the filter keeps and ``kept_class`` of those in the kept vehicle class.
 
     ``pings_in = invalid + after_gap + jumps + kept`` for every device.
+
+    ``cutoffs`` is ``clean.track_cutoffs`` of the valid pings; pass a written
+    copy so the aggregation runs once.  The pings are read twice: once for
+    the counts of every row, once through the jump filter.
     """
     valid = clean.validate_pings(raw, convert_time=False)
-    cutoffs = clean.track_cutoffs(valid, max_gap_s)
-    # The cutoff table has one row per device with a long gap; broadcast only
-    # when its row count is checked small, else the planner shuffles it.
-    marked = valid.join(broadcast_if_small(cutoffs), "deviceId", "left")
-    after = F.col("track_cutoff").isNotNull() & (F.col("gpsTime") >= F.col("track_cutoff"))
+    if cutoffs is None:
+        cutoffs = clean.track_cutoffs(valid, max_gap_s)
+    # One row per device with a long gap: broadcast only when its row count
+    # is checked small, else the planner shuffles it.
+    marked = raw.join(broadcast_if_small(cutoffs), "deviceId", "left")
+    ok = clean.valid_ping()
+    after = ok & F.coalesce(F.col("gpsTime") >= F.col("track_cutoff"), F.lit(False))
     kept = clean.remove_jumps(valid, max_distance_m, max_gap_s, cutoffs=cutoffs)
     in_class = F.lit(True) if vehicle_class is None or "vehicleClass" not in raw.columns \
         else F.coalesce(F.col("vehicleClass") == vehicle_class, F.lit(False))
     tagged = (
-        raw.select("deviceId", F.lit(0).alias("_k"), F.lit(False).alias("_f"))
-        .unionByName(marked.select("deviceId", F.lit(1).alias("_k"), after.alias("_f")))
-        .unionByName(kept.select("deviceId", F.lit(2).alias("_k"), in_class.alias("_f")))
+        marked.select("deviceId", F.lit(False).alias("_kept"), ok.alias("_a"), after.alias("_b"))
+        .unionByName(kept.select("deviceId", F.lit(True).alias("_kept"), F.lit(True).alias("_a"),
+                                 in_class.alias("_b")))
     )
-    k, f = F.col("_k"), F.col("_f")
+    k, a, b = F.col("_kept"), F.col("_a"), F.col("_b")
     per = tagged.groupBy("deviceId").agg(
-        F.count_if(k == 0).alias("pings_in"),
-        F.count_if(k == 1).alias("valid"),
-        F.count_if((k == 1) & f).alias("after_gap"),
-        F.count_if(k == 2).alias("kept"),
-        F.count_if((k == 2) & f).alias("kept_class"),
+        F.count_if(~k).alias("pings_in"),
+        F.count_if(~k & a).alias("valid"),
+        F.count_if(~k & b).alias("after_gap"),
+        F.count_if(k).alias("kept"),
+        F.count_if(k & b).alias("kept_class"),
     )
     return per.select(
         "deviceId", "pings_in", (F.col("pings_in") - F.col("valid")).alias("invalid"), "valid", "after_gap",

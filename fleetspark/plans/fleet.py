@@ -302,7 +302,9 @@ def jump_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     a track-ending gap or as jumps, and how many it keeps."""
     from fleetspark.operators import summaries
 
-    return summaries.jump_filter_audit(read_table(spark, tables_dir, "pings"))
+    ws = Workspace(spark, tables_dir)
+    raw = read_table(spark, tables_dir, "pings")
+    return summaries.jump_filter_audit(raw, cutoffs=_track_cutoffs(ws, raw))
 
 
 def device_day_summary(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:

@@ -9,9 +9,12 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetspark.functions.geo import geodesic_scalar, haversine_scalar
 from fleetspark.operators import summaries
+from fleetspark.plans import fleet
+from fleetspark.sources.tables import read_table
 
 T0 = 1_741_000_000_000  # epoch ms of the first made-up ping
 UTC = dt.timezone.utc
@@ -160,3 +163,17 @@ def test_target_dwell_report_matches_all_pairs(spark, segment_rows):
            for r in summaries.target_dwell_report(df, targets, radius, segment_rows=segment_rows).collect()}
     assert got == _brute_sites(rows, sites, radius)
     assert got[3] == (0, 0, 0, 0.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_summaries_add_up_to_the_stage_tables(spark, data_root, folder):
+    tables_dir = str(data_root / folder)
+    audit = fleet.jump_filter_audit(spark, tables_dir).agg(F.sum("pings_in"), F.sum("kept_class")).first()
+    assert audit[0] == read_table(spark, tables_dir, "pings").count()
+    assert audit[1] == fleet.clean_tracks(spark, tables_dir).count()
+    states = fleet.label_states(spark, tables_dir, fresh=False)
+    days = fleet.device_day_summary(spark, tables_dir).agg(F.sum("pings")).first()[0] or 0
+    assert days == states.where(F.col("gpsTime").isNotNull()).count()
+    sites = fleet.target_dwell_report(spark, tables_dir)
+    assert sites.count() == read_table(spark, tables_dir, "targets").count()
+    assert sites.where(F.col("pings") < F.col("stopped_pings")).count() == 0
