@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.bands import minutes_label, stay_color
 from fleetspark.functions.geo import in_box
 from fleetspark.functions.temporal import hour_of, parse_wall_clock, seconds_between
+from fleetspark.operators.quantiles import exact_quantiles
 from fleetspark.operators.runs import (
     SEGMENT_ROWS,
     lag_along_track,
@@ -211,10 +212,23 @@ def filter_domains(df: DataFrame) -> DataFrame:
 
 
 def spatial_centre(df: DataFrame) -> DataFrame:
-    """Exact median and mean of latitude and longitude."""
-    return df.agg(
-        F.median("latitude").alias("median_lat"), F.median("longitude").alias("median_lon"),
-        F.avg("latitude").alias("mean_lat"), F.avg("longitude").alias("mean_lon"))
+    """Exact median and mean of latitude and longitude, in one row.
+
+    Both coordinates are stacked under an axis key, so one ``exact_quantiles``
+    pass and one aggregate give both medians and both means."""
+    axes = df.select(F.explode(F.array(
+        F.struct(F.lit("lat").alias("axis"), F.col("latitude").cast("double").alias("x")),
+        F.struct(F.lit("lon").alias("axis"), F.col("longitude").cast("double").alias("x")))).alias("_a")
+    ).select("_a.*")
+    med = exact_quantiles(axes, "x", {"median": 0.5}, ["axis"]).select(
+        "axis", F.col("median").alias("_m"), F.lit(None).cast("double").alias("_x"))
+    both = med.unionByName(axes.select("axis", F.lit(None).cast("double").alias("_m"), F.col("x").alias("_x")))
+    a = F.col("axis")
+    return both.agg(
+        F.max(F.when(a == "lat", F.col("_m"))).alias("median_lat"),
+        F.max(F.when(a == "lon", F.col("_m"))).alias("median_lon"),
+        F.avg(F.when(a == "lat", F.col("_x"))).alias("mean_lat"),
+        F.avg(F.when(a == "lon", F.col("_x"))).alias("mean_lon"))
 
 
 def track_polylines(df: DataFrame, max_vehicles: int = 300, label_chars: int = 8) -> DataFrame:

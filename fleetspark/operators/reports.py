@@ -16,6 +16,7 @@ from fleetspark.functions.geo import in_box
 from fleetspark.functions.temporal import (
     clock_seconds, date_of, day_of_week, day_type, hour_of, in_daily_window, seconds_of_day, time_period,
 )
+from fleetspark.operators.quantiles import exact_quantiles
 from fleetspark.operators.runs import SEGMENT_ROWS, lag_along_track, segment_tracks
 
 # Description of each vehicle class code.
@@ -51,15 +52,30 @@ def state_speed_stats(df: DataFrame, state_col: str = "state", speed_col: str =
 
 def state_duration_stats(df: DataFrame, state_col: str = "state", duration_col: str = "duration_secs") -> DataFrame:
     """Per state over pings with a duration: a long run counts once per ping.
-    The exact median keeps one count per distinct duration value."""
+    The exact median comes from ``exact_quantiles``."""
     d = F.col(duration_col)
-    agg = df.where(d.isNotNull()).groupBy(state_col).agg(
+    rows = df.where(d.isNotNull())
+    agg = rows.groupBy(state_col).agg(
         round_half_even(F.avg(d)).alias("avg_duration_sec"),
-        round_half_even(F.median(d)).alias("median_duration_sec"),
         round_half_even(F.stddev_samp(d)).alias("std_duration_sec"),
         F.count(F.lit(1)).alias("segment_count"),
     )
-    return agg.withColumn("avg_duration_hours", round_half_even(F.col("avg_duration_sec") / 3600))
+    med = _by_key(agg, exact_quantiles(rows, duration_col, {"_median": 0.5}, [state_col]), [state_col])
+    return med.select(
+        state_col, "avg_duration_sec", round_half_even(F.col("_median")).alias("median_duration_sec"),
+        "std_duration_sec", "segment_count",
+        round_half_even(F.col("avg_duration_sec") / 3600).alias("avg_duration_hours"))
+
+
+def _by_key(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of two per-key aggregates on keys that may be null."""
+    r = right.drop("n").select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                               *[c for c in right.columns if c not in keys and c != "n"])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
 def value_counts(df: DataFrame, *cols: str) -> DataFrame:
@@ -94,13 +110,15 @@ def hourly_substates(df: DataFrame, n: int = 5, zone: str = "UTC") -> DataFrame:
 def episode_duration_stats(episodes: DataFrame, duration_col: str = "duration_secs",
                            min_duration_sec: float = 5.0) -> DataFrame:
     d = F.col(duration_col)
-    stats = episodes.where(d >= min_duration_sec).groupBy("substate").agg(
+    rows = episodes.where(d >= min_duration_sec)
+    stats = rows.groupBy("substate").agg(
         F.avg(d).alias("mean"),
-        F.median(d).alias("median"),
         F.stddev_samp(d).alias("std"),
         F.count(F.lit(1)).alias("count"),
         F.sum(d).alias("total"),
     )
+    med = exact_quantiles(rows, duration_col, {"median": 0.5}, ["substate"])
+    stats = _by_key(stats, med, ["substate"]).select("substate", "mean", "median", "std", "count", "total")
     return stats.orderBy(F.col("count").desc(), F.col("substate").asc())
 
 

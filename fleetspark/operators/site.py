@@ -25,6 +25,7 @@ from fleetspark.functions.geo import geodesic_m, in_box
 from fleetspark.functions.temporal import date_of, day_of_week, day_type, hour_of, seconds_between
 from fleetspark.operators.dbscan import dbscan_labels
 from fleetspark.operators.layers import parse_site_pings
+from fleetspark.operators.quantiles import exact_quantiles
 from fleetspark.operators.runs import SEGMENT_ROWS, lag_along_track, segment_tracks
 
 # Small site box that defines a visit and keeps a dwell.
@@ -175,11 +176,8 @@ def crossing_box_stats(crossings: DataFrame) -> DataFrame:
     broadcast back onto the crossings for the whisker pass."""
     d = F.col("duration_seconds")
     parts = _crossing_parts(crossings).select("hour", "type", "duration_seconds")
-    q = parts.groupBy("hour", "type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(d, [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select("hour", "type", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = exact_quantiles(parts, "duration_seconds", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["hour", "type"])
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     j = parts.join(F.broadcast(q), ["hour", "type"])

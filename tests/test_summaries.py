@@ -1,4 +1,5 @@
-"""Device, day and site summaries against plain-Python loops.
+"""Device, day and site summaries against plain-Python loops, and exact
+quantiles against Spark's own percentile.
 
 All pings, sites and device ids below are made up for the tests.
 """
@@ -177,3 +178,26 @@ def test_summaries_add_up_to_the_stage_tables(spark, data_root, folder):
     sites = fleet.target_dwell_report(spark, tables_dir)
     assert sites.count() == read_table(spark, tables_dir, "targets").count()
     assert sites.where(F.col("pings") < F.col("stopped_pings")).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_exact_quantiles_equal_spark_percentile(spark, parts):
+    from fleetspark.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(parts)
+    rows = [(rnd.choice(["a", "b", "c"]), rnd.choice([None, float(rnd.randint(0, 30)), rnd.uniform(-5, 5)]))
+            for _ in range(400)]
+    rows += [("solo", 2.5), ("pair", 1.0), ("pair", 4.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75, "top": 1.0, "bottom": 0.0}
+    got = {r.k: tuple(r)[1:] for r in exact_quantiles(df, "x", probs, ["k"], num_partitions=parts).collect()}
+    want = {r.k: (r.n, *r.q) for r in df.where(F.col("x").isNotNull()).groupBy("k").agg(
+        F.count("x").alias("n"), F.percentile("x", list(probs.values())).alias("q")).collect()}
+    assert got.keys() == want.keys()
+    for k in got:
+        assert got[k][0] == want[k][0]
+        assert got[k][1:] == pytest.approx(want[k][1:], rel=1e-12, abs=1e-12), k
+    whole = exact_quantiles(df, "x", {"median": 0.5}, num_partitions=parts).first()
+    assert whole.median == pytest.approx(df.agg(F.median("x")).first()[0], rel=1e-12)
+    empty = exact_quantiles(df.where(F.lit(False)), "x", {"median": 0.5}).collect()
+    assert [tuple(r) for r in empty] == [(0, None)]
