@@ -7,6 +7,7 @@ filters into the file scan.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import re
 
@@ -32,19 +33,64 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_pings_csv(spark: SparkSession, paths, schema: T.StructType = S.PINGS) -> DataFrame:
-    """Read ping CSV files with a header and a declared schema.
+def _first_line(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def _csv_files(spark: SparkSession, paths, glob: str | None = None) -> list[str]:
+    reader = spark.read
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return sorted(reader.text(paths).inputFiles())
 
-    Columns bind by header name, not position, so files whose columns come in
-    another order still load correctly; ``N/A`` stays text.
+
+def read_csv_by_header(spark: SparkSession, files: list[str], schema: T.StructType,
+                       file_name_col: str | None = None) -> DataFrame:
+    """Read CSV files with a header, binding columns by header name.
+
+    A CSV scan applies one column order to every file, so files are grouped
+    by their header line (read once per file, like a listing) and each group
+    is scanned with the declared types in its own order.  Declared columns a
+    group lacks become null, extra columns are dropped, and the groups are
+    combined with ``unionByName``.  ``N/A`` stays text.  With
+    ``file_name_col`` each row also carries the name of its file.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
+    declared = {f.name: f for f in schema.fields}
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path in files:
+        header = tuple(c.strip() for c in next(csv.reader([_first_line(spark, path)]), []))
+        groups.setdefault(header, []).append(path)
+    parts = []
+    for header, paths in sorted(groups.items()):
+        if not header:
+            continue
+        own = T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header])
+        df = spark.read.schema(own).option("header", True).option("mode", "PERMISSIVE").csv(paths)
+        cols = [F.col(f"`{f.name}`") if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in schema.fields]
+        if file_name_col:
+            cols.append(F.col("_metadata.file_name").alias(file_name_col))
+        parts.append(df.select(*cols))
+    if not parts:
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(file_name_col, F.lit(None).cast("string")) if file_name_col else empty
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def read_pings_csv(spark: SparkSession, paths, schema: T.StructType = S.PINGS) -> DataFrame:
+    """Read ping CSV files (a file, folder or list) with the declared schema,
+    binding columns by header name (see ``read_csv_by_header``)."""
+    return read_csv_by_header(spark, _csv_files(spark, paths), schema)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -82,29 +128,20 @@ def select_days(pings: DataFrame, first_day=None, last_day=None, source_col: str
 def read_daily_csv_dir(spark: SparkSession, directory: str, first_day=None, last_day=None) -> DataFrame:
     """Read the daily ping CSV files of a folder for a day range (UNION ALL).
 
-    The file name is compared through the scan's ``_metadata`` column, so files
-    outside the range are pruned before they are opened.  ``data_source`` is
-    filled from the file name when the files do not carry it.
+    Files are chosen by name (``gps_YYYYMMDD.csv``) before any is opened;
+    columns bind by header name.  ``data_source`` is filled from the file
+    name when the files do not carry it.
     """
     first_day, last_day = _as_date(first_day), _as_date(last_day)
-    df = (
-        spark.read.schema(S.PINGS)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("pathGlobFilter", "gps_*.csv")
-        .csv(directory)
-        .withColumn("_file", F.col("_metadata.file_name"))
-    )
-    cond = F.col("_file").rlike(DAILY_FILE_PATTERN)
-    if first_day is not None:
-        cond = cond & (F.col("_file") >= F.lit(daily_file_name(first_day)))
-    if last_day is not None:
-        cond = cond & (F.col("_file") <= F.lit(daily_file_name(last_day)))
-    return (
-        df.where(cond)
-        .withColumn("data_source", F.coalesce(F.col("data_source"), F.col("_file")))
-        .drop("_file")
-    )
+    lo = daily_file_name(first_day) if first_day else None
+    hi = daily_file_name(last_day) if last_day else None
+    files = []
+    for path in _csv_files(spark, directory, "gps_*.csv"):
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        if re.match(DAILY_FILE_PATTERN, name) and (lo is None or name >= lo) and (hi is None or name <= hi):
+            files.append(path)
+    df = read_csv_by_header(spark, files, S.PINGS, file_name_col="_file")
+    return df.withColumn("data_source", F.coalesce(F.col("data_source"), F.col("_file"))).drop("_file")
 
 
 def load_places(spark: SparkSession, tables_dir: str):
