@@ -12,9 +12,6 @@ import pytest
 
 from fleetspark.plans import fleet
 
-ORDER = ["deviceId", "gpsTime", "latitude", "longitude", "deviceSpeed"]
-
-
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables(request, spark, data_root):
     tables_dir = str(data_root / request.param)
@@ -140,3 +137,71 @@ def test_episode_filter_audit(spark, tables):
     assert r["removed_pct"] == pytest.approx(100.0 * (len(starts) - len(kept)) / len(starts) if len(starts) else 0.0)
     assert r["min_before"] == pytest.approx(d.min()) and r["max_before"] == pytest.approx(d.max())
     assert r["min_after"] == pytest.approx(kept.min()) and r["max_after"] == pytest.approx(kept.max())
+
+
+def _half_even(x):
+    return np.rint(x * 100) / 100
+
+
+def test_state_duration_stats(spark, tables):
+    tables_dir, subs = tables
+    got = _rows(fleet.state_duration_stats(spark, tables_dir), ["state"])
+    timed = subs[subs["duration_secs"].notna()]
+    assert len(got) == timed["state"].nunique()
+    for state, g in timed.groupby("state"):
+        r, d = got[(state,)], g["duration_secs"]
+        assert r["segment_count"] == len(g)
+        assert r["avg_duration_sec"] == pytest.approx(_half_even(d.mean()))
+        assert r["median_duration_sec"] == pytest.approx(_half_even(d.median()))
+        assert r["avg_duration_hours"] == pytest.approx(_half_even(_half_even(d.mean()) / 3600))
+        if len(d) > 1:
+            assert r["std_duration_sec"] == pytest.approx(_half_even(d.std(ddof=1)))
+
+
+def test_episode_duration_stats_and_top_substates(spark, tables):
+    tables_dir, subs = tables
+    s = _track_sorted(subs)
+    prev = s.groupby("deviceId")["substate"].shift(1)
+    first = s["deviceId"].ne(s["deviceId"].shift(1))
+    starts = s[first | (s["substate"].fillna("\0") != prev.fillna("\0"))]
+    kept = starts[starts["duration_secs"] >= 5]
+    got = [r.asDict() for r in fleet.episode_duration_stats(spark, tables_dir).collect()]
+    want = kept.groupby("substate")["duration_secs"].agg(["mean", "median", "count", "sum"])
+    want = want.reset_index().sort_values(["count", "substate"], ascending=[False, True], kind="mergesort")
+    assert [(r["substate"], r["count"]) for r in got] == list(zip(want["substate"], want["count"]))
+    for r, (_, w) in zip(got, want.iterrows()):
+        assert (r["mean"], r["median"], r["total"]) == pytest.approx((w["mean"], w["median"], w["sum"]))
+    top = [(r["rank"], r["substate"], r["count"]) for r in fleet.top_substates(spark, tables_dir).orderBy("rank").collect()]
+    names = _top(subs, 5)
+    assert top == [(i + 1, n, int((subs["substate"] == n).sum())) for i, n in enumerate(names)]
+
+
+def test_track_polylines(spark, tables):
+    tables_dir, _ = tables
+    pre = fleet.preprocess_fleet(spark, tables_dir, fresh=False).toPandas()
+    ids = sorted(pre["deviceId"].unique(), key=lambda v: v.encode())[:300]
+    got = {r["deviceId"]: r for r in (x.asDict(recursive=True) for x in fleet.track_polylines(spark, tables_dir).collect())}
+    want = {}
+    for dev in ids:
+        g = _track_sorted(pre[pre["deviceId"] == dev])
+        if len(g) > 1:
+            want[dev] = [{"latitude": a, "longitude": b} for a, b in zip(g["latitude"], g["longitude"])]
+    assert set(got) == set(want)
+    for dev, r in got.items():
+        assert r["label"] == dev[:8] and r["points"] == want[dev]
+
+
+def test_direction_by_hour_and_peak_hours(spark, tables):
+    tables_dir, _ = tables
+    dirs = fleet.attach_direction(spark, tables_dir, fresh=False).toPandas()
+    dirs = dirs[dirs["Direction"].notna()]
+    hours = pd.to_datetime(dirs["gpsTime"]).dt.hour
+    counts = dirs.groupby([hours, dirs["Direction"]]).size().to_dict()
+    grid = {(h, d): counts.get((h, d), 0) for h in hours.unique() for d in dirs["Direction"].unique()}
+    got = {(r["hour"], r["Direction"]): r["ping_count"] for r in
+           (x.asDict() for x in fleet.direction_by_hour(spark, tables_dir).collect())}
+    assert got == grid
+    peaks = {r["Direction"]: (r["hour"], r["ping_count"]) for r in fleet.peak_hours(spark, tables_dir).collect()}
+    for d in dirs["Direction"].unique():
+        best = max(grid[(h, d)] for h in hours.unique())
+        assert peaks[d] == (min(h for h in hours.unique() if grid[(h, d)] == best), best)
