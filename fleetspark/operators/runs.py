@@ -64,6 +64,11 @@ def segment_tracks(df: DataFrame, keys=("deviceId",), time_col: str = "gpsTime",
 
     Row counts per track come from a partial aggregation.  The table of long
     tracks has at most ``rows / max_rows`` entries, so it is broadcast.
+
+    Whether any track is long is checked first (one aggregate over the key
+    and time columns).  When none is, every row is segment 0 and ``_long``
+    is a literal false, so the optimizer removes the stitching tables of the
+    ``*_along_track`` helpers and each of them plans as one plain window.
     """
     keys = list(keys)
     d = df.withColumn("_us", _time_micros(df, time_col))
@@ -72,6 +77,8 @@ def segment_tracks(df: DataFrame, keys=("deviceId",), time_col: str = "gpsTime",
     span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
     width = F.greatest(F.lit(1), F.floor(span * max_rows / F.col("_n"))).cast("long")
     long_tracks = stats.where(F.col("_n") > max_rows).select(*keys, "_lo", width.alias("_width"))
+    if long_tracks.limit(1).count() == 0:
+        return df.withColumn("_seg", F.lit(0).cast("long")).withColumn("_long", F.lit(False))
     seg = F.coalesce(F.floor((F.col("_us") - F.col("_lo")) / F.col("_width")), F.lit(0)).cast("long")
     return (
         d.join(F.broadcast(long_tracks), keys, "left")
