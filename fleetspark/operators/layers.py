@@ -23,6 +23,7 @@ from fleetspark.operators.runs import (
     segment_tracks,
     segment_window,
 )
+from fleetspark.sources.workspace import shared_root
 
 # Dashboard area: latitude 22.50-22.54, longitude 88.29-88.32, inclusive.
 DASHBOARD_BOX = (22.50, 22.54, 88.29, 88.32)
@@ -180,6 +181,7 @@ def sorted_positions(df: DataFrame, order, out: str = "pos", num_partitions: int
     the partitions before its own, from a table with one row per partition.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ids = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)

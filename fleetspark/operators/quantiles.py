@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators.util import broadcast_if_small
+from fleetspark.sources.workspace import shared_root
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], keys=(),
@@ -27,11 +28,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], keys=(),
 
     Keys without a non-null value give no row; without keys an empty input
     gives one row of nulls and ``n`` = 0.  The ranked slices are checkpointed
-    into the session's checkpoint folder so that slice numbers and offsets
-    come from one physical layout.
+    into the session's shared checkpoint folder (see ``shared_root``) so that
+    slice numbers and offsets come from one physical layout.
     """
     keys = list(keys)
     spark = df.sparkSession
+    shared_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
     counts = df.where(v.isNotNull()).groupBy(*keys, v.cast("double").alias("_v")).agg(
