@@ -46,7 +46,8 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     dp = p2 - p1
     dl = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius_m) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    # ``least`` would skip a null ``a``; the clamp must keep null input null.
+    return F.lit(2 * radius_m) * F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a)))
 
 
 def haversine_np(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M):
@@ -128,6 +129,26 @@ def geodesic_m(lat1, lon1, lat2, lon2) -> Column:
     return F.aggregate(steps, init, step, finish)
 
 
+# The sphere and the ellipsoid disagree by well under 1% on distance, so a
+# pair whose haversine distance is more than this share away from a limit is
+# on the same side of the limit for both.
+SPHERE_MARGIN = 0.01
+
+
+def within_geodesic(lat1, lon1, lat2, lon2, limit_m: float) -> Column:
+    """Whether the WGS-84 distance is at most ``limit_m`` (null for null input).
+
+    The haversine distance decides pairs clearly inside or outside the limit;
+    only pairs near it evaluate the iterative geodesic, as ``CASE WHEN``
+    evaluates just the branch it takes."""
+    hav = haversine_m(lat1, lon1, lat2, lon2)
+    return (
+        F.when(hav <= limit_m * (1 - SPHERE_MARGIN), F.lit(True))
+        .when(hav > limit_m * (1 + SPHERE_MARGIN), F.lit(False))
+        .when(hav.isNotNull(), geodesic_m(lat1, lon1, lat2, lon2) <= limit_m)
+    )
+
+
 def geodesic_np(lat1, lon1, lat2, lon2, iterations: int = VINCENTY_ITERATIONS):
     """NumPy version of :func:`geodesic_m`; arguments broadcast like ufuncs."""
     lat1, lon1, lat2, lon2 = (np.asarray(v, dtype=np.float64) for v in (lat1, lon1, lat2, lon2))

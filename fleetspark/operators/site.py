@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.functions.bands import dwell_color, minutes_label
-from fleetspark.functions.geo import geodesic_m, in_box
+from fleetspark.functions.geo import in_box, within_geodesic
 from fleetspark.functions.temporal import date_of, day_of_week, day_type, hour_of, seconds_between
 from fleetspark.operators.dbscan import dbscan_labels
 from fleetspark.operators.layers import parse_site_pings
@@ -48,8 +48,9 @@ def area_visitors(site: DataFrame, box=SITE_BOX) -> DataFrame:
 
 def geofence_zones(df: DataFrame, rect=STUDY_RECT, centre=SITE_CENTRE, radius_m: float = SITE_RADIUS_M) -> DataFrame:
     inside = in_box("latitude", "longitude", *rect)
-    dist = geodesic_m(F.col("latitude"), F.col("longitude"), F.lit(centre[0]), F.lit(centre[1]))
-    near = F.coalesce(dist <= radius_m, F.lit(False))
+    near = F.coalesce(
+        within_geodesic(F.col("latitude"), F.col("longitude"), F.lit(centre[0]), F.lit(centre[1]), radius_m),
+        F.lit(False))
     return df.select(
         *SITE_COLUMNS, inside.alias("inside_area"), near.alias("within_radius"),
         F.when(inside, "in").when(near, "near").otherwise("far").alias("zone"))

@@ -533,3 +533,25 @@ def test_transition_pairs_count_each_ping_after_the_first(spark):
     df = _fleet_tracks(spark)
     total = sum(r["count"] for r in reports.transition_matrix(df, segment_rows=7).collect())
     assert total == df.count() - df.select("deviceId").distinct().count()
+
+
+def test_within_geodesic_agrees_with_the_full_geodesic(spark):
+    from fleetspark.functions.geo import geodesic_m, within_geodesic
+
+    rnd = random.Random(17)
+    centre = (22.54238, 88.304)
+    rows = []
+    for _ in range(400):
+        # Made-up points at 0.5 to 1.5 times the radius, many close to the edge.
+        d = 1600.0 * rnd.choice([rnd.uniform(0.5, 1.5), rnd.uniform(0.995, 1.005)])
+        bearing = rnd.uniform(0, 2 * np.pi)
+        lat = centre[0] + d * np.cos(bearing) / 111_000.0
+        lon = centre[1] + d * np.sin(bearing) / (111_000.0 * np.cos(np.radians(centre[0])))
+        rows.append((float(lat), float(lon)))
+    rows.append((None, 88.3))
+    df = spark.createDataFrame(rows, "lat double, lon double")
+    c = (F.lit(centre[0]), F.lit(centre[1]))
+    got = df.select(within_geodesic("lat", "lon", *c, 1600.0).alias("fast"),
+                    (geodesic_m("lat", "lon", *c) <= 1600.0).alias("full")).collect()
+    assert all(r.fast == r.full for r in got)
+    assert sum(1 for r in got if r.fast) > 50 and sum(1 for r in got if r.fast is False) > 50
