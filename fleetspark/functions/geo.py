@@ -129,6 +129,64 @@ def geodesic_m(lat1, lon1, lat2, lon2) -> Column:
     return F.aggregate(steps, init, step, finish)
 
 
+# Iterations of the row-wise geodesic: five agree with twelve to within
+# 2e-15 relative for any pair of points in the service area, and more push
+# the generated code past the size the JVM compiles well.
+ROW_ITERATIONS = 5
+
+
+def with_geodesic(df, lat1, lon1, lat2, lon2, out: str, iterations: int = ROW_ITERATIONS):
+    """Add ``out``: the WGS-84 distance in metres (Vincenty inverse, the same
+    computation as ``geodesic_m``), for per-row use over large tables.
+
+    Each iteration is one projection of plain arithmetic, so the whole
+    computation is generated code; ``geodesic_m`` packs the iteration into a
+    higher-order ``aggregate``, which Spark interprets row by row and which
+    about twenty times slower.  The optimizer keeps the projections apart
+    because each intermediate column is used more than once.  Null input
+    gives null; coincident points give 0.
+    """
+    p = "_vg_"
+    u1, u2 = _reduced_lat(_col(lat1)), _reduced_lat(_col(lat2))
+    d = df.select("*", F.sin(u1).alias(p + "su1"), F.cos(u1).alias(p + "cu1"),
+                  F.sin(u2).alias(p + "su2"), F.cos(u2).alias(p + "cu2"),
+                  F.radians(_col(lon2) - _col(lon1)).alias(p + "L"))
+    d = d.withColumn(p + "lam", F.col(p + "L"))
+    su1, cu1, su2, cu2, big_l = (F.col(p + c) for c in ("su1", "cu1", "su2", "cu2", "L"))
+    zero, f = F.lit(0.0), F.lit(WGS84_F)
+    ss, cs, sg, sa, c2a, c2m = (F.col(p + c) for c in ("ss", "cs", "sg", "sa", "c2a", "c2m"))
+
+    def terms(frame):
+        lam = F.col(p + "lam")
+        sin_lam, cos_lam = F.sin(lam), F.cos(lam)
+        frame = frame.withColumns({
+            p + "sinl": sin_lam,
+            p + "ss": F.sqrt(F.pow(cu2 * sin_lam, 2) + F.pow(cu1 * su2 - su1 * cu2 * cos_lam, 2)),
+            p + "cs": su1 * su2 + cu1 * cu2 * cos_lam,
+        })
+        frame = frame.withColumns({
+            p + "sg": F.atan2(ss, cs),
+            p + "sa": F.coalesce(F.try_divide(cu1 * cu2 * F.col(p + "sinl"), ss), zero),
+        })
+        frame = frame.withColumn(p + "c2a", F.lit(1.0) - sa * sa)
+        return frame.withColumn(p + "c2m", F.coalesce(cs - F.try_divide(2 * su1 * su2, c2a), zero))
+
+    for _ in range(iterations):
+        d = terms(d)
+        c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+        d = d.withColumn(p + "lam", big_l + (1 - c) * f * sa * (
+            sg + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m))))
+    d = terms(d)
+    u_sq = c2a * F.lit((WGS84_A**2 - WGS84_B**2) / WGS84_B**2)
+    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    d = d.withColumns({p + "A": big_a, p + "B": big_b})
+    a_, b_ = F.col(p + "A"), F.col(p + "B")
+    d_sigma = b_ * ss * (c2m + b_ / 4 * (cs * (-1 + 2 * c2m * c2m) - b_ / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
+    dist = F.when(ss == 0, zero).otherwise(F.lit(WGS84_B) * a_ * (sg - d_sigma))
+    return d.withColumn(out, dist).drop(*[c for c in d.columns if c.startswith(p)])
+
+
 # The sphere and the ellipsoid disagree by well under 1% on distance, so a
 # pair whose haversine distance is more than this share away from a limit is
 # on the same side of the limit for both.

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.geo import geodesic_m
+from fleetspark.functions.geo import with_geodesic
 from fleetspark.functions.temporal import date_of, seconds_between
 from fleetspark.operators import clean
 from fleetspark.operators.places import places_within
@@ -84,8 +84,9 @@ def device_day_summary(states: DataFrame, zone: str = "UTC", segment_rows: int =
         .where(F.col("gpsTime").isNotNull()).withColumn("date", date_of("gpsTime", zone))
     seg = segment_tracks(d, keys=keys, max_rows=segment_rows)
     legs = lag_along_track(seg, ["gpsTime", "latitude", "longitude", "state"], keys=keys)
+    legs = with_geodesic(legs, "prev_latitude", "prev_longitude", "latitude", "longitude", "_leg_m")
     leg_s = seconds_between("prev_gpsTime", "gpsTime")
-    leg_m = geodesic_m("prev_latitude", "prev_longitude", "latitude", "longitude")
+    leg_m = F.col("_leg_m")
     prev_state = F.col("prev_state")
 
     def in_state(name):

@@ -555,3 +555,23 @@ def test_within_geodesic_agrees_with_the_full_geodesic(spark):
                     (geodesic_m("lat", "lon", *c) <= 1600.0).alias("full")).collect()
     assert all(r.fast == r.full for r in got)
     assert sum(1 for r in got if r.fast) > 50 and sum(1 for r in got if r.fast is False) > 50
+
+
+def test_row_wise_geodesic_equals_the_expression(spark):
+    from fleetspark.functions.geo import geodesic_m, with_geodesic
+
+    rnd = random.Random(23)
+    # Made-up pairs across the service area, plus coincident and null points.
+    rows = [(rnd.uniform(6, 37.5), rnd.uniform(68, 97.5), rnd.uniform(6, 37.5), rnd.uniform(68, 97.5))
+            for _ in range(300)]
+    rows += [(22.5, 88.3, 22.5, 88.3), (None, 88.3, 22.5, 88.3)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    out = with_geodesic(df.withColumn("expr", geodesic_m("a", "b", "c", "d")), "a", "b", "c", "d", "rows")
+    got = out.collect()
+    assert out.columns == ["a", "b", "c", "d", "expr", "rows"]
+    for r in got:
+        if r.expr is None:
+            assert r.rows is None
+        else:
+            assert r.rows == pytest.approx(r.expr, rel=1e-13, abs=1e-9)
+            assert r.rows == pytest.approx(geodesic_scalar(r.a, r.b, r.c, r.d), rel=1e-9, abs=1e-6)
