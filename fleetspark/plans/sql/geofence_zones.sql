@@ -8,7 +8,7 @@ WITH v AS (
 valid AS (SELECT * FROM v WHERE gpsTime IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
 vis AS (SELECT deviceId, gpsTime, latitude, longitude, deviceSpeed FROM valid
         WHERE deviceId IN (SELECT deviceId FROM valid WHERE latitude BETWEEN 22.534 AND 22.546 AND longitude BETWEEN 88.294 AND 88.308)),
-g0 AS (SELECT *, sin(u1) AS su1, cos(u1) AS cu1, sin(u2) AS su2, cos(u2) AS cu2, big_l, big_l AS lam
+g0 AS (SELECT *, sin(u1) AS su1, cos(u1) AS cu1, sin(u2) AS su2, cos(u2) AS cu2, big_l AS lam
        FROM (SELECT *, atan((1 - (1.0 / 298.257223563)) * tan(radians(latitude))) AS u1, atan((1 - (1.0 / 298.257223563)) * tan(radians(22.54238))) AS u2,
                     radians(88.304 - longitude) AS big_l FROM vis)),
 s0a AS (SELECT *, sqrt(pow(cu2 * sin(lam), 2) + pow(cu1 * su2 - su1 * cu2 * cos(lam), 2)) AS ss,
