@@ -9,69 +9,46 @@ has a core point within ``eps``; everything else is noise (-1).  Merging
 repeated positions into weights gives the same labels as running on every
 ping, with far fewer points.
 
-Neighbours are found through a grid of ``eps``-sized cells, so only points in
-adjacent cells are compared.
+Neighbours are found through a grid of cells of side ``eps / sqrt(2)``, so
+only points in nearby cells are compared, and never the pairs inside a dense
+cell.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 _MAX_BLOCK = 4_000_000
 
 
-def _neighbour_pairs(x: np.ndarray, y: np.ndarray, eps: float):
-    """All ordered pairs (i, j), i != j, with Euclidean distance <= eps."""
-    cx = np.floor(x / eps).astype(np.int64)
-    cy = np.floor(y / eps).astype(np.int64)
-    cells: dict[tuple[int, int], np.ndarray] = {}
-    order = np.lexsort((cy, cx))
+def _cells(x: np.ndarray, y: np.ndarray, side: float) -> dict[tuple[int, int], np.ndarray]:
+    """Point indices (ascending) of each grid cell of the given side."""
+    cx = np.floor(x / side).astype(np.int64)
+    cy = np.floor(y / side).astype(np.int64)
+    order = np.lexsort((np.arange(len(x)), cy, cx))
     keys = np.stack([cx[order], cy[order]], axis=1)
-    if len(order):
-        change = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
-        for part in np.split(order, change):
-            cells[(int(cx[part[0]]), int(cy[part[0]]))] = part
-    src, dst = [], []
-    for (a, b), members in cells.items():
-        for da in (-1, 0, 1):
-            for db in (-1, 0, 1):
-                other = cells.get((a + da, b + db))
-                if other is None:
-                    continue
-                step = max(1, _MAX_BLOCK // max(len(other), 1))
-                for s in range(0, len(members), step):
-                    m = members[s:s + step]
-                    d = np.hypot(x[m][:, None] - x[other][None, :], y[m][:, None] - y[other][None, :])
-                    i, j = np.nonzero(d <= eps)
-                    keep = m[i] != other[j]
-                    src.append(m[i][keep])
-                    dst.append(other[j][keep])
-    if not src:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(src), np.concatenate(dst)
-
-
-def _components(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """Smallest member index of each point's component (min-label hooking)."""
-    parent = np.arange(n)
-    if len(src) == 0:
-        return parent
-    while True:
-        ps, pd_ = parent[src], parent[dst]
-        low = np.minimum(ps, pd_)
-        np.minimum.at(parent, ps, low)
-        np.minimum.at(parent, pd_, low)
-        while True:
-            nxt = parent[parent]
-            if np.array_equal(nxt, parent):
-                break
-            parent = nxt
-        if np.array_equal(parent[src], parent[dst]):
-            return parent
+    change = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
+    return {(int(cx[part[0]]), int(cy[part[0]])): part for part in np.split(order, change)}
+
+
+# Offsets of the cells that can hold a point within eps of a point in the
+# centre cell, for cells of side eps / sqrt(2).
+_STENCIL = [(a, b) for a in range(-2, 3) for b in range(-2, 3)]
 
 
 def dbscan_labels(x, y, weight, eps: float, min_samples: int) -> np.ndarray:
-    """Cluster label per point (``-1`` for noise); points in first-seen order."""
+    """Cluster label per point (``-1`` for noise); points in first-seen order.
+
+    Cells have side ``eps / sqrt(2)``, so any two points of one cell are
+    within ``eps``: every point of a cell holding ``min_samples`` weight is
+    core without comparing pairs, and the core points of a cell belong to one
+    cluster.  Pairs are compared only to count the neighbours of points in
+    lighter cells, to join the clusters of nearby cells (stopping at the
+    first pair within ``eps``) and to place border points, so a dense spot
+    costs time linear in its points.
+    """
     x = np.asarray(x, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
     w = np.asarray(weight, dtype=np.int64)
@@ -79,22 +56,78 @@ def dbscan_labels(x, y, weight, eps: float, min_samples: int) -> np.ndarray:
     labels = np.full(n, -1, dtype=np.int64)
     if n == 0:
         return labels
-    src, dst = _neighbour_pairs(x, y, eps)
-    count = w.copy()
-    np.add.at(count, src, w[dst])
-    core = count >= min_samples
+    # Slightly under eps / sqrt(2), so rounding cannot put two points of one
+    # cell further apart than eps.
+    cells = _cells(x, y, eps / math.sqrt(2) * (1 - 1e-9))
+
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.hypot(x[a][:, None] - x[b][None, :], y[a][:, None] - y[b][None, :]) <= eps
+
+    def blocks(a: np.ndarray, b: np.ndarray):
+        step = max(1, _MAX_BLOCK // max(len(b), 1))
+        for s in range(0, len(a), step):
+            yield a[s:s + step]
+
+    def around(cell, table):
+        for da, db in _STENCIL:
+            other = table.get((cell[0] + da, cell[1] + db))
+            if other is not None and len(other):
+                yield other
+
+    core = np.zeros(n, dtype=bool)
+    for cell, members in cells.items():
+        if w[members].sum() >= min_samples:
+            core[members] = True
+            continue
+        count = np.zeros(len(members), dtype=np.int64)
+        for other in around(cell, cells):
+            for part in blocks(other, members):
+                count += (near(members, part) * w[part][None, :]).sum(axis=1)
+        core[members] = count >= min_samples
     if not core.any():
         return labels
-    both = core[src] & core[dst]
-    root = _components(n, src[both], dst[both])
-    core_roots = np.unique(root[core])
-    number = np.full(n, -1, dtype=np.int64)
-    number[core_roots] = np.arange(len(core_roots))
-    labels[core] = number[root[core]]
-    border = ~core[src] & core[dst]
-    if border.any():
-        best = np.full(n, np.iinfo(np.int64).max, dtype=np.int64)
-        np.minimum.at(best, src[border], labels[dst[border]])
-        hit = (~core) & (best != np.iinfo(np.int64).max)
-        labels[hit] = best[hit]
+
+    core_cells = {c: m[core[m]] for c, m in cells.items() if core[m].any()}
+    ids = {c: i for i, c in enumerate(core_cells)}
+    parent = list(range(len(ids)))
+
+    def find(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for cell, a in core_cells.items():
+        for da, db in _STENCIL:
+            if (da, db) <= (0, 0):
+                continue
+            other = (cell[0] + da, cell[1] + db)
+            b = core_cells.get(other)
+            if b is None:
+                continue
+            ra, rb = find(ids[cell]), find(ids[other])
+            if ra != rb and any(near(part, b).any() for part in blocks(a, b)):
+                parent[max(ra, rb)] = min(ra, rb)
+
+    comp = np.full(n, -1, dtype=np.int64)
+    for cell, members in core_cells.items():
+        comp[members] = find(ids[cell])
+    core_idx = np.flatnonzero(core)
+    seen, first = np.unique(comp[core_idx], return_index=True)
+    number = np.empty(len(seen), dtype=np.int64)
+    number[np.argsort(first)] = np.arange(len(seen))
+    labels[core_idx] = number[np.searchsorted(seen, comp[core_idx])]
+
+    none = np.iinfo(np.int64).max
+    for cell, members in cells.items():
+        border = members[~core[members]]
+        if not len(border):
+            continue
+        best = np.full(len(border), none, dtype=np.int64)
+        for other in around(cell, core_cells):
+            for part in blocks(other, border):
+                hit = near(border, part)
+                best = np.minimum(best, np.where(hit, labels[part][None, :], none).min(axis=1))
+        found = best != none
+        labels[border[found]] = best[found]
     return labels

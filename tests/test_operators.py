@@ -575,3 +575,31 @@ def test_row_wise_geodesic_equals_the_expression(spark):
         else:
             assert r.rows == pytest.approx(r.expr, rel=1e-13, abs=1e-9)
             assert r.rows == pytest.approx(geodesic_scalar(r.a, r.b, r.c, r.d), rel=1e-9, abs=1e-6)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
+def test_grid_dbscan_matches_textbook_on_dense_spots_and_borders(seed):
+    rnd = np.random.default_rng(seed)
+    # Made-up fixes: a dense parked spot, looser clusters, a thin chain and scattered noise.
+    parts = [np.array([0.005, 0.005]) + rnd.normal(0, 0.00008, (1500, 2))]
+    parts += [c + rnd.normal(0, 0.0002, (60, 2)) for c in rnd.uniform(0, 0.01, (5, 2))]
+    parts += [np.stack([np.linspace(0.001, 0.004, 25), np.full(25, 0.009)], axis=1)]
+    parts += [rnd.uniform(0, 0.01, (150, 2))]
+    pts = np.round(np.concatenate(parts), 6)
+    x, y = pts[:, 0], pts[:, 1]
+    min_samples = int(rnd.integers(2, 8))
+    want = _brute_dbscan(x, y, 0.0003, min_samples)
+    got = dbscan.dbscan_labels(x, y, np.ones(len(x), dtype=int), 0.0003, min_samples)
+    assert np.array_equal(got, want)
+
+
+def test_grid_dbscan_is_linear_in_a_dense_spot():
+    import time
+
+    rnd = np.random.default_rng(0)
+    # Made-up jittered fixes of a parked truck: 20,000 distinct positions within about 20 m.
+    x, y = 22.54 + rnd.normal(0, 0.0001, 20_000), 88.30 + rnd.normal(0, 0.0001, 20_000)
+    start = time.perf_counter()
+    labels = dbscan.dbscan_labels(x, y, np.ones(20_000, dtype=int), 0.0003, 5)
+    assert time.perf_counter() - start < 20
+    assert set(labels.tolist()) == {0}
