@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import language, mixing, sharding, toxicity
+from fleetspark.llm import language, lines, mixing, packing, pseudonyms, sharding, toxicity
 
 N_SHARDS = 40
 
@@ -53,3 +53,25 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.tag_documents(docs, tagger).select(
         "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for personal values, and the kinds of these values.
+
+    The key comes from the setting ``spark.fleetspark.pseudonym.key``; set it to
+    a secret, because whoever knows the key can restore the values.
+    """
+    key = spark.conf.get("spark.fleetspark.pseudonym.key", "not a secret").encode()
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize_documents(docs, key)
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without line runs of 50 words or more that an earlier place has."""
+    return lines.remove_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document piece in sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
