@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import language, lines, mixing, packing, pseudonyms, sharding, toxicity
+from fleetspark.llm import jaccard, language, lines, mixing, packing, pseudonyms, sharding, toxicity
 
 N_SHARDS = 40
 
@@ -75,3 +75,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document piece in sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def shingle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return jaccard.jaccard_components(_table(spark, tables_dir, "documents"), width=3, percent=90)
