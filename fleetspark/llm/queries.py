@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import jaccard, language, lines, mixing, packing, pseudonyms, sharding, toxicity
+from fleetspark.llm import (
+    curves,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    packing,
+    pseudonyms,
+    sharding,
+    toxicity,
+    vector_graph,
+)
 
 N_SHARDS = 40
 
@@ -80,3 +91,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shingle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return jaccard.jaccard_components(_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label whose cosine is 0.98 or more, linked into groups."""
+    return vector_graph.near_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one."""
+    return curves.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
