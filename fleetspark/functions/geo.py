@@ -50,13 +50,6 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     return F.lit(2 * radius_m) * F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a)))
 
 
-def haversine_np(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M):
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    dl = np.radians(lon2) - np.radians(lon1)
-    a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
-    return 2 * radius_m * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
-
-
 def _reduced_lat(lat: Column) -> Column:
     return F.atan(F.lit(1 - WGS84_F) * F.tan(F.radians(lat)))
 

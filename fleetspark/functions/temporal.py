@@ -18,22 +18,23 @@ MICROS_PER_HOUR = 3_600_000_000
 MIN_EPOCH_MS = -62_135_596_800_000
 MAX_EPOCH_MS = 253_402_300_799_999
 
-TEXT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Seconds end at 59: a leap second has no timestamp of its own.
+TEXT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
+WHITE_SPACE = " \t\n\r\f\v"
 
 # Four-hour blocks of the day; the last one wraps midnight.
 TIME_PERIODS = ["02:00-06:00", "06:00-10:00", "10:00-14:00", "14:00-18:00", "18:00-22:00", "22:00-02:00"]
 
 # Named parts of the day with their left-closed hour edges.
 DAYPARTS = [
-    ("Night", 0, 6),
-    ("Morning Peak", 6, 9),
-    ("Late Morning", 9, 12),
-    ("Noon", 12, 15),
-    ("Afternoon", 15, 18),
-    ("Evening Peak", 18, 21),
-    ("Night", 21, 24),
+    ("Night (0-6)", 0, 6),
+    ("Morning Peak (6-9)", 6, 9),
+    ("Late Morning (9-12)", 9, 12),
+    ("Noon (12-15)", 12, 15),
+    ("Afternoon (15-18)", 15, 18),
+    ("Evening Peak (18-21)", 18, 21),
+    ("Night (21-24)", 21, 24),
 ]
-DAYPART_NAMES = ["Night", "Morning Peak", "Late Morning", "Noon", "Afternoon", "Evening Peak"]
 
 
 def _col(c) -> Column:
@@ -55,7 +56,7 @@ def epoch_s_to_timestamp(c) -> Column:
 
 
 def _text_parts(c):
-    t = F.trim(_col(c))
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
     ok = t.rlike(TEXT_TIME_PATTERN)
     parts = [
         F.substring(t, 1, 4), F.substring(t, 6, 2), F.substring(t, 9, 2),
@@ -139,7 +140,7 @@ def time_period(hour: Column) -> Column:
 
 
 def daypart(hour: Column) -> Column:
-    """Seven left-closed named parts of the day; both ends of the day are Night."""
+    """Seven left-closed named parts of the day, each with its hours in the name."""
     expr = None
     for name, lo, hi in DAYPARTS:
         cond = (hour >= lo) & (hour < hi)

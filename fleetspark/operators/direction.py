@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.bands import round_half_even
 from fleetspark.functions.geo import geodesic_m
-from fleetspark.functions.temporal import DAYPART_NAMES, daypart, hour_of
+from fleetspark.functions.temporal import DAYPARTS, daypart, hour_of
 from fleetspark.operators.util import broadcast_if_small
 
 INBOUND = "Inbound"
@@ -62,12 +62,11 @@ def direction_distribution(df: DataFrame) -> DataFrame:
 
 
 def direction_by_daypart(df: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Pings per daypart and direction over all dayparts (the two night spans
-    share the name ``Night``), zero-filled."""
+    """Pings per daypart and direction over all seven dayparts, zero-filled."""
     d = _directed(df).withColumn("daypart", daypart(hour_of("gpsTime", zone)))
     counts = d.groupBy("daypart", "Direction").agg(F.count(F.lit(1)).alias("ping_count"))
     dirs = d.agg(F.array_sort(F.collect_set("Direction")).alias("_d"))
-    grid = dirs.select(F.explode(F.array(*[F.lit(n) for n in DAYPART_NAMES])).alias("daypart"), "_d") \
+    grid = dirs.select(F.explode(F.array(*[F.lit(n) for n, _, _ in DAYPARTS])).alias("daypart"), "_d") \
         .select("daypart", F.explode("_d").alias("Direction"))
     return grid.join(counts, ["daypart", "Direction"], "left").select(
         "daypart", "Direction", F.coalesce("ping_count", F.lit(0)).cast("bigint").alias("ping_count"))

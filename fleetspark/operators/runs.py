@@ -31,10 +31,6 @@ def run_number(value: Column, window) -> Column:
     return F.sum(changed).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def with_runs(df: DataFrame, value: Column, out: str, keys=("deviceId",), order=TRACK_ORDER) -> DataFrame:
-    return df.withColumn(out, run_number(value, track_window(keys, order)))
-
-
 def ordered_tracks(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Pings clustered by device and sorted by time within each partition."""
     parts = [num_partitions] if num_partitions else []

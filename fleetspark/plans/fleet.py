@@ -73,28 +73,22 @@ def preprocess_fleet(spark: SparkSession, tables_dir: str, first_day=None, last_
 
     Matching sees uncleaned pings, so a device can be matched through a ping
     that cleaning later drops.  Without targets the match is skipped and
-    ``Target`` is null.
-
-    The merged and matched pings are not written: the device-to-target table
-    (one row per matched device) is written as a small stage, and the pings
-    are validated, shuffled once by device, joined to it and jump-filtered in
-    one pass.  The per-device track cutoffs are written the same way.  Each
-    small table is broadcast when its row count allows; otherwise it is
-    shuffled to the pings' partitioning.  The result is written as the
-    preprocessed stage; with ``fresh`` it is rebuilt and replaced.
+    ``Target`` is null.  The merged, matched and preprocessed pings are each
+    written as a stage, and each step reads the stage before it; with
+    ``fresh`` all are rebuilt and replaced.
     """
     ws = workspace or Workspace(spark, tables_dir)
     params = {"days": [first_day, last_day], "radius_m": radius_m}
     if not fresh and ws.is_current("preprocessed", params):
         return ws.load("preprocessed")
-    raw = select_days(read_table(spark, tables_dir, "pings"), first_day, last_day)
+    merged = ingest_daily_pings(spark, tables_dir, first_day, last_day, workspace=ws, fresh=fresh)
     _, targets = load_places(spark, tables_dir)
     if is_empty(targets):
-        raw = raw.withColumn("Target", F.lit(None).cast("string"))
-        cleaned = clean.clean_tracks(raw, cutoffs=_track_cutoffs(ws, raw))
+        matched = merged.withColumn("Target", F.lit(None).cast("string"))
     else:
-        devices = ws.save("device_targets", places.device_targets(raw, targets, radius_m))
-        cleaned = clean.clean_tracks(raw, devices=devices, cutoffs=_track_cutoffs(ws, raw))
+        matched = match_targets(spark, tables_dir, radius_m, pings=merged, workspace=ws, fresh=fresh,
+                                params={"input": "merged", **params})
+    cleaned = clean.clean_tracks(matched, cutoffs=_track_cutoffs(ws, matched))
     return ws.save("preprocessed", cleaned, signature=ws.signature("preprocessed", params))
 
 
@@ -199,7 +193,10 @@ def transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports_op.vehicle_class_distribution(ingest_daily_pings(spark, tables_dir, fresh=False))
+    ws = Workspace(spark, tables_dir)
+    whole = ws.is_current("merged", {"days": [None, None]})
+    pings = ws.load("merged") if whole else select_days(read_table(spark, tables_dir, "pings"))
+    return reports_op.vehicle_class_distribution(pings)
 
 
 def weekday_weekend_counts(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:

@@ -32,12 +32,3 @@ def build_session(master: str | None = None, app_name: str = "fleetspark",
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
-
-
-def apply_runtime_settings(spark: SparkSession) -> None:
-    """Apply the runtime-changeable recommended settings to an existing session."""
-    for k, v in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(k, v)
-        except Exception:
-            pass

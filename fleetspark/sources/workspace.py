@@ -21,6 +21,8 @@ import hashlib
 import json
 import os
 import tempfile
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +66,10 @@ def shared_root(spark: SparkSession) -> str:
 class Workspace:
     """Stage tables of one input folder under the shared root.
 
-    The folder name is derived from the input location, so a rerun on the
-    same input replaces its earlier stage tables and runs on other inputs do
-    not collide.
+    The folder name is derived from the input location, so runs on other
+    inputs do not collide.  Each run of a stage has a folder of its own and
+    the newest finished one counts, so a rerun replaces a stage without
+    breaking results that still read the run before.
     """
 
     def __init__(self, spark: SparkSession, source: str, root: str | None = None):
@@ -113,25 +116,41 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
+    def _newest(self, name: str) -> str | None:
+        """Folder of the last finished run of stage ``name``."""
+        p, fs = self._fs_path(self.path(name))
+        runs = [str(s.getPath()) for s in fs.listStatus(p)] if fs.exists(p) else []
+        return max((r for r in runs if self._exists(f"{r}/_SUCCESS")), default=None)
+
     def save(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
              signature: str | None = None) -> DataFrame:
-        """Write ``df`` as stage ``name`` (replacing an earlier run) and read it back."""
-        path = self.path(name)
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as the newest run of stage ``name`` and read it back.
+
+        Later reads of the stage see this run.  Results that still read an
+        earlier run keep working.
+        """
+        path = f"{self.path(name)}/{time.time_ns():020}-{uuid.uuid4().hex[:8]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         if signature:
-            self._touch(f"{path}/{_MARKER_PREFIX}{signature}")
+            self.mark(path, signature)
         return self.spark.read.parquet(path)
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self._newest(name))
 
     def is_current(self, name: str, params=None) -> bool:
-        path = self.path(name)
-        sig = self.signature(name, params)
-        return self._exists(f"{path}/_SUCCESS") and self._exists(f"{path}/{_MARKER_PREFIX}{sig}")
+        path = self._newest(name)
+        return path is not None and self.is_marked(path, self.signature(name, params))
+
+    def mark(self, path: str, signature: str) -> None:
+        """Note beside a written result what it was made from."""
+        self._touch(f"{path}/{_MARKER_PREFIX}{signature}")
+
+    def is_marked(self, path: str, signature: str) -> bool:
+        return self._exists(f"{path}/{_MARKER_PREFIX}{signature}")
 
     def stage(self, name: str, build: Callable[[], DataFrame], params=None, reuse: bool = True) -> DataFrame:
         """The stage table ``name``: read when ``reuse`` and current, else built and written."""

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetspark.functions.geo import geodesic_np, geodesic_scalar, haversine_np
+from fleetspark.functions.geo import geodesic_np, geodesic_scalar
 from fleetspark.functions.temporal import time_period
 from fleetspark.operators import clean, dbscan, layers, places, reports, site, states, substates
 
@@ -249,7 +249,9 @@ def test_grid_join_matches_all_pairs(spark):
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(qlat, qlon))],
                                "id long, latitude double, longitude double")
     got = {r.id: r.poi_type for r in places.nearest_poi_type(df, p).collect()}
-    d = haversine_np(qlat[:, None], qlon[:, None], plat[None, :], plon[None, :])
+    a, b = np.radians(qlat)[:, None], np.radians(plat)[None]
+    half = np.sin((a - b) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin(np.radians(qlon[:, None] - plon[None]) / 2) ** 2
+    d = 2 * 6_371_000.0 * np.arcsin(np.sqrt(half))
     d = np.where(d <= 2000, d, np.inf)
     best = np.argmin(d, axis=1)
     want = {i: (types[best[i]] if np.isfinite(d[i, best[i]]) else "N/A") for i in range(len(qlat))}
