@@ -39,6 +39,9 @@ DEGREE = 16
 PRUNING = 1.2
 BEAM = 16
 HOPS = 24
+# Neighbours of a row that the greedy search looks at, and pairs that the expansion handles at a time.
+GREEDY_DEGREE = 32
+FRONTIER = 1 << 13
 # The search also passes through vectors that miss the wanted cosine by this much.
 SLACK = 0.03
 AUDIT_ROWS = 400
@@ -108,34 +111,42 @@ def greedy_search(queries: np.ndarray, units: np.ndarray, graph: np.ndarray, sta
     return beam
 
 
-def range_search(own: np.ndarray, units: np.ndarray, graph: np.ndarray, medoid: int,
+def range_search(own: np.ndarray, units: np.ndarray, lists: list[np.ndarray], beam: np.ndarray,
                  threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of the rows ``own`` and rows whose cosine reaches ``threshold``."""
+    """Pairs of the rows ``own`` and rows whose cosine reaches ``threshold``.
+
+    ``lists`` holds each row's neighbours and ``beam`` where the greedy search
+    of each query ended.
+    """
     fast = units.astype(np.float32)
-    queries = fast[own]
-    beam = greedy_search(queries, fast, graph, medoid)
-    met = np.zeros((len(own), len(units) + 1), dtype=bool)
-    query = np.repeat(np.arange(len(own)), BEAM + 1)
+    flat, lengths = np.concatenate(lists), np.array([len(x) for x in lists])
+    starts = np.cumsum(lengths) - lengths
+    met = np.zeros((len(own), len(units)), dtype=bool)
+    query = np.repeat(np.arange(len(own)), beam.shape[1] + 1)
     row = np.concatenate([beam, own[:, None]], axis=1).ravel()
-    found = []
-    while len(query):
-        fresh = (row < len(units)) & (row >= 0)
-        query, row = query[fresh], row[fresh]
+    waiting, pairs = [(query[row < len(units)], row[row < len(units)])], []
+    while waiting:
+        query, row = waiting.pop()
+        if len(query) > FRONTIER:
+            waiting.append((query[FRONTIER:], row[FRONTIER:]))
+            query, row = query[:FRONTIER], row[:FRONTIER]
         fresh = ~met[query, row]
         spot = np.unique(query[fresh] * len(units) + row[fresh])
+        if not len(spot):
+            continue
         query, row = spot // len(units), spot % len(units)
         met[query, row] = True
-        close = np.concatenate([np.einsum("id,id->i", queries[query[i:i + 65536]], fast[row[i:i + 65536]])
-                                for i in range(0, len(query), 65536)] or [np.zeros(0)])
-        inside = close >= threshold - SLACK
+        inside = np.einsum("id,id->i", fast[own[query]], fast[row]) >= threshold - SLACK
         query, row = query[inside], row[inside]
-        found.append((query, row))
-        query, row = np.repeat(query, graph.shape[1]), graph[row].ravel()
-    query, row = (np.concatenate(x) for x in zip(*found))
-    exact = np.concatenate([cosines(units[own[query[i:i + 65536]]], units[row[i:i + 65536]])
-                            for i in range(0, len(query), 65536)])
-    linked = (exact >= threshold) & (own[query] != row)
-    return own[query[linked]], row[linked]
+        linked = (cosines(units[own[query]], units[row]) >= threshold) & (own[query] != row)
+        pairs.append((own[query[linked]], row[linked]))
+        count = lengths[row]
+        following = flat[np.arange(count.sum()) + np.repeat(starts[row] - np.cumsum(count) + count, count)]
+        query = np.repeat(query, count)
+        fresh = ~met[query, following]
+        waiting.append((query[fresh], following[fresh]))
+    a, b = (np.concatenate(x) for x in zip(*pairs))
+    return a, b
 
 
 def _link_shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,18 +167,22 @@ def _search_shards(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator
             part = part.sort_values("vec_id")
             ids, units, copies = part["vec_id"].to_numpy(), unit_vectors(part["embedding"]), part["copies"].to_numpy()
             lists = [np.asarray(x if x is not None else [], dtype=np.int64) for x in part["near"]]
-            flat = np.concatenate(lists)
-            place = np.searchsorted(ids, flat).clip(max=len(ids) - 1)
-            place = np.where(ids[place] == flat, place, -1)
-            lengths = np.array([len(x) for x in lists])
-            graph = np.full((len(ids), max(1, lengths.max())), -1)
-            graph[np.repeat(np.arange(len(ids)), lengths), np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = place
+            place = np.searchsorted(ids, np.concatenate(lists)).clip(max=len(ids) - 1)
+            here = ids[place] == np.concatenate(lists)
+            ends = np.cumsum([len(x) for x in lists])[:-1]
+            lists = [p[h] for p, h in zip(np.split(place, ends), np.split(here, ends))]
+            graph = np.full((len(ids), GREEDY_DEGREE), -1)
+            for i, near in enumerate(lists):
+                graph[i, :len(near)] = near[:GREEDY_DEGREE]
             medoid = int((units @ units.mean(axis=0)).argmax())
             own = np.flatnonzero(part["asks"].to_numpy())
             links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-            step = max(1, (1 << 24) // len(ids))
-            for start in range(0, len(own), min(step, 512)):
-                a, b = range_search(own[start:start + min(step, 512)], units, graph, medoid, threshold)
+            step = min(512, max(1, (1 << 22) // len(ids)))
+            fast = units.astype(np.float32)
+            for start in range(0, len(own), step):
+                asking = own[start:start + step]
+                beam = greedy_search(fast[asking], fast, graph, medoid)
+                a, b = range_search(asking, units, lists, beam, threshold)
                 np.add.at(links, a, copies[b])
                 while len(a) and (labels[a] != labels[b]).any():
                     least = np.minimum(labels[a], labels[b])
