@@ -27,6 +27,8 @@ MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 # Ranges per source and per mix in which running totals are sorted; a power of two.
 RANGE_BITS = 10
+# Documents later than this many times the mix's end share one last range.
+LATEST = 16
 
 
 def word_count(text: Column) -> Column:
@@ -98,7 +100,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_rep
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(rounds, F.lit(max_repeats)).cast("int") - 1)))
         .withColumn("finish", finish)
         .withColumn("range", F.when(F.col("horizon") > 0, F.least(
-            F.floor(F.col("finish") / F.col("horizon") * ranges), F.lit(ranges))).otherwise(0).cast("long"))
+            F.floor(F.col("finish") / F.col("horizon") * ranges), F.lit(LATEST * ranges))).otherwise(0).cast("long"))
     )
     budget = F.broadcast(sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("budget")))
     in_order = with_total_before(offers, "size", [], "range",
