@@ -4,7 +4,9 @@ The shuffled documents of a source queue up.  A document's virtual finish
 time is the number of source words up to its end divided by the source's
 weight, so a heavier source advances faster.  All documents are then sorted
 by finish time and the order is cut where the word budget is reached.
-A source may be queued again, up to ``max_repeats`` times in all.
+A source may be queued again, up to ``max_repeats`` times in all.  It queues no
+more than its target: its last document is cut there, so that even a source of
+few long documents meets its weight.
 
 Everything is DataFrame code: totals run over ranges of hashed ids and of
 finish times, so no task holds a whole source.
@@ -27,8 +29,6 @@ MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 # Ranges per source and per mix in which running totals are sorted; a power of two.
 RANGE_BITS = 10
-# Documents later than this many times the mix's end share one last range.
-LATEST = 16
 
 
 def word_count(text: Column) -> Column:
@@ -74,8 +74,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_rep
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.
     Returns one row per input row: ``doc_id``, ``text_hash``, ``size`` (words),
     ``source_size``, ``target`` (words wanted from its source), ``copies`` and
-    ``taken`` (``copies * size``).  Null and empty texts have size 0; a null
-    source is a source of its own, last in order; repeated rows count each.
+    ``taken`` (words of all copies; the last copy can be cut).  Null and empty
+    texts have size 0 and are taken at most once; a null source is a source of
+    its own, last in order; repeated rows count each.
     The order depends on ``doc_id`` and ``seed`` only, so reruns agree.
     """
     scratch = Scratch(docs.sparkSession, "mix")
@@ -93,42 +94,55 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_rep
     queued = with_total_before(rows, "size", ["source_key"], "range",
                                ["place", "doc_id", "text_hash", "row_id"], "ahead")
     rounds = F.when(F.col("source_size") > 0, F.ceil(F.col("target") / F.col("source_size"))).otherwise(1)
-    finish = (F.col("turn") * F.col("source_size") + F.col("ahead") + F.col("size")) / F.col("weight")
-    ranges = 1 << RANGE_BITS
+    start = F.col("turn") * F.col("source_size") + F.col("ahead")
+    left = F.greatest(F.round("target").cast("long") - start, F.lit(0))
+    # A document that offers no words adds to no total, so it can stay in its hashed range.
+    by_finish = F.floor(F.col("finish") / F.col("horizon") * (1 << RANGE_BITS)).cast("long")
     offers = scratch.save(
-        queued.drop("source", "range").join(sources.drop("source"), "source_key")
+        queued.drop("source").join(sources.drop("source"), "source_key")
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(rounds, F.lit(max_repeats)).cast("int") - 1)))
-        .withColumn("finish", finish)
-        .withColumn("range", F.when(F.col("horizon") > 0, F.least(
-            F.floor(F.col("finish") / F.col("horizon") * ranges), F.lit(LATEST * ranges))).otherwise(0).cast("long"))
+        .withColumn("offered", F.least("size", left))
+        .withColumn("queued", (F.col("offered") > 0) | ((F.col("size") == 0) & (F.col("turn") == 0) & (left > 0)))
+        .filter("turn = 0 or queued")
+        .withColumn("finish", (start + F.col("offered")) / F.col("weight"))
+        .withColumn("range", F.when(F.col("offered") > 0, by_finish).otherwise(F.col("range")))
     )
     budget = F.broadcast(sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("budget")))
-    in_order = with_total_before(offers, "size", [], "range",
+    in_order = with_total_before(offers, "offered", [], "range",
                                  ["finish", "source_key", "place", "doc_id", "text_hash", "row_id", "turn"], "sent")
-    taken = (F.col("sent") + F.col("size") <= F.col("budget")).cast("int")
+    words = F.greatest(F.least("offered", F.col("budget") - F.col("sent")), F.lit(0))
+    copy = F.col("queued") & ((F.col("size") == 0) | (words > 0))
     return (
         in_order.join(budget)
         .groupBy("row_id", "doc_id", "text_hash", "size", "source_size", "target")
-        .agg(F.sum(taken).alias("copies"))
-        .select("doc_id", "text_hash", "size", "source_size", "target", "copies",
-                (F.col("copies") * F.col("size")).alias("taken"))
+        .agg(F.sum(copy.cast("int")).alias("copies"), F.sum(words).alias("taken"))
+        .drop("row_id")
     )
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """``text`` up to the end of its word number ``count``."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), count), "")
+
+
 def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS,
                   seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with the columns of ``docs``.
 
-    Rows that repeat both ``doc_id`` and text get the same number of copies.
+    The last copy of a document at the end of its source's share has only the
+    words that the mix takes.  Rows that repeat both ``doc_id`` and text are
+    taken alike.
     """
     plan = (
         plan_mix(docs, weights, max_repeats, seed)
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .agg(F.max("copies").alias("_copies"))
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("size").alias("_size"))
+        .agg(F.max("copies").alias("_copies"), F.max("taken").alias("_taken"))
         .filter("_copies > 0")
     )
+    words = F.least("_size", F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
+    text = F.when(words < F.col("_size"), first_words(docs["text"], words)).otherwise(docs["text"])
     return (
         docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*[docs[c] for c in docs.columns])
+        .select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
     )
