@@ -68,7 +68,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     candidates = scratch.save(found.join(shared, "fingerprint", "left_semi").drop("fingerprint", "picked"))
     scratch.drop(found)
     place = F.struct("doc_id", "doc_key", "start")
-    firsts = candidates.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Written, so that the join can split a passage that very many documents share.
+    firsts = scratch.save(
+        candidates.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"))
     return (
         candidates.join(firsts, "content").filter(~place.eqNullSafe(F.col("first")))
         .select("doc_key", F.explode(F.sequence("start", "end")).alias("line"))
