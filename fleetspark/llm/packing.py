@@ -89,8 +89,9 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, shares: dict[
         weight = F.greatest(F.coalesce(given[F.col("source_key")], F.lit(0.0)), F.lit(1e-9))
     total = sources.agg(F.sum("source_tokens").alias("all_tokens"), F.sum(weight).alias("all_weights"))
     window_tokens = WINDOW_SEQUENCES * sequence_tokens
-    quanta = sources.join(F.broadcast(total)).select(
-        "source_key", (weight / F.col("all_weights") * window_tokens).alias("quantum"), "all_tokens")
+    # Written, so that the join below knows how small it is and need not gather a source.
+    quanta = scratch.save(sources.join(F.broadcast(total)).select(
+        "source_key", (weight / F.col("all_weights") * window_tokens).alias("quantum"), "all_tokens"))
 
     queued = with_total_before(rows, "doc_tokens", ["source_key"], "range", ["place", "doc_id", "row_id"], "ahead")
     starts = F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(sequence_tokens).cast("long"))
