@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pyspark.sql import Window
 
@@ -87,7 +88,10 @@ def validate_pings(df: DataFrame, lat_range=LAT_RANGE, lon_range=LON_RANGE,
     return out
 
 
-def _jump_filter_batches(max_distance_m: float, max_gap_ms: int):
+def _jump_filter_batches(max_distance_m: float, max_gap_ms: int, restart: bool = False):
+    """Filter of sorted Arrow batches.  A long gap ends a device's track, or with
+    ``restart`` starts its next piece; then each ``_stretch`` is filtered on its
+    own and ``_piece`` (from 1 per stretch) is added."""
     lo_cut = max_distance_m * (1 - _SPHERE_MARGIN)
     hi_cut = max_distance_m * (1 + _SPHERE_MARGIN)
 
@@ -102,9 +106,10 @@ def _jump_filter_batches(max_distance_m: float, max_gap_ms: int):
         return geodesic_scalar(lat1, lon1, lat2, lon2) <= max_distance_m
 
     def run(batches):
-        cur = None          # device of the carried state
+        cur = None          # device, and stretch if any, of the carried state
         anchor = None       # (time, lat, lon) of the last kept ping
         stopped = False     # a gap ended this device's track
+        piece = 1
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -114,44 +119,49 @@ def _jump_filter_batches(max_distance_m: float, max_gap_ms: int):
             lat = batch.column("latitude").to_numpy(zero_copy_only=False).tolist()
             lon = batch.column("longitude").to_numpy(zero_copy_only=False).tolist()
             keep = np.zeros(n, dtype=bool)
-            bounds = np.flatnonzero(dev[1:] != dev[:-1]) + 1
+            pieces = np.zeros(n, dtype=np.int64)
+            stretch = batch.column("_stretch").to_numpy() if restart else np.zeros(n, dtype=np.int64)
+            bounds = np.flatnonzero((dev[1:] != dev[:-1]) | (stretch[1:] != stretch[:-1])) + 1
             starts = [0, *bounds.tolist()]
             ends = [*bounds.tolist(), n]
             for s, e in zip(starts, ends):
-                d = dev[s]
+                d = (dev[s], stretch[s])
                 if d != cur:
-                    cur, anchor, stopped = d, None, False
+                    cur, anchor, stopped, piece = d, None, False, 1
                 if stopped:
                     continue
                 j = s
                 if anchor is None:
                     keep[j] = True
+                    pieces[j] = piece
                     anchor = (t[j], lat[j], lon[j])
                     j += 1
                 ta, la, lo = anchor
                 while j < e:
-                    if t[j] - ta > max_gap_ms:
+                    gap = t[j] - ta > max_gap_ms
+                    if gap and not restart:
                         stopped = True
                         break
-                    if within(la, lo, lat[j], lon[j]):
+                    piece += gap
+                    if gap or within(la, lo, lat[j], lon[j]):
                         keep[j] = True
+                        pieces[j] = piece
                         ta, la, lo = t[j], lat[j], lon[j]
                     j += 1
                 anchor = (ta, la, lo)
             if keep.any():
+                if restart:
+                    batch = batch.append_column("_piece", pa.array(pieces))
                 yield batch.filter(pa.array(keep))
 
     return run
 
 
-def track_cutoffs(df: DataFrame, max_gap_s: float = 1_800.0) -> DataFrame:
-    """``deviceId, track_cutoff``: epoch ms of the first ping that follows a
-    gap longer than ``max_gap_s`` between consecutive pings of the device.
+def _track_gaps(df: DataFrame, gap_ms: int) -> DataFrame:
+    """Per device and ``_bucket`` of ``gap_ms``: ``_first`` time and whether it follows a longer gap.
 
-    Devices without such a gap have no row.  Pings at or after the cutoff are
-    never kept by ``remove_jumps``.  ``gpsTime`` must be epoch milliseconds.
+    A gap that long always ends at the first ping of a bucket.
     """
-    gap_ms = int(round(max_gap_s * 1000))
     t = F.col("gpsTime")
     buckets = (
         df.where(t.isNotNull())
@@ -159,7 +169,17 @@ def track_cutoffs(df: DataFrame, max_gap_s: float = 1_800.0) -> DataFrame:
         .agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
     )
     prev_last = F.lag("_last").over(Window.partitionBy("deviceId").orderBy("_bucket"))
-    gaps = buckets.withColumn("_prev_last", prev_last).where((F.col("_first") - F.col("_prev_last")) > gap_ms)
+    return buckets.withColumn("_after_gap", F.coalesce(F.col("_first") - prev_last > gap_ms, F.lit(False))).drop("_last")
+
+
+def track_cutoffs(df: DataFrame, max_gap_s: float = 1_800.0) -> DataFrame:
+    """``deviceId, track_cutoff``: epoch ms of the first ping that follows a
+    gap longer than ``max_gap_s`` between consecutive pings of the device.
+
+    Devices without such a gap have no row.  Pings at or after the cutoff are
+    never kept by ``remove_jumps``.  ``gpsTime`` must be epoch milliseconds.
+    """
+    gaps = _track_gaps(df, int(round(max_gap_s * 1000))).where("_after_gap")
     return gaps.groupBy("deviceId").agg(F.min("_first").alias("track_cutoff"))
 
 
@@ -206,6 +226,42 @@ def remove_jumps(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: flo
     )
 
 
+def remove_jumps_by_piece(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0) -> DataFrame:
+    """Like ``remove_jumps``, but a ping later than ``max_gap_s`` after the last
+    kept one is kept and starts the device's next piece, so no track ends early.
+
+    Adds ``_stretch`` and ``_piece``; ``number_pieces`` turns them into piece
+    numbers.  A gap between consecutive pings always starts a piece, so the
+    stretches between such gaps are filtered in parallel.
+    """
+    gap_ms = int(round(max_gap_s * 1000))
+    so_far = Window.partitionBy("deviceId").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    stretches = _track_gaps(df, gap_ms).select(
+        "deviceId", "_bucket",
+        F.coalesce(F.max(F.when(F.col("_after_gap"), F.col("_first"))).over(so_far), F.lit(-1)).alias("_stretch"))
+    ordered = (
+        df.withColumn("_bucket", F.floor(F.col("gpsTime") / F.lit(gap_ms)))
+        .join(stretches, ["deviceId", "_bucket"]).drop("_bucket")
+        .repartition("deviceId", "_stretch")
+        .sortWithinPartitions("deviceId", "_stretch", *TRACK_ORDER)
+    )
+    schema = T.StructType([*ordered.schema.fields, T.StructField("_piece", T.LongType())])
+    return ordered.mapInArrow(_jump_filter_batches(float(max_distance_m), gap_ms, restart=True), schema)
+
+
+def number_pieces(kept: DataFrame) -> DataFrame:
+    """``piece_no``, from 1 per device in time order, in place of the columns of
+    ``remove_jumps_by_piece``.  ``kept`` is read twice, so pass a written table."""
+    earlier = Window.partitionBy("deviceId").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = kept.groupBy("deviceId", "_stretch").agg(F.max("_piece").alias("_pieces")).select(
+        "deviceId", "_stretch", F.coalesce(F.sum("_pieces").over(earlier), F.lit(0)).alias("_before"))
+    return (
+        kept.join(before, ["deviceId", "_stretch"])
+        .withColumn("piece_no", F.col("_before") + F.col("_piece"))
+        .drop("_before", "_piece", "_stretch")
+    )
+
+
 def keep_vehicle_class(df: DataFrame, vehicle_class: int = HEAVY_TRUCK_CLASS) -> DataFrame:
     """Keep one vehicle class (heavy trucks by default); no-op without the column."""
     if "vehicleClass" not in df.columns:
