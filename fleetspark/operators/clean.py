@@ -17,6 +17,12 @@ the allowed gap: the filter provably stops there.  The cut points come from
 per-device, per-gap-length time buckets (a partial aggregation that splits
 any device across tasks) and a window over the buckets of each device, whose
 size is bounded by the time span, not by the number of pings.
+
+A device that still has very many pings is cut into time segments that are
+filtered in parallel.  Which ping is kept next depends on the last kept one
+only, so each segment can tell in advance, for every ping by which the kept
+track might enter it, by which ping it enters the next segment.  Following
+these steps from the first ping gives each segment's true entry.
 """
 
 from __future__ import annotations
@@ -34,7 +40,8 @@ from pyspark.sql import Window
 from fleetspark.functions.bands import round_half_even
 from fleetspark.functions.geo import geodesic_scalar
 from fleetspark.functions.temporal import MAX_EPOCH_MS, MIN_EPOCH_MS, epoch_ms_to_timestamp
-from fleetspark.operators.util import fits_broadcast
+from fleetspark.operators.runs import SEGMENT_ROWS
+from fleetspark.operators.util import broadcast_if_small, fits_broadcast, is_empty
 from fleetspark.schema import TRACK_ORDER, require_columns
 
 # Inclusive bounds of a plausible fix in the fleet's service area.
@@ -48,6 +55,11 @@ HEAVY_TRUCK_CLASS = 3
 # clearly inside or outside the limit are decided without the full geodesic.
 _SPHERE_R = 6_371_008.8
 _SPHERE_MARGIN = 0.01
+# A degree of latitude is nowhere shorter.
+_LATITUDE_DEGREE_M = 110_000.0
+
+# Segments of a long track span this many times the allowed gap.
+SEGMENT_GAPS = 8
 
 
 def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:
@@ -88,14 +100,15 @@ def validate_pings(df: DataFrame, lat_range=LAT_RANGE, lon_range=LON_RANGE,
     return out
 
 
-def _jump_filter_batches(max_distance_m: float, max_gap_ms: int, restart: bool = False):
-    """Filter of sorted Arrow batches.  A long gap ends a device's track, or with
-    ``restart`` starts its next piece; then each ``_stretch`` is filtered on its
-    own and ``_piece`` (from 1 per stretch) is added."""
+def _within(max_distance_m: float):
+    """Test whether two positions are at most ``max_distance_m`` apart (WGS-84)."""
     lo_cut = max_distance_m * (1 - _SPHERE_MARGIN)
     hi_cut = max_distance_m * (1 + _SPHERE_MARGIN)
+    reach = max_distance_m / _LATITUDE_DEGREE_M
 
     def within(lat1, lon1, lat2, lon2):
+        if abs(lat1 - lat2) > reach:
+            return False
         p1, p2 = math.radians(lat1), math.radians(lat2)
         a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
         d = 2 * _SPHERE_R * math.asin(math.sqrt(min(a, 1.0)))
@@ -105,6 +118,15 @@ def _jump_filter_batches(max_distance_m: float, max_gap_ms: int, restart: bool =
             return False
         return geodesic_scalar(lat1, lon1, lat2, lon2) <= max_distance_m
 
+    return within
+
+
+def _jump_filter_batches(max_distance_m: float, max_gap_ms: int, restart: bool = False):
+    """Filter of sorted Arrow batches, for each device or, if there is a column
+    ``_stretch``, for each stretch of a device.  A long gap ends the track, or with
+    ``restart`` starts its next piece and ``_piece`` (from 1 per stretch) is added."""
+    within = _within(max_distance_m)
+
     def run(batches):
         cur = None          # device, and stretch if any, of the carried state
         anchor = None       # (time, lat, lon) of the last kept ping
@@ -120,7 +142,8 @@ def _jump_filter_batches(max_distance_m: float, max_gap_ms: int, restart: bool =
             lon = batch.column("longitude").to_numpy(zero_copy_only=False).tolist()
             keep = np.zeros(n, dtype=bool)
             pieces = np.zeros(n, dtype=np.int64)
-            stretch = batch.column("_stretch").to_numpy() if restart else np.zeros(n, dtype=np.int64)
+            cut = "_stretch" in batch.schema.names
+            stretch = batch.column("_stretch").to_numpy() if cut else np.zeros(n, dtype=np.int64)
             bounds = np.flatnonzero((dev[1:] != dev[:-1]) | (stretch[1:] != stretch[:-1])) + 1
             starts = [0, *bounds.tolist()]
             ends = [*bounds.tolist(), n]
@@ -183,6 +206,109 @@ def track_cutoffs(df: DataFrame, max_gap_s: float = 1_800.0) -> DataFrame:
     return gaps.groupBy("deviceId").agg(F.min("_first").alias("track_cutoff"))
 
 
+_PING = "struct<gpsTime:bigint,latitude:double,longitude:double>"
+
+
+def _segment_steps(max_distance_m: float, gap_ms: int, segment_ms: int):
+    """For sorted pings of segments, each followed by the next segment's first
+    ``gap_ms``: by which ping a track that enters at ``entry`` enters the next
+    segment (``following``).  Only tracks that reach it have a row, and the
+    first ping of each segment, marked ``first``, has one without ``following``.
+
+    Tracks that meet at one ping go on as one, so few are followed at a time.
+    """
+    within = _within(max_distance_m)
+    ping = pa.struct([("gpsTime", pa.int64()), ("latitude", pa.float64()), ("longitude", pa.float64())])
+    schema = pa.schema([("deviceId", pa.string()), ("_stretch", pa.int64()), ("entry", ping),
+                        ("following", ping), ("first", pa.bool_())])
+
+    def run(batches):
+        current, tracks = None, []  # tracks: last kept ping and the entries that lead to it
+        for batch in batches:
+            steps = []
+            columns = (batch.column(c).to_pylist() for c in ("deviceId", "_stretch", "gpsTime", "latitude", "longitude"))
+            for device, stretch, t, lat, lon in zip(*columns):
+                opens = (device, stretch) != current and t // segment_ms == stretch
+                if (device, stretch) != current:
+                    current, tracks = (device, stretch), []
+                    if opens:
+                        steps.append((device, stretch, (t, lat, lon), None, True))
+                apart, met = [], []
+                for track in tracks:
+                    (last_t, last_lat, last_lon), entries = track
+                    if t - last_t > gap_ms:
+                        continue
+                    if not within(last_lat, last_lon, lat, lon):
+                        apart.append(track)
+                    elif len(entries) > len(met):
+                        entries.extend(met)
+                        met = entries
+                    else:
+                        met.extend(entries)
+                if t // segment_ms > stretch:
+                    steps.extend((device, stretch, entry, (t, lat, lon), False) for entry in met)
+                else:
+                    if opens or t % segment_ms <= gap_ms:
+                        met.append((t, lat, lon))
+                    if met:
+                        apart.append(((t, lat, lon), met))
+                tracks = apart
+            if steps:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, type=field.type) for values, field in zip(zip(*steps), schema)], schema=schema)
+
+    return run
+
+
+def _follow_steps(table: pa.Table) -> pa.Table:
+    """Entry of each segment of one device, from its first ping on."""
+    def key(ping):
+        return ping and (ping["gpsTime"], ping["latitude"], ping["longitude"])
+
+    rows = sorted(table.to_pylist(), key=lambda r: (r["_stretch"], key(r["entry"])))
+    following = {(r["_stretch"], key(r["entry"])): r["following"] for r in rows}
+    stretch, entry, entries = rows[0]["_stretch"], rows[0]["entry"], []
+    while entry:
+        entries.append({"deviceId": rows[0]["deviceId"], "_stretch": stretch, "entry": entry})
+        stretch, entry = stretch + 1, following.get((stretch, key(entry)))
+    return pa.Table.from_pylist(entries, schema=pa.schema([table.schema.field(c) for c in ("deviceId", "_stretch", "entry")]))
+
+
+def _cut_long_tracks(df: DataFrame, long_tracks: DataFrame, max_distance_m: float, gap_ms: int) -> DataFrame:
+    """Add ``_stretch`` so that ``df`` can be filtered stretch by stretch.
+
+    The tracks of the devices in ``long_tracks`` are cut into time segments,
+    each without the pings before its entry; other tracks are one stretch.
+    """
+    segment_ms = SEGMENT_GAPS * gap_ms
+    segment = F.floor(F.col("gpsTime") / F.lit(segment_ms)).cast("long")
+    long_tracks = broadcast_if_small(long_tracks.select("deviceId", F.lit(True).alias("_long")))
+    rows = df.join(long_tracks, "deviceId", "left").withColumn("_stretch", F.when(F.col("_long"), segment).otherwise(0))
+    at_start = F.pmod(F.col("gpsTime"), F.lit(segment_ms)) <= gap_ms
+    steps = (
+        rows.where("_long").select("deviceId", *TRACK_ORDER, F.explode(
+            F.when(at_start, F.array(segment, segment - 1)).otherwise(F.array(segment))).alias("_stretch"))
+        .repartition("deviceId", "_stretch").sortWithinPartitions("deviceId", "_stretch", *TRACK_ORDER)
+        .mapInArrow(_segment_steps(max_distance_m, gap_ms, segment_ms),
+                    f"deviceId string, _stretch bigint, entry {_PING}, following {_PING}, first boolean")
+    )
+    # Each step also tells that its end is an entry of the next segment; others need not be followed.
+    told = steps.select("deviceId", F.explode(F.array(
+        F.struct("_stretch", "entry", "following", F.col("first").alias("used")),
+        F.struct((F.col("_stretch") + 1).alias("_stretch"), F.col("following").alias("entry"),
+                 F.lit(None).cast(_PING).alias("following"), F.lit(True).alias("used")))).alias("step")).select("deviceId", "step.*")
+    entries = (
+        told.where("entry is not null").groupBy("deviceId", "_stretch", "entry")
+        .agg(F.max("following").alias("following"), F.max("used").alias("used")).where("used").drop("used")
+        .groupBy("deviceId").applyInArrow(_follow_steps, f"deviceId string, _stretch bigint, entry {_PING}")
+    )
+    entered = F.struct("gpsTime", "latitude", "longitude") >= F.col("entry")
+    return (
+        rows.join(entries, ["deviceId", "_stretch"], "left")
+        .where(F.col("_long").isNull() | entered).drop("_long", "entry")
+    )
+
+
 def _join_by_device(df: DataFrame, side: DataFrame, how: str, broadcast: bool) -> DataFrame:
     out = df.join(F.broadcast(side) if broadcast else side, "deviceId", how)
     if "track_cutoff" in side.columns:
@@ -193,7 +319,7 @@ def _join_by_device(df: DataFrame, side: DataFrame, how: str, broadcast: bool) -
 
 def remove_jumps(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0,
                  num_partitions: int | None = None, devices: DataFrame | None = None,
-                 cutoffs: DataFrame | None = None) -> DataFrame:
+                 cutoffs: DataFrame | None = None, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Keep each device's first ping, then every ping within ``max_distance_m``
     (WGS-84) and ``max_gap_s`` of the last kept ping, both inclusive.
 
@@ -205,6 +331,9 @@ def remove_jumps(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: flo
     twice).  Each of the two tables joins before the shuffle by device when
     its row count allows a broadcast, and after it otherwise, so the pings are
     exchanged once in either case.
+
+    Tracks of more than ``segment_rows`` pings are cut into time segments, so
+    that no task sorts or filters a whole one; the result is the same.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -216,14 +345,21 @@ def remove_jumps(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: flo
     for (side, how), is_small in zip(sides, small):
         if is_small:
             before = _join_by_device(before, side, how, broadcast=True)
-    clustered = before.repartition(n, "deviceId")
+    distance, gap_ms = float(max_distance_m), int(round(max_gap_s * 1000))
+    long_tracks = before.groupBy("deviceId").count().where(F.col("count") > segment_rows)
+    keys = ["deviceId"]
+    if not is_empty(long_tracks):
+        for (side, how), is_small in zip(sides, small):
+            if not is_small:
+                before = _join_by_device(before, side, how, broadcast=False)
+        before = _cut_long_tracks(before, long_tracks, distance, gap_ms)
+        small, keys = [True] * len(sides), ["deviceId", "_stretch"]
+    clustered = before.repartition(n, *keys)
     for (side, how), is_small in zip(sides, small):
         if not is_small:
             clustered = _join_by_device(clustered, side, how, broadcast=False)
-    ordered = clustered.sortWithinPartitions("deviceId", *TRACK_ORDER)
-    return ordered.mapInArrow(
-        _jump_filter_batches(float(max_distance_m), int(round(max_gap_s * 1000))), ordered.schema
-    )
+    ordered = clustered.sortWithinPartitions(*keys, *TRACK_ORDER)
+    return ordered.mapInArrow(_jump_filter_batches(distance, gap_ms), ordered.schema).drop("_stretch")
 
 
 def remove_jumps_by_piece(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0) -> DataFrame:

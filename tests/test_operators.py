@@ -143,6 +143,35 @@ def test_jump_filter_matches_a_plain_loop_across_batches(spark):
     assert got == _brute_jumps(rows)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_jump_filter_of_long_tracks_in_segments_matches_a_plain_loop(spark, seed):
+    """Several trucks report under one id, so that its pings jump between them."""
+    rnd = random.Random(seed)
+    rows = []
+    for dev, trucks in (("shared", 4), ("sparse", 2), ("alone", 1)):
+        for truck in range(trucks):
+            t, lat, lon = rnd.randint(9_000, 12_000), 22.5 + 0.12 * truck, 88.3
+            while t < 200_000:
+                t += rnd.choice([60, 300, 900] if dev != "sparse" else [300, 900, 1750])
+                lat += rnd.uniform(-0.03, 0.03)
+                lon += rnd.uniform(-0.03, 0.03)
+                rows.append((dev, t, round(lat, 6), round(lon, 6), float(rnd.randint(0, 60))))
+    rows += rows[:20] + [("short", 5, 22.5, 88.3, 1.0)]
+    df = clean.validate_pings(pings(spark, rows), convert_time=False)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        kept = clean.remove_jumps(df, segment_rows=100)
+        assert kept.columns == df.columns
+        got = sorted((r.deviceId, (r.gpsTime - T0) // 1000, r.latitude, r.longitude, r.deviceSpeed) for r in kept.collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    want = _brute_jumps(rows)
+    assert got == want
+    # The kept track runs through many segments.
+    assert max(t for dev, t, *_ in want if dev == "alone") > 100_000
+
+
 def test_time_period_edges(spark):
     df = spark.createDataFrame([(1,), (2,), (22,), (5,), (6,)], "h int")
     got = [r.p for r in df.select(time_period(F.col("h")).alias("p")).collect()]
