@@ -39,7 +39,12 @@ _STENCIL = [(a, b) for a in range(-2, 3) for b in range(-2, 3)]
 
 
 def dbscan_labels(x, y, weight, eps: float, min_samples: int) -> np.ndarray:
-    """Cluster label per point (``-1`` for noise); points in first-seen order.
+    """Cluster label per point (``-1`` for noise); points in first-seen order."""
+    return dbscan(x, y, weight, eps, min_samples)[0]
+
+
+def dbscan(x, y, weight, eps: float, min_samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster label per point (``-1`` for noise) and whether it is a core point.
 
     Cells have side ``eps / sqrt(2)``, so any two points of one cell are
     within ``eps``: every point of a cell holding ``min_samples`` weight is
@@ -54,8 +59,9 @@ def dbscan_labels(x, y, weight, eps: float, min_samples: int) -> np.ndarray:
     w = np.asarray(weight, dtype=np.int64)
     n = len(x)
     labels = np.full(n, -1, dtype=np.int64)
+    core = np.zeros(n, dtype=bool)
     if n == 0:
-        return labels
+        return labels, core
     # Slightly under eps / sqrt(2), so rounding cannot put two points of one
     # cell further apart than eps.
     cells = _cells(x, y, eps / math.sqrt(2) * (1 - 1e-9))
@@ -74,7 +80,6 @@ def dbscan_labels(x, y, weight, eps: float, min_samples: int) -> np.ndarray:
             if other is not None and len(other):
                 yield other
 
-    core = np.zeros(n, dtype=bool)
     for cell, members in cells.items():
         if w[members].sum() >= min_samples:
             core[members] = True
@@ -85,7 +90,7 @@ def dbscan_labels(x, y, weight, eps: float, min_samples: int) -> np.ndarray:
                 count += (near(members, part) * w[part][None, :]).sum(axis=1)
         core[members] = count >= min_samples
     if not core.any():
-        return labels
+        return labels, core
 
     core_cells = {c: m[core[m]] for c, m in cells.items() if core[m].any()}
     ids = {c: i for i, c in enumerate(core_cells)}
@@ -130,4 +135,4 @@ def dbscan_labels(x, y, weight, eps: float, min_samples: int) -> np.ndarray:
                 best = np.minimum(best, np.where(hit, labels[part][None, :], none).min(axis=1))
         found = best != none
         labels[border[found]] = best[found]
-    return labels
+    return labels, core

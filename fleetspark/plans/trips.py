@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetspark.operators import clean, trips
+from fleetspark import schema
+from fleetspark.operators import clean, places, reports, trips
+from fleetspark.operators import stop_sites as stop_sites_op
 from fleetspark.plans.fleet import label_substates
-from fleetspark.sources.tables import load_places, read_table
+from fleetspark.sources.tables import load_places, read_csv_by_header, read_daily_csv_dir, read_table
 from fleetspark.sources.workspace import Workspace, shared_root
 from fleetspark.streaming import live_board
 
 
+def _label_pieces(ws: Workspace, pings: DataFrame, pois: DataFrame) -> DataFrame:
+    """Raw pings cleaned into pieces between long gaps and labelled."""
+    kept = ws.save("jump_filtered", clean.remove_jumps_by_piece(clean.validate_pings(pings, convert_time=False)))
+    pieces = clean.keep_vehicle_class(clean.number_pieces(kept))
+    pieces = pieces.withColumn("gpsTime", clean.epoch_ms_to_timestamp("gpsTime"))
+    return trips.label_pieces(ws.save("track_pieces", pieces), pois)
+
+
 def continuous_tracks(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
                       fresh: bool = True) -> DataFrame:
     """Cleaned and labelled pings of all heavy trucks, in pieces between long gaps."""
     ws = workspace or Workspace(spark, tables_dir)
     pois, _ = load_places(spark, tables_dir)
-
-    def build() -> DataFrame:
-        valid = clean.validate_pings(read_table(spark, tables_dir, "pings"), convert_time=False)
-        kept = ws.save("jump_filtered", clean.remove_jumps_by_piece(valid))
-        pieces = clean.keep_vehicle_class(clean.number_pieces(kept))
-        pieces = pieces.withColumn("gpsTime", clean.epoch_ms_to_timestamp("gpsTime"))
-        return trips.label_pieces(ws.save("track_pieces", pieces), pois)
-
-    return ws.stage("continuous_tracks", build, reuse=not fresh)
+    return ws.stage("continuous_tracks", lambda: _label_pieces(ws, read_table(spark, tables_dir, "pings"), pois),
+                    reuse=not fresh)
 
 
 def trip_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +50,43 @@ def poi_type_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.poi_type_stops(label_substates(spark, tables_dir, fresh=False))
 
 
+def stop_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the fleet keeps stopping, and how many of these stops no listed place explains."""
+    return stop_sites_op.stop_sites(continuous_tracks(spark, tables_dir, fresh=False))
+
+
+# Per rule: banned windows of the day and the fewest driving pings that judge a truck.
+CURFEW_RULES = {
+    "single_window": ([("06:00:00", "22:00:00")], 2),
+    "peak_hours": ([("08:00:00", "11:00:00"), ("17:00:00", "21:00:00")], 3),
+}
+
+
+def city_curfew_run(spark: SparkSession, pings_dir: str, targets_csv: str, pois_csv: str, first_day=None,
+                    last_day=None, zone: str = "UTC", box=reports.WORLD_BOX, rules=None,
+                    threshold: float = 0.5) -> DataFrame:
+    """Each truck's curfew record in a city, from daily CSV files and CSV place lists.
+
+    Only the files ``gps_YYYYMMDD.csv`` of the inclusive day range are read.
+    Times of day are those of ``zone``; ``box`` is (lowest and highest latitude,
+    lowest and highest longitude).  The merged, matched and labelled pings and
+    the records are each written as a stage.
+    """
+    ws = Workspace(spark, pings_dir)
+    targets = read_csv_by_header(spark, [targets_csv], schema.TARGETS)
+    pois = read_csv_by_header(spark, [pois_csv], schema.POIS).select("poi_seq", "lat", "lng", "type")
+    merged = ws.save("merged", read_daily_csv_dir(spark, pings_dir, first_day, last_day))
+    matched = ws.save("matched", places.match_targets(merged, targets))
+    tracks = ws.save("labelled_tracks", _label_pieces(ws, matched, pois))
+    records = []
+    for rule, (windows, min_points) in (rules or CURFEW_RULES).items():
+        devices = reports.device_violations(tracks, windows, box=box, zone=zone).where(F.col("total_points") >= min_points)
+        ratio = F.col("banned_points") / F.col("total_points")
+        records.append(devices.select(F.lit(rule).alias("rule"), "deviceId", "total_points", "banned_points",
+                                      ratio.alias("banned_ratio"), (ratio > threshold).alias("is_violator")))
+    return ws.save("curfew_records", functools.reduce(DataFrame.unionByName, records))
+
+
 def live_truck_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each truck's latest position, standing time and target, from the pings read as a stream."""
     _, targets = load_places(spark, tables_dir)
