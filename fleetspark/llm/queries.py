@@ -78,7 +78,7 @@ def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's text without line runs of 50 words or more that an earlier place has."""
+    """Each document's text without passages of 50 words or more that an earlier place has."""
     return lines.remove_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
