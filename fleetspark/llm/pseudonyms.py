@@ -96,9 +96,20 @@ def _card(value: str, key: bytes, back: bool) -> str | None:
     return _refill(value, body + luhn_digit(body))
 
 
+def _dialled(number: str) -> bool:
+    """Whether area code and exchange begin as those in service do."""
+    return number[0] not in "01" and number[3] not in "01"
+
+
 def _phone(value: str, key: bytes, back: bool) -> str:
     digits = re.sub(r"\D", "", value)
     country, number = digits[:-10], digits[-10:]
+    if not _dialled(number):
+        # Stays among such numbers, because without country code and brackets only the others are found.
+        while True:
+            number = f"{permute(int(number), 10 ** 10, key, 'phone', back):010}"
+            if not _dialled(number):
+                return _refill(value, country + number)
     lowest = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
     moved = _permute_digits([int(d) - low for d, low in zip(number, lowest)], [10 - low for low in lowest],
                             key, "phone", back)
@@ -172,7 +183,9 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "date": (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])", _date),
     "ip": (r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", _address),
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
-    "phone": (r"(?<![\d.])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)", _phone),
+    # With country code or brackets, any area code and exchange.
+    "phone": (r"(?<![\d.])(?:(?:\+?1[ .-]?)?\(\d{3}\) ?\d{3}|(?:\+1[ .-]?|1[ .-])\d{3}[ .-]\d{3}"
+              r"|1?[2-9]\d\d[ .-][2-9]\d\d)[ .-]\d{4}(?!\d)", _phone),
     "card": (r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])", _card),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
