@@ -24,6 +24,11 @@ ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
+# Numbers of digits on payment cards, the usual ones first.
+CARD_LENGTHS = (16, 15, 19, 18, 17, 14, 13)
+_GROUP = re.compile(r"[ -]?([0-9]+)")
+_DASHED = re.compile(r"-(?![0-9])")
+
 _HEX = "0123456789abcdef"
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
@@ -87,10 +92,28 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def _card(value: str, key: bytes, back: bool) -> str | None:
-    digits = re.sub(r"\D", "", value)
-    if luhn_digit(digits[:-1]) != digits[-1]:
+def _card_from(text: str, start: int) -> tuple[int, int] | None:
+    """Rank of its length and end of the likeliest valid card number of whole digit groups from ``start`` on."""
+    digits, at, found = "", start, []
+    while len(digits) < max(CARD_LENGTHS) and (group := _GROUP.match(text, at)):
+        digits, at = digits + group[1], group.end()
+        if len(digits) in CARD_LENGTHS and luhn_digit(digits[:-1]) == digits[-1] and not _DASHED.match(text, at):
+            found.append((CARD_LENGTHS.index(len(digits)), at))
+    return min(found, default=None)
+
+
+def _card_end(text: str, start: int) -> int | None:
+    """End of the card number that begins at ``start``, unless a likelier one begins inside it."""
+    best = _card_from(text, start)
+    if best is None:
         return None
+    inside = [group.start(1) for group in _GROUP.finditer(text, start, best[1])][1:]
+    rivals = [_card_from(text, i) for i in inside]
+    return None if any(r and r[0] < best[0] for r in rivals) else best[1]
+
+
+def _card(value: str, key: bytes, back: bool) -> str:
+    digits = re.sub(r"\D", "", value)
     # The first digit names the kind of card and stays.
     body = digits[0] + _permute_characters(digits[1:-1], key, f"card {digits[0]}", back)
     return _refill(value, body + luhn_digit(body))
@@ -186,7 +209,8 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     # With country code or brackets, any area code and exchange.
     "phone": (r"(?<![\d.])(?:(?:\+?1[ .-]?)?\(\d{3}\) ?\d{3}|(?:\+1[ .-]?|1[ .-])\d{3}[ .-]\d{3}"
               r"|1?[2-9]\d\d[ .-][2-9]\d\d)[ .-]\d{4}(?!\d)", _phone),
-    "card": (r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])", _card),
+    # Where a card number may begin; other numbers can stand before and behind it.
+    "card": (r"(?<![\d.])(?<!(?<!\d)-)[0-9](?:[ -]?[0-9]){12}", _card),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 # A text without any of these holds none of the kinds.
@@ -199,14 +223,20 @@ def pseudonymize(text: str, key: bytes, back: bool = False) -> tuple[str, list[s
     if not _HINT.search(text):
         return text, kinds
 
-    def replace(match: re.Match) -> str:
-        moved = KINDS[match.lastgroup][1](match.group(), key, back)
-        if moved is None:
-            return match.group()
-        kinds.append(match.lastgroup)
-        return moved
-
-    return _ANY.sub(replace, text), kinds
+    parts, done, at = [], 0, 0
+    while match := _ANY.search(text, at):
+        kind, start, end = match.lastgroup, match.start(), match.end()
+        if kind == "card" and (end := _card_end(text, start)) is None:
+            # The next group of digits may begin one, or another kind.
+            at = _GROUP.match(text, start).end()
+            continue
+        at = end
+        moved = KINDS[kind][1](text[start:end], key, back)
+        if moved is not None:
+            kinds.append(kind)
+            parts += [text[done:start], moved]
+            done = end
+    return "".join([*parts, text[done:]]), kinds
 
 
 def pseudonymize_documents(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
