@@ -6,8 +6,8 @@ and the neighbour lists of all shards are united.  Then every vector is
 searched in the shard of its nearest centre: a greedy search from the shard's
 medoid reaches its surroundings, and the search expands from every vector
 within range until no further one appears.  What it finds is verified in double
-precision.  A brute-force audit of some vectors measures the recall; while it
-is too low, the shards overlap more.
+precision.  A brute-force audit of some vectors, small groups included, measures
+the recall; while it is too low, the shards overlap more.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ FRONTIER = 1 << 13
 # The search also passes through vectors that miss the wanted cosine by this much.
 SLACK = 0.03
 AUDIT_ROWS = 400
+# Vectors with at most this many links are audited in addition, because a crowd of near copies would hide their losses.
+FEW_LINKS = 20
 MIN_RECALL = 0.995
 
 
@@ -215,8 +217,16 @@ def _centres(vectors: DataFrame) -> dict[int, np.ndarray]:
 
 
 def _audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of some vectors, counted by brute force, that ``links`` has."""
-    chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(AUDIT_ROWS).select("vec_id", "label", "embedding").toPandas()
+    """Mean share of a vector's links, counted by brute force, that ``links`` has.
+
+    Taken over some of all vectors and some of those in small groups, as far as they have links.
+    """
+    # A vector that only the other one's search linked may appear as a root alone.
+    linked = links.filter("n_links > 0 or root != vec_id").select(F.explode(F.array("vec_id", "root")).alias("vec_id")).distinct()
+    few = links.groupBy("vec_id").agg(F.sum("n_links").alias("n")).filter(F.col("n") <= FEW_LINKS).join(linked, "vec_id")
+    picked = [x.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(AUDIT_ROWS) for x in (vectors, few)]
+    chosen = vectors.join(F.broadcast(picked[0].union(picked[1]).distinct()), "vec_id") \
+        .select("vec_id", "label", "embedding").toPandas()
     if not len(chosen):
         return 1.0
     ids, labels, units = chosen["vec_id"].to_numpy(), chosen["label"].to_numpy(), unit_vectors(chosen["embedding"])
@@ -232,8 +242,8 @@ def _audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
 
     true = vectors.mapInPandas(count, "vec_id long, true long").groupBy("vec_id").agg(F.sum("true").alias("true"))
     both = true.join(links.groupBy("vec_id").agg(F.sum("n_links").alias("found")), "vec_id")
-    row = both.agg(F.sum(F.least("true", "found")), F.sum("true")).first()
-    return row[0] / row[1] if row[1] else 1.0
+    share = both.filter(F.col("true") > 0).agg(F.avg(F.least("true", "found") / F.col("true"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def near_vectors(table: DataFrame, threshold: float = 0.98) -> DataFrame:

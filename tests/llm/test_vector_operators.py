@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from fleetspark.llm import curves, vector_graph
 
@@ -67,3 +68,15 @@ def test_hilbert_curve_moves_by_one_cell():
     keys = curves.hilbert_keys(grid, 3)
     assert sorted(keys) == list(range(512))
     assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_audit_sees_losses_beside_a_crowd(spark):
+    random_ = np.random.default_rng(4)
+    crowd, pairs = np.repeat(random_.normal(size=(1, 32)), 60, axis=0), np.repeat(random_.normal(size=(20, 32)), 2, axis=0)
+    points = np.concatenate([crowd, pairs]) + random_.normal(size=(100, 32)) * 1e-3
+    vectors = spark.createDataFrame([(i, 0, x.tolist(), 1) for i, x in enumerate(points)],
+                                    "vec_id long, label int, embedding array<double>, copies long")
+    # Ten pairs are linked from one side only.
+    links = [(i, 59, 0) for i in range(60)] + [(i, int(i % 2 or i >= 80), i - i % 2) for i in range(60, 100)]
+    found = vector_graph._audit(vectors, spark.createDataFrame(links, "vec_id long, n_links long, root long"), 0.98)
+    assert found == pytest.approx(0.9)
