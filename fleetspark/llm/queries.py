@@ -17,6 +17,7 @@ from fleetspark.llm import (
     mixing,
     packing,
     pseudonyms,
+    repetition,
     sharding,
     toxicity,
     vector_graph,
@@ -101,3 +102,21 @@ def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings found for every fiftieth one."""
     return curves.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of runs, the longest one, and digests of all runs and of the text without them.
+
+    Of equally long runs the first counts, then the one of the smaller period.
+    """
+    found = repetition.collapse_runs(docs.select("doc_id", "text"))
+    listed = F.concat_ws("", F.transform("runs", lambda r: F.concat(
+        r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n"))))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period"))))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("run"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "run.start", (-F.col("run.shortness")).alias("length"), "run.period",
+        F.expr("-1000 * run.shortness div run.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
