@@ -1,7 +1,8 @@
 """The operators of this package applied to whole tables of a folder.
 
 Each function takes ``(spark, tables_dir)``; ``tables_dir`` holds
-``documents.parquet``, ``embeddings.parquet`` and ``labels.parquet``.
+``documents.parquet``, ``embeddings.parquet``, ``labels.parquet`` and
+``benchmark.parquet``.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.llm import (
+    block_search,
     curves,
     jaccard,
     language,
@@ -19,6 +21,7 @@ from fleetspark.llm import (
     pseudonyms,
     repetition,
     sharding,
+    signatures,
     toxicity,
     vector_graph,
 )
@@ -104,6 +107,16 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curves.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return signatures.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
+
+
+def largest_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    return block_search.largest_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document the number of runs, the longest one, and digests of all runs and of the text without them.
 
