@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.scratch import Scratch
+from fleetspark.llm.vectors import distinct_vectors
 
 STEPS = 256
 # Weights beyond this count as this, so that products of a thousand components fit 64 bits.
@@ -128,11 +129,7 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, steps: in
         .withColumn("same", F.xxhash64("weights")))
 
     # One more than asked for, since a query's own id can be among them.
-    smallest = Window.partitionBy("same").orderBy("vec_id")
-    classes = (
-        rows.select("same", "vec_id", "weights", F.dense_rank().over(smallest).alias("place")).filter(F.col("place") <= k + 1)
-        .groupBy("same").agg(F.first("weights").alias("weights"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
-    )
+    classes = distinct_vectors(rows, "weights", k + 1)
     strongest = F.slice(F.array_sort(F.transform(
         "weights", lambda x, i: F.struct((-F.abs(x)).alias("size"), F.when(x < 0, -i - 1).otherwise(i).alias("term")))), 1, 3)
     ordered = scratch.save(classes.withColumn("strongest", strongest["term"]))

@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.groups import whole_groups
 from fleetspark.llm.scratch import Scratch
-from fleetspark.llm.vectors import cosines, unit_vectors, usable_vectors
+from fleetspark.llm.vectors import cosines, distinct_vectors, unit_vectors, usable_vectors
 
 CURVES = 16
 # Share of all vectors that a query meets on each curve.
 WINDOW_SHARE = 0.07
 DIRECTIONS = 8
 BITS = 6
-# Low bits of a place on a curve come from the id, so that copies of one vector spread over several blocks.
-ID_BITS = 14
+# Low bits of a place on a curve come from a hash, so that vectors in one cell spread over several blocks.
+TIE_BITS = 14
 # Vectors in a block, and the most blocks of a curve; beyond them the blocks grow.
 BLOCK_ROWS = 2_000
 MAX_BLOCKS = 4_096
@@ -74,32 +74,53 @@ def curve_keys(units: np.ndarray, curve: int, seed: int = 0) -> np.ndarray:
 
 
 def _nearest_in_block(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """The ``k`` nearest candidates of each query within its block."""
+    """The ``k`` nearest vectors of each query within its block, itself included; ties to the smaller ``first`` id."""
     for frame in whole_groups(frames, ["curve", "block"]):
         found = []
         for _, part in frame.groupby(["curve", "block"], sort=False):
             asks = part["asks"].to_numpy()
             if asks.all() or not asks.any():
                 continue
-            ids, units = part["vec_id"].to_numpy(), unit_vectors(part["embedding"])
-            query_ids, queries, ids, units = ids[asks], units[asks], ids[~asks], units[~asks]
+            same, first, units = part["same"].to_numpy(), part["first"].to_numpy(), unit_vectors(part["embedding"])
+            asking, queries, same, first, units = same[asks], units[asks], same[~asks], first[~asks], units[~asks]
             for start in range(0, len(queries), 512):
                 close = queries[start:start + 512] @ units.T
-                close[query_ids[start:start + 512, None] == ids[None]] = -2
-                least = np.partition(close, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+                least = np.partition(close, -min(k, len(same)), axis=1)[:, -min(k, len(same))]
                 # Rounding may differ between equal vectors here, so near ties are kept and ranked exactly.
-                row, column = np.nonzero((close >= least[:, None] - 1e-9) & (close > -1.5))
+                row, column = np.nonzero(close >= least[:, None] - 1e-9)
                 score = cosines(queries[start + row], units[column])
-                order = np.lexsort((ids[column], -score, row))
+                order = np.lexsort((first[column], -score, row))
                 row = row[order]
                 rank = np.arange(len(row)) - np.searchsorted(row, row)
                 best = order[rank < k]
-                found.append(pd.DataFrame({"query_id": query_ids[start + row[rank < k]], "vec_id": ids[column[best]],
+                found.append(pd.DataFrame({"query": asking[start + row[rank < k]], "found": same[column[best]],
                                            "score": score[best]}))
         if found:
             yield pd.concat(found)
 
 
+_PAIRS = "query long, found long, score double"
+
+
+def _usable(vectors: DataFrame, *more: Column) -> DataFrame:
+    return usable_vectors(vectors.select(F.col("vec_id").cast("long"), "embedding", *more)) \
+        .withColumn("same", F.xxhash64("embedding"))
+
+
+def _listed(pairs: DataFrame, rows: DataFrame, classes: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best ids of each row of ``rows``, from pairs of different vectors."""
+    of_vector, of_row = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"), \
+        Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ids = classes.select(F.col("same").alias("found"), F.explode("ids").alias("vec_id"))
+    best = pairs.groupBy("query", "found").agg(F.max("score").alias("score")).join(ids, "found") \
+        .withColumn("rank", F.row_number().over(of_vector)).filter(F.col("rank") <= k + 1)
+    return (
+        rows.select(F.col("vec_id").alias("query_id"), F.col("same").alias("query")).distinct().join(best.drop("rank"), "query")
+        .filter("vec_id != query_id").withColumn("rank", F.row_number().over(of_row)).filter(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
+    )
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, curves: int = CURVES,
                        window_share: float = WINDOW_SHARE) -> DataFrame:
     """The ``k`` nearest vectors found for each row of ``vectors`` that ``is_query`` selects.
@@ -109,6 +130,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, curves:
     and ``score``, the cosine in double precision; ties go to the smaller id.
     A row never finds its own id.  Vectors that are null, zero or not finite
     take no part.  With fewer than ``k`` other vectors all are returned.
+
+    Equal vectors have one place on the curves, however many they are; of them
+    only the smallest ids can be in a list.
     """
     scratch = Scratch(vectors.sparkSession, "curves")
 
@@ -116,53 +140,54 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, curves:
         for frame in frames:
             if len(frame):
                 units = unit_vectors(frame["embedding"])
-                spread = frame["vec_id"].to_numpy() * 0x9E3779B1 % (1 << 32) >> (32 - ID_BITS)
-                frame["places"] = list(np.stack([curve_keys(units, c) << ID_BITS | spread for c in range(curves)], axis=1))
-                yield frame
-
-    usable = usable_vectors(vectors.select(F.col("vec_id").cast("long"), "embedding", is_query.alias("asks")))
-    placed = scratch.save(usable.mapInPandas(
-        places, f"vec_id long, embedding {usable.schema['embedding'].dataType.simpleString()}, asks boolean, "
-                "places array<long>"))
+                spread = frame["same"].to_numpy().view(np.uint64) >> np.uint64(64 - TIE_BITS)
+                yield frame.assign(places=list(np.stack(
+                    [curve_keys(units, c) << TIE_BITS | spread.astype(np.int64) for c in range(curves)], axis=1)))
+
+    rows = scratch.save(_usable(vectors, is_query.alias("asks")))
+    classes = scratch.save(distinct_vectors(rows, "embedding", k + 1))
+    asked = rows.filter("asks")
+    vector_type = rows.schema["embedding"].dataType.simpleString()
+    placed = scratch.save(
+        classes.join(asked.select("same", F.lit(True).alias("asks")).distinct(), "same", "left")
+        .select("same", F.col("ids")[0].alias("first"), "embedding", F.coalesce("asks", F.lit(False)).alias("asks"))
+        .mapInPandas(places, f"same long, first long, embedding {vector_type}, asks boolean, places array<long>"))
     blocks = min(MAX_BLOCKS, max(1, -(-placed.count() // BLOCK_ROWS)))
-    points = placed.select("vec_id", "embedding", "asks", F.posexplode("places").alias("curve", "place"))
+    columns = ["same", "first", "embedding", "asks"]
+    points = placed.select(*columns, F.posexplode("places").alias("curve", "place"))
     cuts = F.lit(None).cast("array<long>") if blocks == 1 else F.percentile_approx(
         "place", [i / blocks for i in range(1, blocks)], 10 * MAX_BLOCKS)
     edges = F.broadcast(points.groupBy("curve").agg(cuts.alias("cuts")))
     # The block of a place is the number of cuts at or below it.
     block = F.coalesce(F.size(F.filter("cuts", lambda cut: cut <= F.col("place"))), F.lit(0))
     located = points.join(edges, "curve").withColumn("block", F.when(F.col("cuts").isNull(), 0).otherwise(block)) \
-        .select("curve", "block", "vec_id", "embedding", "asks")
+        .select("curve", "block", *columns)
     reach = int(np.ceil(blocks * window_share / 2))
-    asked = located.filter("asks").withColumn("block", F.explode(F.sequence(
+    asking = located.filter("asks").withColumn("block", F.explode(F.sequence(
         F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(blocks - 1)))))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        located.withColumn("asks", F.lit(False)).unionByName(asked)
+    pairs = (
+        located.withColumn("asks", F.lit(False)).unionByName(asking)
         .repartition("curve", "block").sortWithinPartitions("curve", "block")
-        .mapInPandas(lambda frames: _nearest_in_block(frames, k), "query_id long, vec_id long, score double")
-        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        .mapInPandas(lambda frames: _nearest_in_block(frames, k + 1), _PAIRS)
     )
+    return _listed(pairs, asked, classes, k)
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: int = 200, k: int = 5) -> float:
     """Share of the true ``k`` nearest vectors in ``found``, over the first ``queries`` queries by hashed id."""
     chosen = found.select("query_id").distinct().orderBy(F.xxhash64("query_id")).limit(queries)
-    usable = usable_vectors(vectors.select(F.col("vec_id").cast("long"), "embedding"))
-    asked = usable.join(F.broadcast(chosen), F.col("vec_id") == F.col("query_id")).select("vec_id", "embedding").toPandas()
-    if not len(asked):
+    rows = _usable(vectors)
+    classes = distinct_vectors(rows, "embedding", k + 1)
+    asked = rows.join(F.broadcast(chosen), F.col("vec_id") == F.col("query_id")).drop("query_id")
+    asks = asked.select("same", "embedding").toPandas().drop_duplicates("same").assign(asks=True, first=0, curve=0, block=0)
+    if not len(asks):
         return 1.0
-    ids, units = asked["vec_id"].to_numpy(), unit_vectors(asked["embedding"])
 
     def nearest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            asks = pd.DataFrame({"vec_id": ids, "embedding": list(units), "asks": True})
-            yield from _nearest_in_block(iter([pd.concat([frame.assign(asks=False), asks]).assign(curve=0, block=0)]), k)
+            yield from _nearest_in_block(iter([pd.concat([frame.assign(asks=False, curve=0, block=0), asks])]), k + 1)
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    true = usable.mapInPandas(nearest, "query_id long, vec_id long, score double").distinct() \
-        .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    pairs = classes.select("same", F.col("ids")[0].alias("first"), "embedding").mapInPandas(nearest, _PAIRS)
+    true = _listed(pairs, asked, classes, k)
     hits = true.join(found.select("query_id", "vec_id"), ["query_id", "vec_id"], "left_semi").count()
     return hits / max(1, true.count())

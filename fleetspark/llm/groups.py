@@ -24,6 +24,13 @@ def whole_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[p
         yield pd.concat(held, ignore_index=True)
 
 
+def small_batches(batches: Iterable[pd.DataFrame], rows: int = 1_000) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of at most ``rows``, so that what is made of their texts stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def spanning_links(rows: Iterable[np.ndarray], count: int) -> Iterator[tuple[int, int]]:
     """Links that join the same components as a whole adjacency matrix, at most ``count - 1``.
 

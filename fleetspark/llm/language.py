@@ -114,7 +114,8 @@ def train_prototypes(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> dict
             units = _unit(bundle(batch["text"].tolist()))
             for lang, rows in batch.groupby("lang").indices.items():
                 totals[lang] = totals.get(lang, 0) + units[rows].sum(axis=0, dtype=np.float64)
-        yield pd.DataFrame({"lang": list(totals), "total": list(totals.values())})
+        if totals:
+            yield pd.DataFrame({"lang": list(totals), "total": list(totals.values())})
 
     parts = known.select("lang", "text").mapInPandas(sums, "lang string, total array<double>")
     totals = (
@@ -130,7 +131,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     """``docs`` with ``lang_pred`` and ``lang_score`` (cosine, 0 to 1), replacing columns of these names.
 
     A null text, a text without letters and an empty set of prototypes give
-    ``und`` and 0.  Ties go to the first language in code point order.
+    ``und`` and 0.  Ties go to the first language in code point order.  Texts
+    are read in pieces of 65,536 characters, each as if blanks stood around it.
     """
     names = sorted(prototypes)
     matrix = _unit(np.array([prototypes[n] for n in names], dtype=np.float32).reshape(len(names), DIMENSIONS))

@@ -213,11 +213,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     repeats = repeated_passages(docs.select("doc_id", "text"), min_words)
     kept = docs.drop("removed_lines")
     # Only texts with repeats go through Python.
-    changed = F.pandas_udf(cut, "text string, lines int")(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats")
+    changed = F.pandas_udf(cut, "text string, lines int")(F.when(F.col("repeats").isNotNull(), F.col("row.text")), "repeats")
     return (
-        kept.withColumn("doc_key", F.xxhash64("doc_id", "text")).join(repeats, "doc_key", "left")
-        .withColumn("_cut", changed)
-        .select(*[F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.col("_cut.text")).alias("text")
-                  if c == "text" else F.col(c) for c in kept.columns],
-                F.col("_cut.lines").alias("removed_lines"))
+        kept.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_key")).join(repeats, "doc_key", "left")
+        .withColumn("cut", changed)
+        .select(*[F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(F.col("cut.text")).alias("text")
+                  if c == "text" else F.col(f"row.`{c}`") for c in kept.columns],
+                F.col("cut.lines").alias("removed_lines"))
     )

@@ -80,3 +80,14 @@ def test_audit_sees_losses_beside_a_crowd(spark):
     links = [(i, 59, 0) for i in range(60)] + [(i, int(i % 2 or i >= 80), i - i % 2) for i in range(60, 100)]
     found = vector_graph._audit(vectors, spark.createDataFrame(links, "vec_id long, n_links long, root long"), 0.98)
     assert found == pytest.approx(0.9)
+
+
+def test_ties_among_many_copies_go_to_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(curves, "BLOCK_ROWS", 50)
+    points = np.random.default_rng(6).normal(size=(900, 16))
+    points[600:] = points[600]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = curves.nearest_neighbours(table, table["vec_id"] % 50 == 0).filter("query_id >= 600").toPandas()
+    for query, part in found.groupby("query_id"):
+        assert part.sort_values("rank")["vec_id"].tolist() == [i for i in range(600, 606) if i != query][:5]
+    assert found["query_id"].nunique() == 6
