@@ -4,9 +4,9 @@ The shuffled documents of a source queue up.  A document's virtual finish
 time is the number of source words up to its end divided by the source's
 weight, so a heavier source advances faster.  All documents are then sorted
 by finish time and the order is cut where the word budget is reached.
-A source may be queued again, up to ``max_repeats`` times in all.  It queues no
-more than its target: its last document is cut there, so that even a source of
-few long documents meets its weight.
+A source may be queued again, up to ``max_repeats`` times in all.  The one document
+of each source that is under way when the budget runs out queues word by word, so
+that even a source of few long documents meets its weight.
 
 Everything is DataFrame code: totals run over ranges of hashed ids and of
 finish times, so no task holds a whole source.
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.llm.running import with_total_before
+from fleetspark.llm.running import range_bits, range_of_hash, range_of_share, with_total_before
 from fleetspark.llm.scratch import Scratch
 
 # Weights of the sources in code point order, repeating.
@@ -27,8 +27,6 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 # Words are separated by the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
-# Ranges per source and per mix in which running totals are sorted; a power of two.
-RANGE_BITS = 10
 
 
 def word_count(text: Column) -> Column:
@@ -82,40 +80,40 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_rep
     scratch = Scratch(docs.sparkSession, "mix")
     # The key is never null, so that a null source joins with itself.
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    order_hash = F.xxhash64(F.col("doc_id"), F.lit(seed))
     rows = scratch.save(docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), "source", key.alias("source_key"),
-        word_count(F.col("text")).alias("size"), order_hash.alias("place"),
-        F.shiftrightunsigned(order_hash.bitwiseXOR(F.lit(-(1 << 63))), 64 - RANGE_BITS).alias("range"),
+        word_count(F.col("text")).alias("size"), F.xxhash64(F.col("doc_id"), F.lit(seed)).alias("place"),
         F.monotonically_increasing_id().alias("row_id"),
     ))
+    bits = range_bits(rows.count())
     sources = scratch.save(source_targets(
         rows.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")), weights, max_repeats))
-    queued = with_total_before(rows, "size", ["source_key"], "range",
+    queued = with_total_before(rows.withColumn("range", range_of_hash(F.col("place"), bits)), "size", ["source_key"], "range",
                                ["place", "doc_id", "text_hash", "row_id"], "ahead")
-    rounds = F.when(F.col("source_size") > 0, F.ceil(F.col("target") / F.col("source_size"))).otherwise(1)
-    start = F.col("turn") * F.col("source_size") + F.col("ahead")
-    left = F.greatest(F.round("target").cast("long") - start, F.lit(0))
-    # A document that offers no words adds to no total, so it can stay in its hashed range.
-    by_finish = F.floor(F.col("finish") / F.col("horizon") * (1 << RANGE_BITS)).cast("long")
+    # Turns that begin before the budget is spent.
+    turns = F.when(F.col("source_size") > 0, F.ceil(F.col("target") / F.col("source_size"))).otherwise(1)
+    under_way = (F.col("start") < F.col("weight") * F.col("horizon")) & \
+        (F.col("start") + F.col("size") > F.col("weight") * F.col("horizon"))
+    part = F.when(under_way, 1).otherwise(F.greatest("size", F.lit(1)))
     offers = scratch.save(
-        queued.drop("source").join(sources.drop("source"), "source_key")
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(rounds, F.lit(max_repeats)).cast("int") - 1)))
-        .withColumn("offered", F.least("size", left))
-        .withColumn("queued", (F.col("offered") > 0) | ((F.col("size") == 0) & (F.col("turn") == 0) & (left > 0)))
-        .filter("turn = 0 or queued")
-        .withColumn("finish", (start + F.col("offered")) / F.col("weight"))
-        .withColumn("range", F.when(F.col("offered") > 0, by_finish).otherwise(F.col("range")))
+        queued.drop("source", "range").join(sources.drop("source"), "source_key")
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(turns, F.lit(max_repeats)).cast("int") - 1)))
+        .filter("turn = 0 or size > 0")
+        .withColumn("start", F.col("turn") * F.col("source_size") + F.col("ahead"))
+        .withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), part)))
+        .withColumn("offered", F.when(under_way, 1).otherwise(F.col("size")).cast("long"))
+        .withColumn("finish", (F.col("start") + F.col("from") + F.col("offered")) / F.col("weight"))
+        .withColumn("range", F.coalesce(range_of_share(F.col("finish") / F.nullif("horizon", F.lit(0.0)), bits), F.lit(0)))
     )
     budget = F.broadcast(sources.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("budget")))
     in_order = with_total_before(offers, "offered", [], "range",
                                  ["finish", "source_key", "place", "doc_id", "text_hash", "row_id", "turn"], "sent")
     words = F.greatest(F.least("offered", F.col("budget") - F.col("sent")), F.lit(0))
-    copy = F.col("queued") & ((F.col("size") == 0) | (words > 0))
+    served = F.when(F.col("sent") < F.col("budget"), F.col("turn") + 1).otherwise(0)
     return (
         in_order.join(budget)
         .groupBy("row_id", "doc_id", "text_hash", "size", "source_size", "target")
-        .agg(F.sum(copy.cast("int")).alias("copies"), F.sum(words).alias("taken"))
+        .agg(F.max(served).alias("copies"), F.sum(words).alias("taken"))
         .drop("row_id")
     )
 

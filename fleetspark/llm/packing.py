@@ -15,11 +15,12 @@ import base64
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.llm.running import with_total_before
+from fleetspark.llm.running import range_bits, range_of_hash, range_of_share, with_total_before
 from fleetspark.llm.scratch import Scratch
 
 SEQUENCE_TOKENS = 2048
@@ -31,39 +32,43 @@ END_ID = 1
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How that tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Ranges in which running totals are sorted; a power of two.
-RANGE_BITS = 10
+# Strings that the tokenizer turns into one id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
-def tokenize(docs: DataFrame, ranks_file: str, end_id: int = END_ID) -> DataFrame:
-    """``docs`` with ``ids``: token ids as little-endian unsigned 32-bit numbers, closed by ``end_id``.
+def tokenize(docs: DataFrame, ranks_file: str, end_id: int = END_ID, id_bytes: int = 4) -> DataFrame:
+    """``docs`` with ``ids``: token ids as little-endian unsigned numbers of ``id_bytes``, closed by ``end_id``.
 
-    A null text has only the closing id.  Strings of special tokens are
-    ordinary text.  ``ids`` replaces a column of that name.
+    A null text has only the closing id.  ``ids`` replaces a column of that name.
     """
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import array
-
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
         for texts in batches:
-            yield pd.Series([array.array("I", [*encoding.encode_ordinary(t or ""), end_id]).tobytes() for t in texts])
+            yield pd.Series([np.array([*encoding.encode(t or "", allowed_special="all"), end_id], dtype=f"<u{id_bytes}").tobytes()
+                             for t in texts])
 
     return docs.withColumn("ids", F.pandas_udf(encode, "binary")("text"))
 
 
+def _widened(ids: pd.Series) -> pd.Series:
+    """Ids of two bytes as ids of four."""
+    return ids.map(lambda x: np.frombuffer(x, dtype="<u2").astype("<u4").tobytes())
+
+
 def pack_documents(docs: DataFrame, ranks_file: str | None = None, shares: dict[str, float] | None = None,
-                   sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+                   sequence_tokens: int = SEQUENCE_TOKENS, id_bytes: int = 2) -> DataFrame:
     """Pieces of documents and their places in the sequences.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.
     ``shares`` are the token shares of the sources in each window (unlisted
     sources have none until the others end); by default each source has its
     share of all tokens, so that all last to the end.  The tokenizer's rank file
-    is by default the one in the folder that ``TOKENIZER_DIR`` names.
+    is by default the one in the folder that ``TOKENIZER_DIR`` names.  Ids travel
+    as numbers of ``id_bytes``; a vocabulary of more than 65,536 ids needs 4.
 
     Returns per piece ``doc_id``, ``start`` (its document's ids before it),
     ``length``, ``ids`` (as in ``tokenize``), ``doc_tokens``, ``sequence_id`` and
@@ -72,14 +77,13 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, shares: dict[
     """
     scratch = Scratch(docs.sparkSession, "packing")
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    order_hash = F.xxhash64("doc_id")
     # The key is never null, so that a null source joins with itself.
-    tokens = scratch.save(tokenize(docs.select("doc_id", "text", "source"), ranks_file).select(
+    tokens = scratch.save(tokenize(docs.select("doc_id", "text", "source"), ranks_file, id_bytes=id_bytes).select(
         F.monotonically_increasing_id().alias("row_id"), "doc_id",
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key"),
-        order_hash.alias("place"), (F.length("ids") / 4).cast("long").alias("doc_tokens"), "ids"))
-    rows = tokens.drop("ids").withColumn(
-        "range", F.shiftrightunsigned(F.col("place").bitwiseXOR(F.lit(-(1 << 63))), 64 - RANGE_BITS))
+        F.xxhash64("doc_id").alias("place"), (F.length("ids") / id_bytes).cast("long").alias("doc_tokens"), "ids"))
+    bits = range_bits(tokens.count())
+    rows = tokens.drop("ids").withColumn("range", range_of_hash(F.col("place"), bits))
 
     sources = rows.groupBy("source_key").agg(F.sum("doc_tokens").alias("source_tokens"))
     if shares is None:
@@ -99,8 +103,7 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, shares: dict[
         queued.join(quanta, "source_key").withColumn("packet", F.explode(starts))
         .withColumn("size", F.least(F.lit(sequence_tokens), F.col("doc_tokens") - F.col("packet")))
         .withColumn("window", F.ceil((F.col("ahead") + F.col("packet") + F.col("size")) / F.col("quantum")))
-        .withColumn("range", F.least(F.floor(F.col("window") * window_tokens * (1 << RANGE_BITS) / F.col("all_tokens")),
-                                     F.lit(2 << RANGE_BITS)))
+        .withColumn("range", range_of_share(F.col("window") * window_tokens / F.col("all_tokens"), bits))
         .select("row_id", "packet", "size", "source_key", "ahead", "window", "range"))
     placed = with_total_before(packets, "size", [], "range",
                                ["window", "source_key", "ahead", "row_id", "packet"], "position")
@@ -114,6 +117,7 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, shares: dict[
         .select("row_id", (F.col("packet") + F.col("from") - F.col("position")).alias("start"), "length",
                 "sequence_id", (F.col("from") - F.col("sequence_id") * sequence_tokens).alias("offset"))
     )
-    cut = F.substring("ids", (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
+    cut = F.substring("ids", (F.col("start") * id_bytes + 1).cast("int"), (F.col("length") * id_bytes).cast("int"))
+    cut = F.pandas_udf(_widened, "binary")(cut) if id_bytes == 2 else cut
     return tokens.select("row_id", "doc_id", "doc_tokens", "ids").join(pieces, "row_id").select(
         "doc_id", "start", "length", cut.alias("ids"), "doc_tokens", "sequence_id", "offset")

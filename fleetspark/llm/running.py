@@ -6,6 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Rows that one range of a running total holds about, and the fewest ranges as a power of two.
+RANGE_ROWS = 100_000
+LEAST_BITS = 10
+
+
+def range_bits(rows: int) -> int:
+    """The number of ranges for so many rows, as a power of two."""
+    return max(LEAST_BITS, (rows // RANGE_ROWS).bit_length())
+
+
+def range_of_hash(value: Column, bits: int) -> Column:
+    """Range of a 64-bit hash in its numeric order."""
+    return F.shiftrightunsigned(value.bitwiseXOR(F.lit(-(1 << 63))), 64 - bits)
+
+
+def range_of_share(share: Column, bits: int) -> Column:
+    """Range of a number from 0 on: equal ranges up to 1, and ever wider ones beyond."""
+    far = (1 << bits) + F.floor(F.log2(share) * (1 << bits - 3))
+    return F.when(share < 1, F.floor(share * (1 << bits))).otherwise(far).cast("long")
+
+
 def with_total_before(rows: DataFrame, value: str, groups: list[str], bucket: str,
                       order: list[str | Column], name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows that come earlier in the group.
