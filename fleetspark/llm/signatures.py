@@ -31,7 +31,7 @@ from fleetspark.operators.util import broadcast_if_small
 
 # Documents and bytes of text in a block.
 BLOCK_DOCS = 512
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 20
 # A row has at least so many bits for each term of its document, up to the most bits.
 BITS_PER_TERM = 8
 MOST_BITS = 1 << 21
