@@ -124,7 +124,8 @@ def _within(max_distance_m: float):
 def _jump_filter_batches(max_distance_m: float, max_gap_ms: int, restart: bool = False):
     """Filter of sorted Arrow batches, for each device or, if there is a column
     ``_stretch``, for each stretch of a device.  A long gap ends the track, or with
-    ``restart`` starts its next piece and ``_piece`` (from 1 per stretch) is added."""
+    ``restart`` starts its next piece and ``_piece`` is added: from 1 per stretch, or
+    from 0 where ``_opens`` is false and the stretch goes on with the piece before."""
     within = _within(max_distance_m)
 
     def run(batches):
@@ -144,13 +145,14 @@ def _jump_filter_batches(max_distance_m: float, max_gap_ms: int, restart: bool =
             pieces = np.zeros(n, dtype=np.int64)
             cut = "_stretch" in batch.schema.names
             stretch = batch.column("_stretch").to_numpy() if cut else np.zeros(n, dtype=np.int64)
+            opens = batch.column("_opens").to_pylist() if "_opens" in batch.schema.names else None
             bounds = np.flatnonzero((dev[1:] != dev[:-1]) | (stretch[1:] != stretch[:-1])) + 1
             starts = [0, *bounds.tolist()]
             ends = [*bounds.tolist(), n]
             for s, e in zip(starts, ends):
                 d = (dev[s], stretch[s])
                 if d != cur:
-                    cur, anchor, stopped, piece = d, None, False, 1
+                    cur, anchor, stopped, piece = d, None, False, int(not opens or opens[s])
                 if stopped:
                     continue
                 j = s
@@ -209,18 +211,25 @@ def track_cutoffs(df: DataFrame, max_gap_s: float = 1_800.0) -> DataFrame:
 _PING = "struct<gpsTime:bigint,latitude:double,longitude:double>"
 
 
-def _segment_steps(max_distance_m: float, gap_ms: int, segment_ms: int):
-    """For sorted pings of segments, each followed by the next segment's first
-    ``gap_ms``: by which ping a track that enters at ``entry`` enters the next
-    segment (``following``).  Only tracks that reach it have a row, and the
-    first ping of each segment, marked ``first``, has one without ``following``.
+def _reach(gap_ms: int, restart: bool) -> int:
+    """How far into a segment the first ping that a track keeps there can lie."""
+    return 2 * gap_ms if restart else gap_ms
+
+
+def _segment_steps(max_distance_m: float, gap_ms: int, segment_ms: int, restart: bool = False):
+    """For sorted pings of segments, each followed by the next segment's start:
+    by which ping a track that enters at ``entry`` enters the next segment
+    (``following``), and whether it starts a new piece there (``opens``).  Only
+    tracks that reach it have a row, and the first ping of each segment, marked
+    ``first``, has one without ``following``.
 
     Tracks that meet at one ping go on as one, so few are followed at a time.
     """
     within = _within(max_distance_m)
     ping = pa.struct([("gpsTime", pa.int64()), ("latitude", pa.float64()), ("longitude", pa.float64())])
     schema = pa.schema([("deviceId", pa.string()), ("_stretch", pa.int64()), ("entry", ping),
-                        ("following", ping), ("first", pa.bool_())])
+                        ("following", ping), ("opens", pa.bool_()), ("first", pa.bool_())])
+    reach = _reach(gap_ms, restart)
 
     def run(batches):
         current, tracks = None, []  # tracks: last kept ping and the entries that lead to it
@@ -232,11 +241,13 @@ def _segment_steps(max_distance_m: float, gap_ms: int, segment_ms: int):
                 if (device, stretch) != current:
                     current, tracks = (device, stretch), []
                     if opens:
-                        steps.append((device, stretch, (t, lat, lon), None, True))
-                apart, met = [], []
+                        steps.append((device, stretch, (t, lat, lon), None, None, True))
+                apart, met, late = [], [], []
                 for track in tracks:
                     (last_t, last_lat, last_lon), entries = track
                     if t - last_t > gap_ms:
+                        if restart:
+                            late.extend(entries)
                         continue
                     if not within(last_lat, last_lon, lat, lon):
                         apart.append(track)
@@ -246,9 +257,11 @@ def _segment_steps(max_distance_m: float, gap_ms: int, segment_ms: int):
                     else:
                         met.extend(entries)
                 if t // segment_ms > stretch:
-                    steps.extend((device, stretch, entry, (t, lat, lon), False) for entry in met)
+                    steps.extend((device, stretch, entry, (t, lat, lon), opened, False)
+                                 for entries, opened in ((met, False), (late, True)) for entry in entries)
                 else:
-                    if opens or t % segment_ms <= gap_ms:
+                    met.extend(late)
+                    if opens or t % segment_ms <= reach:
                         met.append((t, lat, lon))
                     if met:
                         apart.append(((t, lat, lon), met))
@@ -261,21 +274,23 @@ def _segment_steps(max_distance_m: float, gap_ms: int, segment_ms: int):
 
 
 def _follow_steps(table: pa.Table) -> pa.Table:
-    """Entry of each segment of one device, from its first ping on."""
+    """Entry of each segment of one device, from its first ping on, and whether a piece starts there."""
     def key(ping):
         return ping and (ping["gpsTime"], ping["latitude"], ping["longitude"])
 
     rows = sorted(table.to_pylist(), key=lambda r: (r["_stretch"], key(r["entry"])))
-    following = {(r["_stretch"], key(r["entry"])): r["following"] for r in rows}
-    stretch, entry, entries = rows[0]["_stretch"], rows[0]["entry"], []
+    following = {(r["_stretch"], key(r["entry"])): (r["following"], r["_opens"]) for r in rows}
+    stretch, entry, opens, entries = rows[0]["_stretch"], rows[0]["entry"], True, []
     while entry:
-        entries.append({"deviceId": rows[0]["deviceId"], "_stretch": stretch, "entry": entry})
-        stretch, entry = stretch + 1, following.get((stretch, key(entry)))
-    return pa.Table.from_pylist(entries, schema=pa.schema([table.schema.field(c) for c in ("deviceId", "_stretch", "entry")]))
+        entries.append({"deviceId": rows[0]["deviceId"], "_stretch": stretch, "entry": entry, "_opens": opens})
+        stretch, (entry, opens) = stretch + 1, following.get((stretch, key(entry)), (None, None))
+    return pa.Table.from_pylist(entries, schema=pa.schema(
+        [table.schema.field(c) for c in ("deviceId", "_stretch", "entry", "_opens")]))
 
 
-def _cut_long_tracks(df: DataFrame, long_tracks: DataFrame, max_distance_m: float, gap_ms: int) -> DataFrame:
-    """Add ``_stretch`` so that ``df`` can be filtered stretch by stretch.
+def _cut_long_tracks(df: DataFrame, long_tracks: DataFrame, max_distance_m: float, gap_ms: int,
+                     restart: bool = False) -> DataFrame:
+    """Add ``_stretch`` and ``_opens`` so that ``df`` can be filtered stretch by stretch.
 
     The tracks of the devices in ``long_tracks`` are cut into time segments,
     each without the pings before its entry; other tracks are one stretch.
@@ -284,28 +299,30 @@ def _cut_long_tracks(df: DataFrame, long_tracks: DataFrame, max_distance_m: floa
     segment = F.floor(F.col("gpsTime") / F.lit(segment_ms)).cast("long")
     long_tracks = broadcast_if_small(long_tracks.select("deviceId", F.lit(True).alias("_long")))
     rows = df.join(long_tracks, "deviceId", "left").withColumn("_stretch", F.when(F.col("_long"), segment).otherwise(0))
-    at_start = F.pmod(F.col("gpsTime"), F.lit(segment_ms)) <= gap_ms
+    at_start = F.pmod(F.col("gpsTime"), F.lit(segment_ms)) <= _reach(gap_ms, restart)
     steps = (
         rows.where("_long").select("deviceId", *TRACK_ORDER, F.explode(
             F.when(at_start, F.array(segment, segment - 1)).otherwise(F.array(segment))).alias("_stretch"))
         .repartition("deviceId", "_stretch").sortWithinPartitions("deviceId", "_stretch", *TRACK_ORDER)
-        .mapInArrow(_segment_steps(max_distance_m, gap_ms, segment_ms),
-                    f"deviceId string, _stretch bigint, entry {_PING}, following {_PING}, first boolean")
+        .mapInArrow(_segment_steps(max_distance_m, gap_ms, segment_ms, restart),
+                    f"deviceId string, _stretch bigint, entry {_PING}, following {_PING}, opens boolean, first boolean")
     )
     # Each step also tells that its end is an entry of the next segment; others need not be followed.
     told = steps.select("deviceId", F.explode(F.array(
-        F.struct("_stretch", "entry", "following", F.col("first").alias("used")),
+        F.struct("_stretch", "entry", "following", "opens", F.col("first").alias("used")),
         F.struct((F.col("_stretch") + 1).alias("_stretch"), F.col("following").alias("entry"),
-                 F.lit(None).cast(_PING).alias("following"), F.lit(True).alias("used")))).alias("step")).select("deviceId", "step.*")
+                 F.lit(None).cast(_PING).alias("following"), F.lit(None).cast("boolean").alias("opens"), F.lit(True).alias("used")))).alias("step")).select("deviceId", "step.*")
     entries = (
         told.where("entry is not null").groupBy("deviceId", "_stretch", "entry")
-        .agg(F.max("following").alias("following"), F.max("used").alias("used")).where("used").drop("used")
-        .groupBy("deviceId").applyInArrow(_follow_steps, f"deviceId string, _stretch bigint, entry {_PING}")
+        .agg(F.max("following").alias("following"), F.max("opens").alias("_opens"), F.max("used").alias("used"))
+        .where("used").drop("used")
+        .groupBy("deviceId").applyInArrow(_follow_steps, f"deviceId string, _stretch bigint, entry {_PING}, _opens boolean")
     )
     entered = F.struct("gpsTime", "latitude", "longitude") >= F.col("entry")
     return (
         rows.join(entries, ["deviceId", "_stretch"], "left")
         .where(F.col("_long").isNull() | entered).drop("_long", "entry")
+        .withColumn("_opens", F.coalesce("_opens", F.lit(True)))
     )
 
 
@@ -359,45 +376,63 @@ def remove_jumps(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: flo
         if not is_small:
             clustered = _join_by_device(clustered, side, how, broadcast=False)
     ordered = clustered.sortWithinPartitions(*keys, *TRACK_ORDER)
-    return ordered.mapInArrow(_jump_filter_batches(distance, gap_ms), ordered.schema).drop("_stretch")
+    return ordered.mapInArrow(_jump_filter_batches(distance, gap_ms), ordered.schema).drop("_stretch", "_opens")
 
 
-def remove_jumps_by_piece(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0) -> DataFrame:
+def remove_jumps_by_piece(df: DataFrame, max_distance_m: float = 10_000.0, max_gap_s: float = 1_800.0,
+                          segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Like ``remove_jumps``, but a ping later than ``max_gap_s`` after the last
     kept one is kept and starts the device's next piece, so no track ends early.
 
-    Adds ``_stretch`` and ``_piece``; ``number_pieces`` turns them into piece
-    numbers.  A gap between consecutive pings always starts a piece, so the
-    stretches between such gaps are filtered in parallel.
+    Adds ``_since``, ``_stretch`` and ``_piece``; ``number_pieces`` turns them into
+    piece numbers.  A gap between consecutive pings always starts a piece, so the
+    stretches between such gaps (from ``_since`` on) are filtered in parallel.
+    Those of more than ``segment_rows`` pings are cut into time segments.
     """
     gap_ms = int(round(max_gap_s * 1000))
     so_far = Window.partitionBy("deviceId").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    stretches = _track_gaps(df, gap_ms).select(
+    since = _track_gaps(df, gap_ms).select(
         "deviceId", "_bucket",
-        F.coalesce(F.max(F.when(F.col("_after_gap"), F.col("_first"))).over(so_far), F.lit(-1)).alias("_stretch"))
-    ordered = (
-        df.withColumn("_bucket", F.floor(F.col("gpsTime") / F.lit(gap_ms)))
-        .join(stretches, ["deviceId", "_bucket"]).drop("_bucket")
-        .repartition("deviceId", "_stretch")
-        .sortWithinPartitions("deviceId", "_stretch", *TRACK_ORDER)
-    )
+        F.coalesce(F.max(F.when(F.col("_after_gap"), F.col("_first"))).over(so_far), F.lit(-1)).alias("_since"))
+    rows = df.withColumn("_bucket", F.floor(F.col("gpsTime") / F.lit(gap_ms))).join(since, ["deviceId", "_bucket"]).drop("_bucket")
+    # For the filter, each stretch is a track of its own.
+    rows = rows.withColumn("_device", F.col("deviceId")).withColumn("deviceId", F.concat_ws("@", "deviceId", "_since"))
+    long_stretches = rows.groupBy("deviceId").count().where(F.col("count") > segment_rows)
+    if is_empty(long_stretches):
+        rows = rows.withColumn("_stretch", F.lit(0).cast("long"))
+    else:
+        rows = _cut_long_tracks(rows, long_stretches, float(max_distance_m), gap_ms, restart=True)
+    ordered = rows.repartition("deviceId", "_stretch").sortWithinPartitions("deviceId", "_stretch", *TRACK_ORDER)
     schema = T.StructType([*ordered.schema.fields, T.StructField("_piece", T.LongType())])
-    return ordered.mapInArrow(_jump_filter_batches(float(max_distance_m), gap_ms, restart=True), schema)
+    kept = ordered.mapInArrow(_jump_filter_batches(float(max_distance_m), gap_ms, restart=True), schema)
+    return kept.withColumn("deviceId", F.col("_device")).select(*df.columns, "_since", "_stretch", "_piece")
 
 
 def number_pieces(kept: DataFrame) -> DataFrame:
     """``piece_no``, from 1 per device in time order, in place of the columns of
     ``remove_jumps_by_piece``.  ``kept`` is read twice, so pass a written table."""
-    earlier = Window.partitionBy("deviceId").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    before = kept.groupBy("deviceId", "_stretch").agg(F.max("_piece").alias("_pieces")).select(
-        "deviceId", "_stretch", F.coalesce(F.sum("_pieces").over(earlier), F.lit(0)).alias("_before"))
+    keys = ["deviceId", "_since", "_stretch"]
+    earlier = Window.partitionBy("deviceId").orderBy(*keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    before = kept.groupBy(*keys).agg(F.max("_piece").alias("_pieces")).select(
+        *keys, F.coalesce(F.sum("_pieces").over(earlier), F.lit(0)).alias("_before"))
     return (
-        kept.join(before, ["deviceId", "_stretch"])
+        kept.join(before, keys)
         .withColumn("piece_no", F.col("_before") + F.col("_piece"))
-        .drop("_before", "_piece", "_stretch")
+        .drop("_before", "_piece", *keys[1:])
     )
 
 
+def name_units(pings: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Pings that a receipt assigns to a unit, with its ``unit_no``.
+
+    A receipt names the exact device, time and position of a ping.  If several
+    name different units, the smallest number counts.
+    """
+    fix = ["deviceId", "gpsTime", "latitude", "longitude"]
+    units = receipts.where("unit_no is not null").groupBy(*fix).agg(F.min("unit_no").alias("unit_no"))
+    return pings.join(units, fix).select(*pings.columns, "unit_no")
+
+
 def keep_vehicle_class(df: DataFrame, vehicle_class: int = HEAVY_TRUCK_CLASS) -> DataFrame:
     """Keep one vehicle class (heavy trucks by default); no-op without the column."""
     if "vehicleClass" not in df.columns:

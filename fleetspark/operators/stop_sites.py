@@ -27,15 +27,17 @@ TILE_DEG = 0.02
 
 def find_stops(tracks: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """One row per run of consecutive idling or stopping pings of a piece:
-    ``deviceId``, position and ``poi_type`` of its first ping, and ``minutes``."""
+    ``deviceId``, position and ``poi_type`` of its first ping, ``minutes``, ``arrive`` and
+    ``leave`` (times of its first and last ping) and whether it was all ``idling``."""
     keys = ("deviceId", "piece_no")
     pings = tracks.select(*keys, "gpsTime", "latitude", "longitude", "deviceSpeed", "poi_type",
-                          F.col("state").isin(IDLING, STOPPING).alias("_stopped"))
+                          (F.col("state") == IDLING).alias("_idling"), F.col("state").isin(IDLING, STOPPING).alias("_stopped"))
     runs = run_number_along_track(segment_tracks(pings, keys=keys, max_rows=segment_rows), "_stopped", "_run", keys)
     first = F.min(F.struct("gpsTime", "latitude", "longitude", "deviceSpeed", "poi_type")).alias("first")
-    return runs.where("_stopped").groupBy(*keys, "_run").agg(first, F.max("gpsTime").alias("last")).select(
+    return runs.where("_stopped").groupBy(*keys, "_run").agg(
+        first, F.max("gpsTime").alias("leave"), F.bool_and("_idling").alias("idling")).select(
         "deviceId", "first.latitude", "first.longitude", "first.poi_type",
-        (seconds_between("first.gpsTime", "last") / 60).alias("minutes"))
+        (seconds_between("first.gpsTime", "leave") / 60).alias("minutes"), F.col("first.gpsTime").alias("arrive"), "leave", "idling")
 
 
 def _cluster_tile(eps: float, min_stops: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -96,17 +98,44 @@ def dense_positions(stops: DataFrame, eps: float, min_stops: int) -> DataFrame:
         "latitude", "longitude", F.coalesce("root", "site").alias("site"))
 
 
-def stop_sites(tracks: DataFrame, eps: float = 0.0003, min_stops: int = 5, missing: str = "N/A") -> DataFrame:
-    """One row per site where the fleet keeps stopping, busiest first: mean
-    position, stops, devices, median minutes of a stop, and the stops that no
-    listed point of interest explains.  Stops off the dense places are left out."""
+def _placed_stops(tracks: DataFrame, eps: float, min_stops: int) -> DataFrame:
+    """Stops at dense places, with ``site``."""
     stops = find_stops(tracks)
-    placed = stops.join(dense_positions(stops, eps, min_stops), ["latitude", "longitude"])
-    medians = exact_quantiles(placed, "minutes", {"median_minutes": 0.5}, keys=["site"]).drop("n")
+    return stops.join(dense_positions(stops, eps, min_stops), ["latitude", "longitude"])
+
+
+def _numbered_sites(placed: DataFrame, missing: str = "N/A") -> DataFrame:
+    """Per site its ``number``, busiest first, and what its stops tell."""
     sites = placed.groupBy("site").agg(
         F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"), F.count(F.lit(1)).alias("stops"),
         F.count_distinct("deviceId").alias("devices"), F.count_if(F.col("poi_type") == missing).alias("unlisted_stops"))
     busiest = Window.orderBy(F.desc("stops"), "latitude", "longitude")
-    return sites.join(medians, "site").select(
-        F.row_number().over(busiest).cast("long").alias("site"), "latitude", "longitude", "stops", "devices",
-        "median_minutes", "unlisted_stops")
+    return sites.withColumn("number", F.row_number().over(busiest).cast("long"))
+
+
+def stop_sites(tracks: DataFrame, eps: float = 0.0003, min_stops: int = 5, missing: str = "N/A") -> DataFrame:
+    """One row per site where the fleet keeps stopping, busiest first: mean
+    position, stops, devices, median minutes of a stop, and the stops that no
+    listed point of interest explains.  Stops off the dense places are left out."""
+    placed = _placed_stops(tracks, eps, min_stops)
+    medians = exact_quantiles(placed, "minutes", {"median_minutes": 0.5}, keys=["site"]).drop("n")
+    return _numbered_sites(placed, missing).join(medians, "site").select(
+        F.col("number").alias("site"), "latitude", "longitude", "stops", "devices", "median_minutes", "unlisted_stops")
+
+
+def unusual_idling(tracks: DataFrame, eps: float = 0.0003, min_stops: int = 5, reach: float = 1.5) -> DataFrame:
+    """Idling stops that lasted far longer than is usual at their site.
+
+    What is usual ends ``reach`` times the middle half's width above that half,
+    measured over the site's own idling stops.  Sites are numbered as in ``stop_sites``.
+    """
+    placed = _placed_stops(tracks, eps, min_stops)
+    idling = placed.where("idling")
+    usual = exact_quantiles(idling, "minutes", {"q1": 0.25, "median_minutes": 0.5, "q3": 0.75}, keys=["site"])
+    limit = F.col("q3") + reach * (F.col("q3") - F.col("q1"))
+    return (
+        idling.join(usual.withColumn("limit_minutes", limit), "site").where(F.col("minutes") > F.col("limit_minutes"))
+        .join(_numbered_sites(placed).select("site", "number"), "site")
+        .select(F.col("number").alias("site"), "deviceId", F.col("arrive").alias("start_time"), "minutes",
+                "median_minutes", "limit_minutes")
+    )

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.geo import with_geodesic
-from fleetspark.functions.temporal import hour_of, seconds_between
+from fleetspark.functions.temporal import hour_of, seconds_between, time_period
 from fleetspark.operators.places import nearest_place
+from fleetspark.operators.quantiles import exact_quantiles
 from fleetspark.operators.runs import (
     SEGMENT_ROWS,
     lag_along_track,
@@ -78,6 +79,42 @@ def trip_log(tracks: DataFrame, targets: DataFrame, radius_m: float = 5_000.0,
         "distance_m", "from_target", "to_target")
 
 
+# What a row of the trip matrix covers, and the columns that tell such rows apart.
+TRIP_LEVELS = {
+    "period": ["from_target", "to_target", "period"],
+    "pair": ["from_target", "to_target"],
+    "from": ["from_target"],
+    "to": ["to_target"],
+    "all": [],
+}
+
+
+def trip_matrix(trips: DataFrame, zone: str = "Asia/Kolkata", elsewhere: str = "elsewhere") -> DataFrame:
+    """Trips, trucks, median minutes and mean length between targets by time of
+    day, with all subtotals.
+
+    ``trips`` is a ``trip_log``.  Each row's ``level`` says what it covers; the
+    columns that the level doesn't name are null.
+    """
+    names = ["from_target", "to_target", "period"]
+    placed = trips.select(
+        *[F.coalesce(c, F.lit(elsewhere)).alias(c) for c in names[:2]],
+        time_period(hour_of("depart_time", zone)).alias("period"), "deviceId", "duration_min", "distance_m")
+    # Blanks stand for the columns a level doesn't name: the median joins on all of them.
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), *[(F.col(c) if c in named else F.lit("")).alias(c) for c in names])
+                       for level, named in TRIP_LEVELS.items()])
+    rows = placed.select(F.explode(levels).alias("at"), "deviceId", "duration_min", "distance_m").select(
+        "at.*", "deviceId", "duration_min", "distance_m")
+    keys = ["level", *names]
+    totals = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("deviceId").alias("trucks"),
+        (F.avg("distance_m") / 1_000).alias("mean_km"))
+    medians = exact_quantiles(rows, "duration_min", {"median_min": 0.5}, keys=keys).drop("n")
+    named = {c: F.when(F.col("level").isin([level for level, has in TRIP_LEVELS.items() if c in has]), F.col(c)) for c in names}
+    return totals.join(medians, keys, "left").select(
+        "level", *[value.alias(c) for c, value in named.items()], "trips", "trucks", "median_min", "mean_km")
+
+
 def congestion_grid(tracks: DataFrame, zone: str = "Asia/Kolkata") -> DataFrame:
     """Speed and share of congested pings per hundredth-degree cell and local
     hour, over the moving pings."""

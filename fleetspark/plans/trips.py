@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark import schema
-from fleetspark.operators import clean, places, reports, trips
+from fleetspark.functions.temporal import date_of
+from fleetspark.operators import changes, clean, places, queues, reports, trips
 from fleetspark.operators import stop_sites as stop_sites_op
 from fleetspark.plans.fleet import label_substates
-from fleetspark.sources.tables import load_places, read_csv_by_header, read_daily_csv_dir, read_table
+from fleetspark.sources.tables import load_places, read_csv_by_header, read_daily_csv_dir, read_table, select_days
 from fleetspark.sources.workspace import Workspace, shared_root
-from fleetspark.streaming import live_board
+from fleetspark.streaming import live_board, substate_log
 
 
 def _label_pieces(ws: Workspace, pings: DataFrame, pois: DataFrame) -> DataFrame:
@@ -55,6 +56,50 @@ def stop_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stop_sites_op.stop_sites(continuous_tracks(spark, tables_dir, fresh=False))
 
 
+def unusual_idling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trucks that idled far longer than is usual at the place where they stood."""
+    return stop_sites_op.unusual_idling(continuous_tracks(spark, tables_dir, fresh=False))
+
+
+def target_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long trucks wait at each target, and how many others stand there with them."""
+    ws = Workspace(spark, tables_dir)
+    _, targets = load_places(spark, tables_dir)
+    stops = stop_sites_op.find_stops(continuous_tracks(spark, tables_dir, workspace=ws, fresh=False))
+    return queues.target_queues(ws.save("target_waits", queues.stops_at_targets(stops, targets)))
+
+
+def trip_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips run between which targets at what time of day, with subtotals."""
+    ws = Workspace(spark, tables_dir)
+    return trips.trip_matrix(ws.save("trips", trip_log(spark, tables_dir)))
+
+
+def restated_days(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-16") -> DataFrame:
+    """How much of each day's labelled tracks changes once pings have come in that
+    were not yet delivered by the daily files up to ``as_of``."""
+    ws = Workspace(spark, tables_dir)
+    pois, _ = load_places(spark, tables_dir)
+    delivered = select_days(read_table(spark, tables_dir, "pings"), last_day=as_of)
+    early = ws.save("early_tracks", _label_pieces(ws, delivered, pois))
+    final = continuous_tracks(spark, tables_dir, workspace=ws, fresh=False)
+    return changes.count_changes(early, final, {"date": date_of("gpsTime")}).where(F.col("date") <= F.lit(as_of).cast("date"))
+
+
+def shared_id_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The track of each unit that sends under a shared tracker id, cleaned and labelled alone.
+
+    The gateway's receipts tell which unit sent a ping.
+    """
+    ws = Workspace(spark, tables_dir)
+    pois, _ = load_places(spark, tables_dir)
+    pings = clean.name_units(read_table(spark, tables_dir, "pings"), read_table(spark, tables_dir, "receipts"))
+    unit = F.split("deviceId", "/", 2)
+    tracks = _label_pieces(ws, pings.withColumn("deviceId", F.concat_ws("/", "unit_no", "deviceId")).drop("unit_no"), pois)
+    return ws.save("unit_tracks", tracks.select(
+        unit[0].cast("long").alias("unit_no"), unit[1].alias("deviceId"), *trips.CONTINUOUS_COLUMNS[1:]))
+
+
 # Per rule: banned windows of the day and the fewest driving pings that judge a truck.
 CURFEW_RULES = {
     "single_window": ([("06:00:00", "22:00:00")], 2),
@@ -87,12 +132,25 @@ def city_curfew_run(spark: SparkSession, pings_dir: str, targets_csv: str, pois_
     return ws.save("curfew_records", functools.reduce(DataFrame.unionByName, records))
 
 
+def _ping_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Written as a pattern, because a stream reads a table of one file only through one.
+    return spark.readStream.schema(schema.PINGS).parquet(f"{tables_dir}/{{pings}}.parquet")
+
+
+def live_substates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each truck has been doing, substate by substate, from the pings read as a stream."""
+    ws = Workspace(spark, tables_dir)
+    pois, _ = load_places(spark, tables_dir)
+    root = f"{shared_root(spark)}/substate_log-{uuid.uuid4().hex}"
+    substate_log.follow(_ping_stream(spark, tables_dir), lambda pings: _label_pieces(ws, pings, pois), root)
+    return substate_log.current_log(spark, root)
+
+
 def live_truck_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each truck's latest position, standing time and target, from the pings read as a stream."""
     _, targets = load_places(spark, tables_dir)
     pings = read_table(spark, tables_dir, "pings")
-    # Written as a pattern, because a stream reads a table of one file only through one.
-    stream = spark.readStream.schema(pings.schema).parquet(f"{tables_dir}/{{pings}}.parquet")
+    stream = _ping_stream(spark, tables_dir)
     root = f"{shared_root(spark)}/live_board-{uuid.uuid4().hex}"
     last = live_board.follow(stream, f"{root}/board", f"{root}/checkpoint")
     board = live_board.latest_positions(pings.limit(0)) if last is None else spark.read.parquet(f"{root}/board/{last}")

@@ -59,10 +59,20 @@ TARGETS = T.StructType([
     T.StructField("operating_hours", T.StringType()),
 ])
 
+RECEIPTS = T.StructType([
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("deviceId", T.StringType()),
+    T.StructField("unit_no", T.LongType()),
+    T.StructField("gpsTime", T.LongType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
+
 SCHEMAS = {
     "pings": PINGS,
     "site_pings": SITE_PINGS,
     "feature_rows": FEATURE_ROWS,
+    "receipts": RECEIPTS,
     "pois": POIS,
     "targets": TARGETS,
 }

@@ -49,6 +49,26 @@ def test_pieces_equal_a_plain_loop(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("segment_rows", [2_000_000, 500])
+def test_interleaved_tracks_equal_a_plain_loop(spark, segment_rows):
+    r = random.Random(7)
+    rows, t = [], 1_700_000_000_000
+    for _ in range(6_000):  # made-up units in several places that send under one id without a long gap
+        t += r.choice([0, 10_000, 60_000, 600_000, 1_799_000])
+        rows.append(("shared", t, round(20.0 + r.choice([0, 0, 0.3, 0.6, 0.9]) + r.random() / 50, 6), 80.0, 30.0))
+    df = spark.createDataFrame(rows, "deviceId string, gpsTime long, latitude double, longitude double, deviceSpeed double")
+    expected, last, piece = [], None, 0
+    for _, t, lat, lon, _ in sorted(rows):
+        gap = last is None or t - last[0] > 1_800_000
+        if gap or geodesic_scalar(last[1], 80.0, lat, lon) <= 10_000:
+            piece += gap
+            last = (t, lat)
+            expected.append((piece, t, lat))
+    kept = clean.remove_jumps_by_piece(df.repartition(5), segment_rows=segment_rows)
+    found = clean.number_pieces(kept).select("piece_no", "gpsTime", "latitude")
+    assert piece > 100 and sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_first_pieces_are_the_cleaned_tracks(spark, tables):
     first = trips.continuous_tracks(spark, tables).where("piece_no = 1")
     cleaned = fleet.clean_tracks(spark, tables)
