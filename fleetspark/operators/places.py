@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.geo import EARTH_RADIUS_M, haversine_m
+from fleetspark.operators.util import broadcast_if_small
 
 # Upper bound on cell-table rows that may be broadcast to every executor.
 BROADCAST_CELL_ROWS = 2_000_000
@@ -106,7 +107,7 @@ def device_targets(pings: DataFrame, targets: DataFrame, radius_m: float = 5_000
                        lambda x: x["target_seq"])
     per_ping = joined.select("deviceId", F.array_min(seqs).alias("target_seq"))
     per_device = per_ping.groupBy("deviceId").agg(F.min("target_seq").alias("target_seq"))
-    names = F.broadcast(targets.select("target_seq", "Target"))
+    names = broadcast_if_small(targets.select("target_seq", "Target"))
     return per_device.where(F.col("target_seq").isNotNull()).join(names, "target_seq").select("deviceId", "Target")
 
 

@@ -6,6 +6,8 @@ track starts afresh after each long gap, and every piece is labelled alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,13 @@ CONTINUOUS_COLUMNS = ["deviceId", "piece_no", "gpsTime", "latitude", "longitude"
                       "duration_secs", "poi_type", "substate"]
 
 
-def label_pieces(pieces: DataFrame, pois: DataFrame) -> DataFrame:
-    """State and substate of every ping, with each piece a track of its own."""
+def label_pieces(pieces: DataFrame, pois: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """State and substate of every ping, with each piece a track of its own.
+
+    ``keep`` names further columns of ``pieces`` to pass on."""
     tracks = pieces.withColumn("deviceId", F.struct("deviceId", "piece_no")).drop("piece_no")
     labelled = label_substates(label_states(tracks), pois)
-    return labelled.select("deviceId.deviceId", "deviceId.piece_no", *CONTINUOUS_COLUMNS[2:])
+    return labelled.select("deviceId.deviceId", "deviceId.piece_no", *CONTINUOUS_COLUMNS[2:], *keep)
 
 
 def _near_target(df: DataFrame, targets: DataFrame, end: str, radius_m: float) -> DataFrame:

@@ -208,19 +208,22 @@ def weekday_weekend_shares(spark: SparkSession, tables_dir: str, n: int = 4) ->
 
 
 def curfew_violations(spark: SparkSession, tables_dir: str, window=("06:00:00", "22:00:00"),
-                      min_points: int = 2, threshold: float = 0.5) -> DataFrame:
-    """Share of trucks whose normal-driving pings fall mostly in the banned
-    window; the per-device table is written beside it."""
+                      min_points: int = 2, threshold: float = 0.5, box=reports_op.WORLD_BOX, zone: str = "UTC") -> DataFrame:
+    """Share of trucks whose normal-driving pings in ``box`` fall mostly in the banned
+    window of ``zone``'s time of day; the per-device table is written beside it."""
     ws = Workspace(spark, tables_dir)
     summary, per_device = reports_op.curfew_violations(
-        label_substates(spark, tables_dir, workspace=ws, fresh=False), window, min_points=min_points, threshold=threshold)
+        label_substates(spark, tables_dir, workspace=ws, fresh=False), window, min_points=min_points, threshold=threshold,
+        box=box, zone=zone)
     ws.save("curfew_devices", per_device)
     return summary
 
 
-def peak_window_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_window_violations(spark: SparkSession, tables_dir: str, box=reports_op.WORLD_BOX, zone: str = "UTC") -> DataFrame:
+    """As ``curfew_violations``, over the two peak windows and trucks with at least three pings."""
     ws = Workspace(spark, tables_dir)
-    summary, per_device = reports_op.peak_window_violations(label_substates(spark, tables_dir, workspace=ws, fresh=False))
+    summary, per_device = reports_op.peak_window_violations(
+        label_substates(spark, tables_dir, workspace=ws, fresh=False), box=box, zone=zone)
     ws.save("peak_window_devices", per_device)
     return summary
 

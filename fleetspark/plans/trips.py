@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ from fleetspark.sources.workspace import Workspace, shared_root
 from fleetspark.streaming import live_board, substate_log
 
 
-def _label_pieces(ws: Workspace, pings: DataFrame, pois: DataFrame) -> DataFrame:
+def clean_and_label(ws: Workspace, pings: DataFrame, pois: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw pings cleaned into pieces between long gaps and labelled."""
     kept = ws.save("jump_filtered", clean.remove_jumps_by_piece(clean.validate_pings(pings, convert_time=False)))
     pieces = clean.keep_vehicle_class(clean.number_pieces(kept))
     pieces = pieces.withColumn("gpsTime", clean.epoch_ms_to_timestamp("gpsTime"))
-    return trips.label_pieces(ws.save("track_pieces", pieces), pois)
+    return trips.label_pieces(ws.save("track_pieces", pieces), pois, keep)
 
 
 def continuous_tracks(spark: SparkSession, tables_dir: str, workspace: Workspace | None = None,
@@ -31,7 +32,7 @@ def continuous_tracks(spark: SparkSession, tables_dir: str, workspace: Workspace
     """Cleaned and labelled pings of all heavy trucks, in pieces between long gaps."""
     ws = workspace or Workspace(spark, tables_dir)
     pois, _ = load_places(spark, tables_dir)
-    return ws.stage("continuous_tracks", lambda: _label_pieces(ws, read_table(spark, tables_dir, "pings"), pois),
+    return ws.stage("continuous_tracks", lambda: clean_and_label(ws, read_table(spark, tables_dir, "pings"), pois),
                     reuse=not fresh)
 
 
@@ -81,7 +82,7 @@ def restated_days(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-16
     ws = Workspace(spark, tables_dir)
     pois, _ = load_places(spark, tables_dir)
     delivered = select_days(read_table(spark, tables_dir, "pings"), last_day=as_of)
-    early = ws.save("early_tracks", _label_pieces(ws, delivered, pois))
+    early = ws.save("early_tracks", clean_and_label(ws, delivered, pois))
     final = continuous_tracks(spark, tables_dir, workspace=ws, fresh=False)
     return changes.count_changes(early, final, {"date": date_of("gpsTime")}).where(F.col("date") <= F.lit(as_of).cast("date"))
 
@@ -95,7 +96,7 @@ def shared_id_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     pois, _ = load_places(spark, tables_dir)
     pings = clean.name_units(read_table(spark, tables_dir, "pings"), read_table(spark, tables_dir, "receipts"))
     unit = F.split("deviceId", "/", 2)
-    tracks = _label_pieces(ws, pings.withColumn("deviceId", F.concat_ws("/", "unit_no", "deviceId")).drop("unit_no"), pois)
+    tracks = clean_and_label(ws, pings.withColumn("deviceId", F.concat_ws("/", "unit_no", "deviceId")).drop("unit_no"), pois)
     return ws.save("unit_tracks", tracks.select(
         unit[0].cast("long").alias("unit_no"), unit[1].alias("deviceId"), *trips.CONTINUOUS_COLUMNS[1:]))
 
@@ -122,7 +123,7 @@ def city_curfew_run(spark: SparkSession, pings_dir: str, targets_csv: str, pois_
     pois = read_csv_by_header(spark, [pois_csv], schema.POIS).select("poi_seq", "lat", "lng", "type")
     merged = ws.save("merged", read_daily_csv_dir(spark, pings_dir, first_day, last_day))
     matched = ws.save("matched", places.match_targets(merged, targets))
-    tracks = ws.save("labelled_tracks", _label_pieces(ws, matched, pois))
+    tracks = ws.save("labelled_tracks", clean_and_label(ws, matched, pois))
     records = []
     for rule, (windows, min_points) in (rules or CURFEW_RULES).items():
         devices = reports.device_violations(tracks, windows, box=box, zone=zone).where(F.col("total_points") >= min_points)
@@ -142,7 +143,7 @@ def live_substates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     pois, _ = load_places(spark, tables_dir)
     root = f"{shared_root(spark)}/substate_log-{uuid.uuid4().hex}"
-    substate_log.follow(_ping_stream(spark, tables_dir), lambda pings: _label_pieces(ws, pings, pois), root)
+    substate_log.follow(_ping_stream(spark, tables_dir), lambda pings: clean_and_label(ws, pings, pois), root)
     return substate_log.current_log(spark, root)
 
 

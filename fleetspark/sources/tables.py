@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,6 +145,16 @@ def read_daily_csv_dir(spark: SparkSession, directory: str, first_day=None, last
     return df.withColumn("data_source", F.coalesce(F.col("data_source"), F.col("_file"))).drop("_file")
 
 
+def read_city_files(spark: SparkSession, directory: str, city: str, days: Collection[int] | None = None) -> DataFrame:
+    """Read a city's ping files ``<city>_Day_<DD>.csv`` of the given days of the month (all by default).
+
+    Missing files are skipped.
+    """
+    name = re.compile(rf"{re.escape(city)}_Day_(\d\d)\.csv$")
+    found = {path: name.match(path.rsplit("/", 1)[-1]) for path in _csv_files(spark, directory, "*_Day_*.csv")}
+    return read_csv_by_header(spark, [path for path, m in found.items() if m and (days is None or int(m[1]) in days)], S.PINGS)
+
+
 def load_places(spark: SparkSession, tables_dir: str):
     """Points of interest (``poi_seq, lat, lng, type``) and targets
     (``target_seq, Target, latitude, longitude``); descriptive text is dropped."""
