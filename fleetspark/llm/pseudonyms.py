@@ -201,7 +201,8 @@ def _secret(value: str, key: bytes, back: bool) -> str:
 KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "secret": (r"""\b(?i:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*["']?[A-Za-z0-9_+/-]{6,}""", _secret),
     "key_id": (r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b", _key_id),
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
+    # The part before the sign has at most 64 characters.
+    "email": (r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     "date": (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])", _date),
     "ip": (r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", _address),

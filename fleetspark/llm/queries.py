@@ -7,6 +7,8 @@ Each function takes ``(spark, tables_dir)``; ``tables_dir`` holds
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,10 +75,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for personal values, and the kinds of these values.
 
-    The key comes from the setting ``spark.fleetspark.pseudonym.key``; set it to
-    a secret, because whoever knows the key can restore the values.
+    The key comes from the setting ``spark.fleetspark.pseudonym.key``; whoever knows
+    it can restore the values.  Without the setting each run has a random key that
+    nobody knows, so its pseudonyms match only each other.
     """
-    key = spark.conf.get("spark.fleetspark.pseudonym.key", "not a secret").encode()
+    key = (spark.conf.get("spark.fleetspark.pseudonym.key", None) or secrets.token_hex(32)).encode()
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize_documents(docs, key)
 
