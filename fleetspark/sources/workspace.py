@@ -136,7 +136,9 @@ class Workspace:
         writer.parquet(path)
         if signature:
             self.mark(path, signature)
-        return self.spark.read.parquet(path)
+        # An empty partitioned table has no file to take the columns from.
+        reader = self.spark.read.schema(df.schema) if partition_by else self.spark.read
+        return reader.parquet(path)
 
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._newest(name))
