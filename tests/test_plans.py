@@ -33,6 +33,17 @@ def test_labelling_runs_in_the_jvm_with_one_device_exchange(spark, small_dir):
     assert "SinglePartition" not in sub_plan
 
 
+def test_pieces_shuffle_pings_once(spark, small_dir):
+    pings = clean.validate_pings(read_table(spark, small_dir, "pings"), convert_time=False)
+    assert _executed_plan(clean.remove_jumps_by_piece(pings)).count("Exchange hashpartitioning") == 1
+
+
+def test_matching_targets_shuffles_no_pings(spark, small_dir):
+    _, targets = load_places(spark, small_dir)
+    plan = _executed_plan(places.match_targets(read_table(spark, small_dir, "pings"), targets))
+    assert "BroadcastHashJoin [deviceId" in plan and "SortMergeJoin" not in plan
+
+
 def test_python_only_in_the_jump_filter(spark, small_dir):
     plan = _executed_plan(clean.clean_tracks(read_table(spark, small_dir, "pings")))
     assert _python_nodes(plan) == {"MapInArrow"}
