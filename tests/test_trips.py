@@ -69,6 +69,21 @@ def test_interleaved_tracks_equal_a_plain_loop(spark, segment_rows):
     assert piece > 100 and sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_short_tracks_are_the_same_beside_a_long_one(spark):
+    r = random.Random(5)
+    rows = []  # made-up trucks, one of which sends most pings
+    for device, n in [("busy", 3_000), *((f"truck {i}", 100) for i in range(10))]:
+        t = 1_700_000_000_000
+        for _ in range(n):
+            t += r.choice([10_000, 60_000, 600_000, 1_900_000])
+            rows.append((device, t, round(20.0 + r.choice([0, 0.05, 0.3]), 6), 80.0, 30.0))
+    df = spark.createDataFrame(rows, "deviceId string, gpsTime long, latitude double, longitude double, deviceSpeed double")
+    whole, cut = (
+        sorted(map(tuple, clean.number_pieces(clean.remove_jumps_by_piece(df.repartition(6), segment_rows=n)).collect()))
+        for n in (2_000_000, 1_000))
+    assert whole == cut
+
+
 def test_first_pieces_are_the_cleaned_tracks(spark, tables):
     first = trips.continuous_tracks(spark, tables).where("piece_no = 1")
     cleaned = fleet.clean_tracks(spark, tables)
