@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetspark.functions.geo import geodesic_np, geodesic_scalar
+from fleetspark.functions.geo import geodesic_np, geodesic_scalar, haversine_scalar
 from fleetspark.functions.temporal import time_period
 from fleetspark.operators import clean, dbscan, layers, places, reports, site, states, substates
 
@@ -252,6 +252,20 @@ def _pois(spark, rows):
     return spark.createDataFrame(rows, "poi_seq long, lat double, lng double, type string")
 
 
+def test_nearest_place_equals_a_plain_search_among_crowded_places(spark):
+    r = random.Random(2)
+    spots = [(i, 22.5 + r.random() / 10, 88.3 + r.random() / 10) for i in range(150)]
+    spots += [(150 + i, *spots[i][1:]) for i in range(10)]  # the same position twice
+    at = [(i, 22.48 + r.random() * 0.14, 88.28 + r.random() * 0.14) for i in range(400)] + [(400 + i, *s[1:]) for i, s in enumerate(spots)]
+    found = places.nearest_place(
+        spark.createDataFrame(at, "id long, latitude double, longitude double"),
+        spark.createDataFrame(spots, "seq long, lat double, lng double"), 1_000.0, "seq", ["seq"])
+    got = {row.id: row.seq for row in found.select("id", "_nearest.seq").collect()}
+    for i, lat, lon in at:
+        d, seq = min((haversine_scalar(lat, lon, b, c), a) for a, b, c in spots)
+        assert got[i] == (seq if d <= 1_000 else None)
+
+
 def test_nearest_poi_prefers_the_closer_one(spark):
     lat0, lon0 = 22.5, 88.3
 
