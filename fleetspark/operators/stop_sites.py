@@ -81,9 +81,11 @@ def dense_positions(stops: DataFrame, eps: float, min_stops: int) -> DataFrame:
             F.floor((F.col(name) + m) / TILE_DEG) for m in (-margin, margin)])))
 
     positions = stops.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("stops"))
+    # Tiles are small but take long, so they are dealt to a fixed number of tasks.
+    parts = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
         positions.withColumn("row", tiles("latitude")).withColumn("column", tiles("longitude"))
-        .groupBy("row", "column").applyInPandas(
+        .repartition(parts, "row", "column").groupBy("row", "column").applyInPandas(
             _cluster_tile(eps, min_stops), "latitude double, longitude double, site_latitude double, site_longitude double")
     )
     site = F.struct(F.col("site_latitude").alias("latitude"), F.col("site_longitude").alias("longitude"))
@@ -100,7 +102,8 @@ def dense_positions(stops: DataFrame, eps: float, min_stops: int) -> DataFrame:
 
 def _placed_stops(tracks: DataFrame, eps: float, min_stops: int) -> DataFrame:
     """Stops at dense places, with ``site``."""
-    stops = find_stops(tracks)
+    shared_root(tracks.sparkSession)
+    stops = find_stops(tracks).checkpoint()  # read several times
     return stops.join(dense_positions(stops, eps, min_stops), ["latitude", "longitude"])
 
 
