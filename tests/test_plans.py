@@ -38,6 +38,12 @@ def test_pieces_shuffle_pings_once(spark, small_dir):
     assert _executed_plan(clean.remove_jumps_by_piece(pings)).count("Exchange hashpartitioning") == 1
 
 
+def test_cutting_long_tracks_reads_all_pings_once(spark, small_dir):
+    pings = clean.validate_pings(read_table(spark, small_dir, "pings"), convert_time=False)
+    plan = _executed_plan(clean.remove_jumps_by_piece(pings, segment_rows=300))
+    assert "_stretch" in plan and plan.count("Scan parquet") == 1
+
+
 def test_matching_targets_shuffles_no_pings(spark, small_dir):
     _, targets = load_places(spark, small_dir)
     plan = _executed_plan(places.match_targets(read_table(spark, small_dir, "pings"), targets))
