@@ -44,6 +44,16 @@ def test_cutting_long_tracks_reads_all_pings_once(spark, small_dir):
     assert "_stretch" in plan and plan.count("Scan parquet") == 1
 
 
+def test_naming_units_drops_devices_without_receipts_first(spark):
+    pings = spark.createDataFrame([("a", 1, 22.5, 88.3), ("b", 1, 22.5, 88.3), (None, 1, 22.5, 88.3)],
+                                  "deviceId string, gpsTime long, latitude double, longitude double")
+    receipts = spark.createDataFrame([("a", 7, 1, 22.5, 88.3), ("b", None, 1, 22.5, 88.3)],
+                                     "deviceId string, unit_no long, gpsTime long, latitude double, longitude double")
+    named = clean.name_units(pings, receipts)
+    assert [tuple(r) for r in named.collect()] == [("a", 1, 22.5, 88.3, 7)]
+    assert "BroadcastHashJoin [deviceId" in _executed_plan(named) and "LeftSemi" in _executed_plan(named)
+
+
 def test_matching_targets_shuffles_no_pings(spark, small_dir):
     _, targets = load_places(spark, small_dir)
     plan = _executed_plan(places.match_targets(read_table(spark, small_dir, "pings"), targets))
