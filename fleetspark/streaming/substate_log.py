@@ -14,21 +14,33 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators.runs import SEGMENT_ROWS, row_number_along_track, run_number_along_track, segment_tracks
 
+TRACK_COLUMNS = ["deviceId", "piece_no", "gpsTime", "latitude", "longitude", "deviceSpeed", "substate"]
 EPISODE_COLUMNS = ["deviceId", "episode_no", "substate", "start_time", "end_time", "pings"]
 
 
-def episodes(tracks: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Runs of equal substate within each piece of a track, numbered from 1 per device."""
+def find_episodes(tracks: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """Runs of equal substate within each piece of a track, not numbered by device yet."""
     keys = ("deviceId", "piece_no")
-    pings = tracks.select(*keys, "gpsTime", "latitude", "longitude", "deviceSpeed", "substate")
+    pings = tracks.select(*TRACK_COLUMNS)
     runs = run_number_along_track(segment_tracks(pings, keys=keys, max_rows=segment_rows), "substate", "_run", keys)
-    found = runs.groupBy(*keys, "_run", "substate").agg(
+    return runs.groupBy(*keys, "_run", "substate").agg(
         F.min("gpsTime").alias("start_time"), F.max("gpsTime").alias("end_time"), F.count(F.lit(1)).alias("pings"))
+
+
+def number_episodes(found: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """``find_episodes`` with ``episode_no``, from 1 per device in time order.
+
+    ``found`` is read more than once, so pass a written table."""
     numbered = row_number_along_track(segment_tracks(found, time_col="start_time", max_rows=segment_rows), "episode_no",
                                       order=("start_time", "piece_no", "_run"))
     return numbered.withColumn("episode_no", F.col("episode_no").cast("long")).select(*EPISODE_COLUMNS)
 
 
+def episodes(tracks: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+    """``find_episodes`` and ``number_episodes`` in one."""
+    return number_episodes(find_episodes(tracks, segment_rows), segment_rows)
+
+
 def follow(pings: DataFrame, label: Callable[[DataFrame], DataFrame], root: str) -> None:
     """Process what the stream ``pings`` holds now and bring the log under ``root`` up to date.
 
@@ -37,13 +49,19 @@ def follow(pings: DataFrame, label: Callable[[DataFrame], DataFrame], root: str)
     """
     spark = pings.sparkSession
 
+    def written(name: str, df: DataFrame, batch: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch}")
+        return spark.read.parquet(f"{root}/{name}/batch={batch}")
+
     def update(rows: DataFrame, batch: int) -> None:
         rows.write.mode("overwrite").parquet(f"{root}/pings/batch={batch}")
         devices = spark.read.parquet(f"{root}/pings/batch={batch}").select("deviceId").distinct()
         devices.write.mode("overwrite").parquet(f"{root}/devices/batch={batch}")
         stored = spark.read.schema(pings.schema).parquet(f"{root}/pings").select(*pings.columns)
         touched = stored.join(spark.read.parquet(f"{root}/devices/batch={batch}"), "deviceId", "left_semi")
-        episodes(label(touched)).write.mode("overwrite").parquet(f"{root}/log/batch={batch}")
+        # Each is read several times by the next step, and labelling takes long.
+        tracks = written("tracks", label(touched).select(*TRACK_COLUMNS), batch)
+        number_episodes(written("episodes", find_episodes(tracks), batch)).write.mode("overwrite").parquet(f"{root}/log/batch={batch}")
 
     query = pings.writeStream.foreachBatch(update).option("checkpointLocation", f"{root}/checkpoint") \
         .trigger(availableNow=True).start()

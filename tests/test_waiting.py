@@ -121,6 +121,27 @@ def test_unit_tracks_equal_cleaning_each_unit_alone(spark, tables):
         sorted(map(str, expected.collect()))
 
 
+def test_substate_log_labels_each_batch_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def label(pings):
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        tracks = pings.select("deviceId", F.lit(1).alias("piece_no"), F.timestamp_millis("gpsTime").alias("gpsTime"), "latitude",
+                              "longitude", "deviceSpeed", F.lit("resting").alias("substate"))
+        return tracks.mapInArrow(count, tracks.schema)
+
+    pings = spark.range(20).select(F.lit("a").alias("deviceId"), (F.col("id") * 1000).alias("gpsTime"),
+                                   *[F.lit(1.0).alias(c) for c in ("latitude", "longitude", "deviceSpeed")])
+    pings.write.parquet(f"{tmp_path}/arriving")
+    substate_log.follow(spark.readStream.schema(pings.schema).parquet(f"{tmp_path}/arriving"), label, f"{tmp_path}/log")
+    (row,) = substate_log.current_log(spark, f"{tmp_path}/log").collect()
+    assert (row["episode_no"], row["pings"], seen.value) == (1, 20, 20)
+
+
 def test_substate_log_of_a_stream_equals_the_whole_table(spark, tables, tmp_path):
     pings = read_table(spark, tables, "pings")
     pings.repartition(2, F.xxhash64("gpsTime", "latitude")).write.parquet(f"{tmp_path}/arriving")
