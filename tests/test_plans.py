@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators import clean, places, states, substates
-from fleetspark.plans import fleet
+from fleetspark.plans import fleet, trips
 from fleetspark.sources.tables import load_places, read_table
+from fleetspark.sources.workspace import Workspace, shared_root
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -33,6 +34,13 @@ def test_labelling_runs_in_the_jvm_with_one_device_exchange(spark, small_dir):
     assert "SinglePartition" not in sub_plan
 
 
+def test_tracks_are_labelled_without_another_copy_of_the_pings(spark, small_dir):
+    ws = Workspace(spark, small_dir, root=f"{shared_root(spark)}/copies")
+    pois, _ = load_places(spark, small_dir)
+    trips.clean_and_label(ws, read_table(spark, small_dir, "pings"), pois).count()
+    assert [ws._newest(stage) is not None for stage in ("jump_filtered", "track_pieces")] == [True, False]
+
+
 def test_pieces_shuffle_pings_once(spark, small_dir):
     pings = clean.validate_pings(read_table(spark, small_dir, "pings"), convert_time=False)
     assert _executed_plan(clean.remove_jumps_by_piece(pings)).count("Exchange hashpartitioning") == 1
