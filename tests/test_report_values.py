@@ -113,3 +113,10 @@ def test_classifier_tables(spark, small_dir):
     assert new.where(F.col("predicted_state").isNull() | ~F.col("confidence").between(1 / 3, 1)).count() == 0
     both = model.model_roundtrip(spark, small_dir).first()
     assert both["rows"] == both["agree"] == rows.count()
+
+
+def test_training_rows_lie_in_few_partitions(spark):
+    rows = spark.range(0, 1_000, 1, 300).toDF("id")
+    most = 2 * spark.sparkContext.defaultParallelism
+    for max_rows in (100, 20_000):
+        assert ml.training_sample(rows, ["id"], max_rows).rdd.getNumPartitions() <= most
