@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fleetspark.operators import clean, places, states, substates
+from fleetspark.operators import clean, places, runs, states, substates
 from fleetspark.plans import fleet, trips
 from fleetspark.sources.tables import load_places, read_table
 from fleetspark.sources.workspace import Workspace, shared_root
@@ -34,6 +34,23 @@ def test_labelling_runs_in_the_jvm_with_one_device_exchange(spark, small_dir):
     assert "SinglePartition" not in sub_plan
 
 
+def test_one_long_track_does_not_shuffle_the_others_again(spark, small_dir):
+    pre = fleet.preprocess_fleet(spark, small_dir, fresh=False)
+    longest = pre.groupBy("deviceId").count().agg(F.max("count")).first()[0]
+    parts = []
+
+    def label(tracks, segment_rows):
+        parts.append((segment_rows, tracks.select("deviceId").distinct().count(), states.label_states(tracks, segment_rows=segment_rows)))
+        return parts[-1][2]
+
+    found = runs.long_tracks_apart(pre, label, longest - 1)
+    (_, n_short, short), (rows, n_long, _) = parts
+    assert n_short > 0 and n_long > 0 and rows == longest - 1
+    # One of the pings and one of the pings per device, which tell the long tracks.
+    assert _executed_plan(short).count("Exchange hashpartitioning(deviceId") == 2
+    assert _multiset(found) == _multiset(states.label_states(pre))
+
+
 def test_tracks_are_labelled_without_another_copy_of_the_pings(spark, small_dir):
     ws = Workspace(spark, small_dir, root=f"{shared_root(spark)}/copies")
     pois, _ = load_places(spark, small_dir)
