@@ -124,3 +124,18 @@ def test_jump_filter_is_idempotent(spark, data_root, folder):
     once = clean.remove_jumps(clean.validate_pings(raw, convert_time=False))
     twice = clean.remove_jumps(once)
     assert _multiset(twice) == _multiset(once)
+
+
+def _numbered(pings):
+    return runs.long_tracks_apart(pings, lambda tracks, _: tracks.withColumn("no", F.row_number().over(runs.track_window())))
+
+
+@pytest.mark.parametrize("step", [_numbered, clean.remove_jumps_by_piece])
+def test_a_task_sorts_few_pings_however_well_they_compress(spark, monkeypatch, step):
+    monkeypatch.setattr(runs, "TASK_ROWS", 250, raising=False)
+    pings = spark.range(4_000).select(
+        (F.col("id") % 200).cast("string").alias("deviceId"), (F.col("id") * 1_000).alias("gpsTime"),
+        F.lit(22.5).alias("latitude"), F.lit(88.3).alias("longitude"), F.lit(30.0).alias("deviceSpeed"))
+    done = step(pings)
+    assert done.count() == 4_000
+    assert done.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 800
